@@ -291,19 +291,27 @@ def changes(recs: DataFrame, fields: tuple[str, ...] = CHANGE_FIELDS) -> DataFra
         .agg(F.max(F.struct("line_no", "line_id", *[F.col(f"rec.{f}").alias(f) for f in fields])).alias("r"))
     )
     w = Window.partitionBy("id").orderBy("dump_date")
+    with_prev = per_dump.select(
+        "id",
+        "dump_date",
+        F.row_number().over(w).alias("k"),
+        *[F.col(f"r.{f}").alias(f"new_{f}") for f in fields],
+        *[F.lag(F.col(f"r.{f}")).over(w).alias(f"old_{f}") for f in fields],
+    )
     values = F.array(
         *[
             F.struct(
                 F.lit(f).alias("field"),
-                _json_text(F.lag(F.col(f"r.{f}")).over(w)).alias("old_value"),
-                _json_text(F.col(f"r.{f}")).alias("new_value"),
+                _json_text(F.col(f"old_{f}")).alias("old_value"),
+                _json_text(F.col(f"new_{f}")).alias("new_value"),
             )
             for f in fields
         ]
     )
     return (
-        per_dump.select("id", "dump_date", F.row_number().over(w).alias("k"), F.explode(values).alias("c"))
-        .filter((F.col("k") > 1) & ~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
+        with_prev.filter(F.col("k") > 1)
+        .select("id", "dump_date", F.explode(values).alias("c"))
+        .filter(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
         .select("id", "dump_date", "c.field", "c.old_value", "c.new_value")
     )
 

@@ -141,18 +141,22 @@ def _merge_latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(best).select("id", "b.*")
 
 
-def project_latest_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Upsert the dumps, one at a time in date order, into a stored current table.
+def project_latest_snapshot(
+    spark: SparkSession, tables_dir: str, store: str | None = None, per_dump: bool = False
+) -> DataFrame:
+    """Upsert the dumps in date order into a stored table of current records.
 
     The store holds numbered versions of the table and a log of applied
-    dumps. A dump already in the log is skipped, so re-running applies only
-    new dumps and leaves the table unchanged otherwise. Each upsert is a
-    union of the current version and the dump's records reduced to the
-    latest record per id.
+    dumps. An upsert inserts new ids and replaces a record only by one from
+    a later dump (then a larger line number, then line id), so applying a
+    dump again leaves the table unchanged, and a dump already in the log is
+    skipped. Because that choice depends only on the records, the pending
+    dumps are merged in one pass by default (one shuffle); ``per_dump=True``
+    writes one version per dump instead.
     """
     store = store or job_dir(spark, "project_snapshot", _digest(tables_dir))
     log_path = f"{store}/applied"
-    recs = _records(spark, tables_dir).filter(F.col("rec.id").isNotNull())
+    recs = _records(spark, tables_dir).filter(F.col("rec.id").isNotNull() & F.col("dump_date").isNotNull())
     rows = recs.select(
         F.col("rec.id").alias("id"),
         "dump_date",
@@ -162,23 +166,21 @@ def project_latest_snapshot(spark: SparkSession, tables_dir: str, store: str | N
         F.col("rec.closingdate").try_cast("timestamp").alias("closingdate"),
     )
     try:
-        applied = spark.read.parquet(log_path)
-        done = {r.dump_date: r.version for r in applied.collect()}
+        done = {r.dump_date: r.version for r in spark.read.parquet(log_path).collect()}
     except AnalysisException:
         done = {}
     version = max(done.values(), default=0)
-    dumps = sorted(r.dump_date for r in rows.select("dump_date").distinct().collect() if r.dump_date is not None)
-    for day in dumps:
-        if day in done:
-            continue
-        batch = rows.filter(F.col("dump_date") == F.lit(day))
+    dumps = sorted(r.dump_date for r in rows.select("dump_date").distinct().collect())
+    pending = [d for d in dumps if d not in done]
+    steps = [[d] for d in pending] if per_dump else ([pending] if pending else [])
+    for step in steps:
+        batch = rows.filter(F.col("dump_date").isin(step))
         if version:
-            current = spark.read.parquet(f"{store}/v={version:06d}")
-            batch = current.unionByName(batch)
+            batch = spark.read.parquet(f"{store}/v={version:06d}").unionByName(batch)
         version += 1
         _merge_latest(batch).write.mode("overwrite").parquet(f"{store}/v={version:06d}")
-        spark.createDataFrame([(day, version)], "dump_date date, version int").write.mode("append").parquet(log_path)
-        done[day] = version
+        log = spark.createDataFrame([(d, version) for d in step], "dump_date date, version int")
+        log.write.mode("append").parquet(log_path)
     if not version:
         return rows.limit(0).select(*SNAPSHOT_COLUMNS)
     return spark.read.parquet(f"{store}/v={version:06d}").select(*SNAPSHOT_COLUMNS)
