@@ -16,6 +16,8 @@ from pyspark.sql.utils import AnalysisException
 from quarry.operators import projects as P
 from quarry.session import job_dir
 from quarry.sources.json_lines import infer_json, is_blank
+from quarry.sources.landing import read_line_files
+from quarry.streaming import jobs as S
 from quarry.sources.tables import read_table
 
 PROJECT_TABLE = "project_lines"
@@ -242,6 +244,32 @@ def project_docs_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.docs_flat(_current(spark, tables_dir))
 
 
+def project_dump_stream(
+    spark: SparkSession,
+    landing: str,
+    store: str | None = None,
+    trigger: dict = S.AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Ingest dump files as they land, each line once, resuming after a stop.
+
+    Typed records are appended to ``records/`` (partitioned by dump date)
+    and malformed lines to ``quarantine/`` below ``store``. Returns the
+    stored records.
+    """
+    store = store or job_dir(spark, "project_dump_stream", _digest(landing))
+    lines = read_line_files(spark, landing, max_files_per_trigger)
+    query = S.project_dump_ingest(lines, f"{store}/records", f"{store}/quarantine", f"{store}/checkpoint", trigger)
+    query.awaitTermination()
+    try:
+        stored = spark.read.parquet(f"{store}/records")
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "line_id bigint, dump_date date, id string, countryname string, status string, lendprojectcost bigint"
+        )
+    return stored.select("line_id", "dump_date", "id", "countryname", "status", "lendprojectcost")
+
+
 # DuckDB statements stating the same results over the table ``project_lines``;
 # the test suite runs them as an independent check of the Spark jobs.
 PROJECT_RECORDS_SQL = r"""

@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+
 from quarry.operators import words as W
 from quarry.session import job_dir
+from quarry.sources.landing import read_line_files
+from quarry.streaming import jobs as S
+from quarry.streaming.batch_log import current, read_log
 from quarry.sinks.text import save_pairs
 from quarry.sources.tables import read_table
 
@@ -92,6 +97,30 @@ def file_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     return W.file_top_terms(text_lines(spark, tables_dir).select("path", "value"), k)
 
 
+def word_count_file_stream(
+    spark: SparkSession,
+    landing: str,
+    store: str | None = None,
+    trigger: dict = S.AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep corpus word counts current as line files land in ``landing``.
+
+    Each new file is counted once (the stream's checkpoint remembers the
+    files read); running counts live in the stream's state and every batch's
+    changed counts are merged into the stored word table. Returns the current
+    table after the files that have arrived are processed.
+    """
+    store = store or job_dir(spark, "word_count_file_stream", hashlib.sha1(landing.encode()).hexdigest()[:16])
+    lines = read_line_files(spark, landing, max_files_per_trigger)
+    query = S.file_word_count(lines, f"{store}/updates", f"{store}/checkpoint", trigger)
+    query.awaitTermination()
+    log = read_log(spark, f"{store}/updates")
+    if log is None:
+        return spark.createDataFrame([], "word string, n bigint")
+    return current(log, ["word"], ["n"])
+
+
 # DuckDB statements stating the same results over the table ``text_lines``;
 # the test suite runs them as an independent check of the Spark jobs.
 TOKENS_OF_LINES_SQL = """
