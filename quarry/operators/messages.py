@@ -75,27 +75,34 @@ def late_records(records: DataFrame, lag_minutes: float = 10.0, block: int = 1 <
     """Records stamped more than ``lag_minutes`` before an earlier record of their partition.
 
     ``max_before`` (the latest time stamp at a smaller offset of the same
-    topic partition) is a running maximum. A partition is cut into blocks of
-    ``block`` offsets so no task scans a whole partition: the running maximum
-    inside a block is a window over the block, and the maximum of all earlier
-    blocks comes from a small per-block table.
+    topic partition) is a running maximum. A topic partition is cut into
+    blocks of ``block`` offsets, and one shuffle by (topic, partition, block)
+    serves the deduplication of repeated rows, the running maximum inside
+    each block and the per-block maxima; a small table of per-block prefixes
+    (the maximum of all earlier blocks) completes it. No task ever holds a
+    whole topic partition.
     """
-    ts = F.col("timestamp")
-    blocked = records.select(*RECORD_KEY, "timestamp").withColumn(
-        "block", F.floor(F.col("offset") / F.lit(block)).cast("long")
-    )
     part = ["topic", "partition"]
-    per_block = blocked.groupBy(*part, "block").agg(F.max("timestamp").alias("block_max"))
+    blocked = (
+        records.select(*RECORD_KEY, "timestamp")
+        .filter(F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull())
+        .withColumn("block", F.expr(f"offset div {int(block)}"))
+        .filter(F.col("block").isNotNull())
+        .repartition(*part, "block")
+        .dropDuplicates([*part, "block", "offset"])
+    )
+    inside = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("before_here", F.max("timestamp").over(inside))
+    per_block = local.groupBy(*part, "block").agg(F.max("timestamp").alias("block_max"))
     earlier = Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select(*part, "block", F.max("block_max").over(earlier).alias("before_block"))
-    inside = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("before_here", F.max(ts).over(inside))
-    joined = local.join(prefix, [*part, "block"])
     max_before = F.greatest(F.col("before_here"), F.col("before_block"))
     lag = (F.unix_micros("max_before") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    limit = F.expr(f"INTERVAL {int(lag_minutes * 60)} SECONDS")
     return (
-        joined.select(*RECORD_KEY, "timestamp", max_before.alias("max_before"))
-        .filter(F.col("max_before") > ts + F.expr(f"INTERVAL {int(lag_minutes * 60)} SECONDS"))
+        local.join(prefix, [*part, "block"])
+        .select(*RECORD_KEY, "timestamp", max_before.alias("max_before"))
+        .filter(F.col("max_before") > F.col("timestamp") + limit)
         .select(*RECORD_KEY, "timestamp", "max_before", lag.alias("lag_seconds"))
     )
 

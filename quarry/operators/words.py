@@ -164,22 +164,21 @@ def file_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` tokens of each file with the highest tf-idf: ``path, rank, word, score``.
 
     tf is the token's share of the file's non-empty tokens and idf the natural
-    log of (files / files containing the token). Totals come from windows over
-    the per-file counts rather than joins; the ranking window keeps only the
-    best ``k`` per file, which Spark computes partially before its shuffle.
+    log of (files / files containing the token). Both totals are combining
+    ``groupBy`` results joined back on their key (a word found in every file
+    is one partial count per partition, and adaptive execution splits a skewed
+    join partition); the ranking window keeps only the best ``k`` per file,
+    which Spark computes partially before its shuffle.
     """
     n_files = lines.select("path").distinct().count()
     per_file = word_count(lines, "value", ("path",)).filter(F.col("word") != "")
+    file_tokens = per_file.groupBy("path").agg(F.sum("n").alias("file_tokens"))
+    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    idf = F.log(F.lit(float(n_files)) / F.col("doc_freq"))
     scored = (
-        per_file.withColumn("file_tokens", F.sum("n").over(Window.partitionBy("path")))
-        .withColumn("doc_freq", F.count(F.lit(1)).over(Window.partitionBy("word")))
-        .select(
-            "path",
-            "word",
-            (
-                F.col("n") / F.col("file_tokens") * F.log(F.lit(float(n_files)) / F.col("doc_freq"))
-            ).alias("score"),
-        )
+        per_file.join(file_tokens, "path")
+        .join(doc_freq, "word")
+        .select("path", "word", (F.col("n") / F.col("file_tokens") * idf).alias("score"))
     )
     order = Window.partitionBy("path").orderBy(F.col("score").desc(), F.col("word").asc())
     return (

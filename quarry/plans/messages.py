@@ -63,7 +63,7 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records more than ten minutes older than an earlier record of their partition."""
-    return M.late_records(M.distinct_records(records(spark, tables_dir)))
+    return M.late_records(records(spark, tables_dir))
 
 
 def stream_bad_payloads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def test_log_reports_match_sql(spark, medium, job, sql):
 
 
 def test_late_records_blocks_do_not_change_result(spark, medium):
-    recs = M.distinct_records(J.records(spark, medium))
+    recs = J.records(spark, medium)
     whole = M.late_records(recs, block=1 << 40)
     blocked = M.late_records(recs, block=7)
     assert sorted(whole.collect()) == sorted(blocked.collect())
