@@ -54,11 +54,12 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 def word_document_frequency(lines: DataFrame, text: str = "value") -> DataFrame:
     """For each token, the files and the lines holding it: ``word, files, lines``.
 
-    Each level of distinctness is its own ``groupBy`` (line, then file, then
-    word), so every shuffle follows a map-side combine and no single token can
-    gather all of its rows in one task.
+    A line's tokens are made distinct inside the line before exploding, so a
+    (word, line) pair appears once without a separate shuffle; counting per
+    (word, file) and then per word are combining ``groupBy`` steps, so no
+    single token gathers all of its rows in one task.
     """
-    per_line = words(lines, text, ("path", "line_id")).distinct()
+    per_line = lines.select("path", F.explode(F.array_distinct(split_tokens(text))).alias("word"))
     per_file = per_line.groupBy("word", "path").agg(F.count(F.lit(1)).alias("line_hits"))
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("line_hits").alias("lines")
@@ -90,15 +91,20 @@ def normalized_word_count(lines: DataFrame, text: str = "value") -> DataFrame:
     """Words with case, Unicode form and edge punctuation ignored: ``word, n``.
 
     Lines split at runs of Unicode white space. The raw pieces are counted
-    first, so the Python normaliser (NFC and full lower-casing, which Spark
-    lacks) sees each distinct spelling once rather than every occurrence.
+    first; ASCII pieces are lower-cased in the JVM (NFC changes nothing in
+    ASCII), and only the distinct non-ASCII spellings reach the Python
+    normaliser (NFC and full lower-casing, which Spark lacks).
     """
     raw = (
         lines.select(F.explode(split_unicode_space(text)).alias("piece"))
         .groupBy("piece")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    normal = raw.select(strip_edge_punctuation(_nfc_lower("piece")).alias("word"), "n")
+    ascii_only = F.col("piece").rlike(r"^[\x00-\x7F]*$")
+    simple = raw.filter(ascii_only).select(F.lower("piece").alias("folded"), "n")
+    other = raw.filter(~ascii_only).select(_nfc_lower("piece").alias("folded"), "n")
+    folded = simple.unionByName(other)
+    normal = folded.select(strip_edge_punctuation("folded").alias("word"), "n")
     return normal.filter(F.col("word") != "").groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -30,10 +30,14 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count every space-separated token and save ``(word,n)`` lines.
 
-    The output folder is replaced on every run. Returns the counts.
+    The counts are computed once and stored as ``table/`` below ``output``;
+    the ``(word,n)`` lines in ``text/`` are written from that table. Both
+    folders are replaced on every run. Returns the stored counts.
     """
-    counts = W.word_count(text_lines(spark, tables_dir).select("value"))
-    save_pairs(counts, output or job_dir(spark, "word_count_job", "counts"))
+    out = output or job_dir(spark, "word_count_job", hashlib.sha1(tables_dir.encode()).hexdigest()[:16])
+    W.word_count(text_lines(spark, tables_dir).select("value")).write.mode("overwrite").parquet(f"{out}/table")
+    counts = spark.read.parquet(f"{out}/table")
+    save_pairs(counts, f"{out}/text")
     return counts
 
 

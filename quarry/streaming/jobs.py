@@ -79,6 +79,7 @@ def archive(
         decode_utf8("value").alias("value"),
         F.to_date(F.col("timestamp")).alias("event_date"),
     )
+    rows = rows.repartition("topic", "event_date")
     writer = rows.writeStream.format("parquet").option("path", table).partitionBy("topic", "event_date")
     return _start(writer, checkpoint, trigger)
 
