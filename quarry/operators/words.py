@@ -177,7 +177,8 @@ def file_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     which Spark computes partially before its shuffle.
     """
     n_files = lines.select("path").distinct().count()
-    per_file = word_count(lines, "value", ("path",)).filter(F.col("word") != "")
+    keyed = lines.filter(F.col("path").isNotNull())
+    per_file = word_count(keyed, "value", ("path",)).filter(F.col("word") != "")
     file_tokens = per_file.groupBy("path").agg(F.sum("n").alias("file_tokens"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     idf = F.log(F.lit(float(n_files)) / F.col("doc_freq"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,24 +15,32 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and cut lineages all live below it, so
-    they survive the loss of any executor. The setting is read, never
-    invented: a session without it is a configuration error.
+    they survive the loss of any executor. On a cluster the setting is read,
+    never invented: a session without it is a configuration error. A
+    local-mode session without it gets a fresh scratch folder on the
+    SparkContext, which every later call then reads back.
     """
-    base = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not base and context.master.startswith("local"):
+        # A single-machine session has no other machine to share with.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = context.getCheckpointDir()
     if not base:
         raise ValueError(
             f"set {CHECKPOINT_SETTING} to a shared folder before running jobs that store tables"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context.getCheckpointDir() is None:
+        # Iterative learners checkpoint their RDDs here.
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's outputs below the shared folder."""
-    return "/".join([shared_dir(spark), "quarry", *parts])
+    from quarry import __version__
+
+    return "/".join([shared_dir(spark), "quarry", __version__, *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
