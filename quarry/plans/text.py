@@ -14,6 +14,7 @@ import hashlib
 
 from quarry.operators import words as W
 from quarry.session import job_dir
+from quarry.sources.files import text_scan
 from quarry.sources.landing import read_line_files
 from quarry.streaming import jobs as S
 from quarry.streaming.batch_log import current, read_log
@@ -41,6 +42,17 @@ def word_count_job(spark: SparkSession, tables_dir: str, output: str | None = No
     return counts
 
 
+def word_count_text_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Count every space-separated token of the text files at ``input_path``.
+
+    Writes ``(word,n)`` lines into ``output`` (replacing earlier output) and
+    returns the counts.
+    """
+    counts = W.word_count(text_scan(spark, input_path))
+    save_pairs(counts, output)
+    return counts
+
+
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every line with its line id and 0-based position."""
     return W.tokenize(text_lines(spark, tables_dir).select("line_id", "value"))
