@@ -127,3 +127,19 @@ def test_published_word_count_equals_counting_every_message(spark, small):
     assert got == dict(counted)
     reqs = PUB.requests(spark, small).collect()
     assert msgs.count() == sum(r.n_events * len(r.topics.split(",")) for r in reqs)
+
+
+def test_publish_and_consume_counts_log_and_published_messages(spark, small):
+    counted = Counter()
+    for r in J.records(spark, small).filter(F.col("topic").isin(list(DEFAULT_TOPICS))).dropDuplicates(
+        ["topic", "partition", "offset"]
+    ).collect():
+        if r.value is not None:
+            counted.update(_tokens(bytes(r.value).decode("utf-8", "replace")))
+    for r in PUB.published_word_count(spark, small).collect():
+        if r.topic in DEFAULT_TOPICS:
+            counted[r.word] += r.n
+    got = Counter()
+    for r in PUB.publish_and_consume(spark, small).collect():
+        got[r.word] += r.n
+    assert got == counted

@@ -55,3 +55,22 @@ def test_features_of_worked_lines(spark):
     assert recs[2].sibSp == 0 and recs[2].embarked == "" and recs[0].cabin == ""
     bad = {r.line_id: r.reason for r in P.bad_lines(df).collect()}
     assert bad == {9: "width"}
+
+
+def test_non_integer_passenger_id_fails(spark):
+    # made-up line whose id is not an integer
+    df = spark.createDataFrame(
+        [(1, "passengers/test/x.csv", 1, '7x,3,"Doe, Mr. A",male,22,1,0,5,7.25,,S')],
+        "line_id long, path string, line_no long, value string",
+    )
+    with pytest.raises(Exception, match="passengerId"):
+        P.records(df).collect()
+    assert [r.reason for r in P.bad_lines(df).collect()] == ["bad_id"]
+
+
+def test_unlabelled_training_line_is_set_aside(spark):
+    df = spark.createDataFrame(
+        [(1, "passengers/train/x.csv", 1, '8,3,"Doe, Mr. A",male,22,1,0,5,7.25,,S')],
+        "line_id long, path string, line_no long, value string",
+    )
+    assert [r.reason for r in P.bad_lines(df).collect()] == ["unlabelled_training"]
