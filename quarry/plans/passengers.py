@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators import forest as Forest
 from quarry.functions.parse import strict_int
 from quarry.operators import passengers as P
-from quarry.session import job_dir, local_path
+from quarry.session import job_dir, local_path, path_exists
 from quarry.sinks.text import write_lines
 from quarry.sources.tables import read_table, table_path
 
@@ -154,10 +154,8 @@ def forest_model(
     loaded instead of trained again.
     """
     path = job_dir(spark, "forest", _input_digest(tables_dir, settings.key(), name))
-    try:
+    if path_exists(spark, f"{path}/treesMetadata/_SUCCESS") and path_exists(spark, f"{path}/data/_SUCCESS"):
         return RandomForestClassificationModel.load(path), path
-    except Exception:  # not trained yet
-        pass
     data = training if training is not None else training_rows(spark, tables_dir)
     model = Forest.train(data, settings)
     model.write().overwrite().save(path)

@@ -172,7 +172,8 @@ def project_latest_snapshot(
     except AnalysisException:
         done = {}
     version = max(done.values(), default=0)
-    dumps = sorted(r.dump_date for r in rows.select("dump_date").distinct().collect())
+    dated = project_lines(spark, tables_dir).select(P.dump_date("path").alias("dump_date"))
+    dumps = sorted(r.dump_date for r in dated.filter(F.col("dump_date").isNotNull()).distinct().collect())
     pending = [d for d in dumps if d not in done]
     steps = [[d] for d in pending] if per_dump else ([pending] if pending else [])
     for step in steps:
