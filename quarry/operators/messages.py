@@ -154,3 +154,23 @@ def minute_traffic(parts: DataFrame) -> DataFrame:
         F.sum("null_values").cast("bigint").alias("null_values"),
         F.count("key").alias("keys"),
     )
+
+
+def late_share(records: DataFrame, length: str = "1 hour", lag_minutes: float = 10.0) -> DataFrame:
+    """Per topic and window of record time: records, late records and their share.
+
+    A record is late as in :func:`late_records`; each record counts once.
+    """
+    window = window_start("timestamp", length).alias("window_start")
+    totals = distinct_records(records).groupBy("topic", window).agg(F.count(F.lit(1)).alias("records"))
+    late = late_records(records, lag_minutes).groupBy("topic", window).agg(F.count(F.lit(1)).alias("late"))
+    return (
+        totals.join(late, ["topic", "window_start"], "left")
+        .select(
+            "topic",
+            "window_start",
+            "records",
+            F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
+            (F.coalesce("late", F.lit(0)) / F.col("records")).cast("double").alias("share"),
+        )
+    )

@@ -316,6 +316,23 @@ def changes(recs: DataFrame, fields: tuple[str, ...] = CHANGE_FIELDS) -> DataFra
     )
 
 
+def status_transitions(recs: DataFrame) -> DataFrame:
+    """How often projects move from one status to another between consecutive dumps.
+
+    Built on :func:`changes`: ``old_status, new_status`` (null where absent),
+    ``transitions`` (dump-to-dump changes) and ``projects`` (distinct ids).
+    """
+    moves = changes(recs, ("status",)).select(
+        "id",
+        F.get_json_object(F.concat(F.lit("["), F.col("old_value"), F.lit("]")), "$[0]").alias("old_status"),
+        F.get_json_object(F.concat(F.lit("["), F.col("new_value"), F.lit("]")), "$[0]").alias("new_status"),
+    )
+    per_project = moves.groupBy("old_status", "new_status", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_project.groupBy("old_status", "new_status").agg(
+        F.sum("n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("projects")
+    )
+
+
 @F.pandas_udf(T.StringType())
 def _country_norm(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v).strip().lower())

@@ -66,6 +66,11 @@ def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.late_records(records(spark, tables_dir))
 
 
+def late_share_by_topic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and hour of record time: records, late records and their share."""
+    return M.late_share(records(spark, tables_dir))
+
+
 def stream_bad_payloads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write records with a null, empty or invalid UTF-8 value to their own table."""
     out = output or _store(spark, "stream_bad_payloads", log_source(tables_dir))

@@ -194,6 +194,11 @@ def project_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.changes(_records(spark, tables_dir))
 
 
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes of projects between consecutive dumps, per (old, new) pair."""
+    return P.status_transitions(_records(spark, tables_dir))
+
+
 def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw spellings of ``countryname`` grouped by a normalised form."""
     return P.country_name_variants(_records(spark, tables_dir))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import publish as P
 from quarry.plans.messages import STREAM_TABLE, _batches
-from quarry.session import fresh_dir, job_dir
+from quarry.session import fresh_dir
 from quarry.sources.broker import DEFAULT_TOPICS, file_source, publish, publish_to_files
 from quarry.sources.tables import read_table
 from quarry.streaming import jobs as S
@@ -25,17 +23,15 @@ def publish_messages(
 ) -> DataFrame:
     """Fan every request out and publish it, unkeyed, with leader-only acknowledgement.
 
-    With ``servers`` the messages go to Kafka; otherwise they are landed in
-    the file transport at ``landing`` (replacing an earlier landing of the
-    same requests). Returns the published messages.
+    With ``servers`` the messages go to Kafka; otherwise they are appended
+    as broker records to the file transport at ``landing`` (by default a new
+    broker folder for this run). Returns the published messages.
     """
     messages = P.fan_out(requests(spark, tables_dir))
     if servers:
         publish(messages, servers, acks="1")
     else:
-        digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-        out = landing or job_dir(spark, "publish_messages", digest)
-        messages.write.mode("overwrite").parquet(out)
+        publish_to_files(messages, landing or fresh_dir(spark, "publish_messages", "broker"))
     return messages
 
 

@@ -249,3 +249,35 @@ def test_batch_preview_is_first_ten_of_each_batch(spark, medium):
         for neg, w in sorted(items)[:10]:
             want.add((b, w, -neg))
     assert {(r.batch_id, r.word, r.n) for r in preview} == want
+
+
+def test_status_transitions(spark, medium):
+    per_dump = {}
+    for line_id, day, line_no, obj in _records(medium):
+        pid = obj.get("id")
+        if pid is None:
+            continue
+        key = (line_no, line_id)
+        if (pid, day) not in per_dump or key > per_dump[(pid, day)][0]:
+            per_dump[(pid, day)] = (key, obj.get("status"))
+    by_id = defaultdict(list)
+    for (pid, day), (_, status) in per_dump.items():
+        by_id[pid].append((day, status))
+    moves, ids = Counter(), defaultdict(set)
+    for pid, dumps in by_id.items():
+        dumps.sort()
+        for (_, a), (_, b) in zip(dumps, dumps[1:]):
+            if a != b:
+                moves[(a, b)] += 1
+                ids[(a, b)].add(pid)
+    got = {(r.old_status, r.new_status): (r.transitions, r.projects) for r in PJ.status_transitions(spark, medium).collect()}
+    assert got == {k: (n, len(ids[k])) for k, n in moves.items()}
+
+
+def test_late_share_by_topic_hour(spark, medium):
+    late = MJ.late_record_report(spark, medium).collect()
+    rows = MJ.late_share_by_topic_hour(spark, medium).collect()
+    assert sum(r.records for r in rows) == len(_log(medium))
+    assert sum(r.late for r in rows) == len(late)
+    for r in rows:
+        assert 0 <= r.late <= r.records and abs(r.share - r.late / r.records) < 1e-12
