@@ -143,3 +143,35 @@ def test_publish_and_consume_counts_log_and_published_messages(spark, small):
     for r in PUB.publish_and_consume(spark, small).collect():
         got[r.word] += r.n
     assert got == counted
+
+
+def test_processing_time_stream_resumes_after_stop(spark, medium, tmp_path):
+    from quarry.operators import messages as Mops
+    from quarry.streaming import jobs as S
+
+    (tmp_path / "broker").mkdir()
+    landing = str(tmp_path / "broker")
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    log = J.records(spark, medium)
+    parts = [log.filter(F.abs(F.hash("topic", "partition", "offset")) % 4 == i) for i in range(4)]
+    src = file_source(landing, "*.parquet", max_files_per_trigger=1)
+    query = S.word_count_per_batch(spark, src, out, ckpt, DEFAULT_TOPICS, S.PROCESSING_TIME, show=False)
+    try:
+        for part in parts[:3]:
+            part.coalesce(1).write.mode("append").parquet(landing)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    first = {r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect()}
+    parts[3].coalesce(1).write.mode("append").parquet(landing)
+    again = S.word_count_per_batch(spark, src, out, ckpt, DEFAULT_TOPICS, S.AVAILABLE_NOW, show=False)
+    again.awaitTermination()
+    batches = spark.read.parquet(out)
+    ids = {r.batch_id for r in batches.select("batch_id").distinct().collect()}
+    assert len(first) >= 3 and ids > first and min(ids - first) > max(first)
+    total = Counter()
+    for r in batches.collect():
+        total[r.word] += r.n
+    wanted = log.filter(F.col("topic").isin(list(DEFAULT_TOPICS)))
+    plain = {r.word: r.n for r in Mops.word_count(Mops.distinct_records(wanted)).collect()}
+    assert dict(total) == plain
