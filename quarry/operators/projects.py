@@ -223,18 +223,23 @@ def top_per_country(cur: DataFrame, k: int = 3) -> DataFrame:
 
 
 def sector_cost_share(cur: DataFrame) -> DataFrame:
-    """Each project's cost split over its major sectors by percentage, per sector."""
+    """Each project's cost split over its major sectors by percentage, per sector.
+
+    A contribution is ``cost * Percent / 100``. Costs and percentages are
+    integers, so the products are summed exactly and divided once at the
+    end: the result is the exact total, rounded once, whatever the order in
+    which partitions are combined.
+    """
     entries = cur.select(
         "id",
         F.coalesce(F.col("rec.lendprojectcost"), F.lit(0)).alias("cost"),
         F.explode("rec.majorsector_percent").alias("s"),
     ).filter(F.col("s.Name").isNotNull())
-    contribution = F.coalesce(F.col("cost") * F.col("s.Percent") / F.lit(100), F.lit(0.0))
-    per_project = entries.groupBy(F.col("s.Name").alias("sector"), "id").agg(
-        F.sum(contribution.cast("double")).alias("weighted_cost")
-    )
+    product = F.coalesce(F.col("cost").cast("decimal(38,0)") * F.col("s.Percent"), F.lit(0).cast("decimal(38,0)"))
+    per_project = entries.groupBy(F.col("s.Name").alias("sector"), "id").agg(F.sum(product).alias("weighted"))
     return per_project.groupBy("sector").agg(
-        F.count(F.lit(1)).alias("projects"), F.sum("weighted_cost").alias("weighted_cost")
+        F.count(F.lit(1)).alias("projects"),
+        (F.sum("weighted").cast("double") / F.lit(100.0)).alias("weighted_cost"),
     )
 
 

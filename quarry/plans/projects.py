@@ -369,7 +369,7 @@ entries AS (
          unnest(CAST(json_extract(value, '$.majorsector_percent') AS STRUCT("Name" VARCHAR, "Percent" BIGINT)[])) AS s
   FROM cur)
 SELECT s."Name" AS sector, count(DISTINCT id) AS projects,
-       sum(coalesce(cost * s."Percent" / 100, 0.0)) AS weighted_cost
+       CAST(sum(coalesce(CAST(cost AS HUGEINT) * s."Percent", 0)) AS DOUBLE) / 100.0 AS weighted_cost
 FROM entries WHERE s."Name" IS NOT NULL GROUP BY s."Name"
 """
 
