@@ -220,10 +220,10 @@ def forest_holdout_accuracy(
     )
     test = once.filter(held & F.col("survived_text").isin("0", "1"))
     votes = Forest.hard_votes(spark, model, path, test)
-    judged = test.select("passengerId", F.col("survived_text").cast("int").alias("truth")).join(
+    outcome = test.select("passengerId", F.col("survived_text").cast("int").alias("truth")).join(
         votes, "passengerId"
     )
-    return judged.agg(
+    return outcome.agg(
         F.count(F.lit(1)).alias("held_out"),
         F.count(F.when(F.col("truth") == F.col("survived"), 1)).alias("correct"),
     ).select(
