@@ -141,6 +141,13 @@ def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.first_per_id(rows).drop("line_id")
 
 
+def forest_path(
+    spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings, name: str = "all"
+) -> str:
+    """Folder of the forest trained on ``tables_dir`` with ``settings``."""
+    return job_dir(spark, "forest", _input_digest(tables_dir, settings.key(), name))
+
+
 def forest_model(
     spark: SparkSession,
     tables_dir: str,
@@ -153,7 +160,7 @@ def forest_model(
     A forest trained earlier on the same input with the same settings is
     loaded instead of trained again.
     """
-    path = job_dir(spark, "forest", _input_digest(tables_dir, settings.key(), name))
+    path = forest_path(spark, tables_dir, settings, name)
     if path_exists(spark, f"{path}/treesMetadata/_SUCCESS") and path_exists(spark, f"{path}/data/_SUCCESS"):
         return RandomForestClassificationModel.load(path), path
     data = training if training is not None else training_rows(spark, tables_dir)
@@ -170,12 +177,26 @@ def forest_train(
     return Forest.tree_shapes(spark, model)
 
 
+def stored_hard_votes(
+    spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
+) -> DataFrame:
+    """Hard votes of every passenger to score, computed once per saved forest.
+
+    The votes are written next to the saved model (``votes/``) and read
+    back by every later job that scores with the same forest and input.
+    """
+    votes = f"{forest_path(spark, tables_dir, settings)}/votes"
+    if not path_exists(spark, f"{votes}/_SUCCESS"):
+        model, path = forest_model(spark, tables_dir, settings)
+        Forest.hard_votes(spark, model, path, scoring_rows(spark, tables_dir)).write.mode("overwrite").parquet(votes)
+    return spark.read.parquet(votes)
+
+
 def forest_vote_counts(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
 ) -> DataFrame:
     """Tree votes for class 1 and the majority class of each passenger to score."""
-    model, path = forest_model(spark, tables_dir, settings)
-    return Forest.hard_votes(spark, model, path, scoring_rows(spark, tables_dir))
+    return stored_hard_votes(spark, tables_dir, settings).select("passengerId", "votes", "survived")
 
 
 def forest_soft_vote_predictions(
@@ -237,16 +258,6 @@ def _outputs(spark: SparkSession, tables_dir: str, output: str | None) -> str:
     return output or job_dir(spark, "classification_job", _input_digest(tables_dir))
 
 
-def _stored_votes(
-    spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings, out: str
-) -> DataFrame:
-    model, path = forest_model(spark, tables_dir, settings)
-    Forest.hard_votes(spark, model, path, scoring_rows(spark, tables_dir)).write.mode("overwrite").parquet(
-        f"{out}/votes"
-    )
-    return spark.read.parquet(f"{out}/votes")
-
-
 def _prediction_lines(votes: DataFrame) -> DataFrame:
     return votes.select(
         "passengerId",
@@ -282,7 +293,7 @@ def classification_job(
     is replaced on a rerun. Returns ``passengerId, survived``.
     """
     out = _outputs(spark, tables_dir, output)
-    votes = _stored_votes(spark, tables_dir, settings, out)
+    votes = stored_hard_votes(spark, tables_dir, settings)
     write_lines(_prediction_lines(votes), f"{out}/predictions", "line")
     write_lines(_scored_records(spark, tables_dir, votes), f"{out}/test_records", "record")
     write_lines(_training_records(spark, tables_dir), f"{out}/train_records", "record")
@@ -297,7 +308,7 @@ def prediction_export(
 ) -> DataFrame:
     """Write the predictions as headerless ``passengerId,class`` lines."""
     out = _outputs(spark, tables_dir, output)
-    lines = _prediction_lines(_stored_votes(spark, tables_dir, settings, out))
+    lines = _prediction_lines(stored_hard_votes(spark, tables_dir, settings))
     write_lines(lines, f"{out}/predictions", "line")
     return lines
 
@@ -310,7 +321,7 @@ def scored_test_records(
 ) -> DataFrame:
     """Write each test record with its predicted class as a ``Map(...)`` line."""
     out = _outputs(spark, tables_dir, output)
-    recs = _scored_records(spark, tables_dir, _stored_votes(spark, tables_dir, settings, out))
+    recs = _scored_records(spark, tables_dir, stored_hard_votes(spark, tables_dir, settings))
     write_lines(recs, f"{out}/test_records", "record")
     return recs
 
