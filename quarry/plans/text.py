@@ -8,7 +8,6 @@ shared folder (``spark.checkpoint.dir``) before returning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 import hashlib
 

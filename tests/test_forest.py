@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from quarry.operators import forest as Forest
 from quarry.operators import passengers as P

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from quarry.operators import projects as P
 from quarry.plans import projects as J
 from tests.compare import assert_same, duck
 

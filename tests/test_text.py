@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.functions.text import split_tokens
-from quarry.operators import words as W
 from quarry.plans import text as T
 from tests.compare import assert_same, duck
 
