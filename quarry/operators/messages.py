@@ -126,6 +126,15 @@ def bad_payloads(records: DataFrame) -> DataFrame:
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def window_start(ts: Column | str, length: str) -> Column:
     """Start of the tumbling window of ``length`` holding ``ts`` (aligned to the epoch)."""
     t = F.col(ts) if isinstance(ts, str) else ts

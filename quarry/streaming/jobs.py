@@ -77,7 +77,7 @@ def archive(
         "timestampType",
         decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"),
-        F.to_date(F.col("timestamp")).alias("event_date"),
+        M.utc_date("timestamp").alias("event_date"),
     )
     rows = rows.repartition("topic", "event_date")
     writer = rows.writeStream.format("parquet").option("path", table).partitionBy("topic", "event_date")

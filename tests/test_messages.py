@@ -175,3 +175,18 @@ def test_processing_time_stream_resumes_after_stop(spark, medium, tmp_path):
     wanted = log.filter(F.col("topic").isin(list(DEFAULT_TOPICS)))
     plain = {r.word: r.n for r in Mops.word_count(Mops.distinct_records(wanted)).collect()}
     assert dict(total) == plain
+
+
+def test_event_date_is_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from quarry.operators import messages as Mops
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(1,)], "x int").select(
+            F.lit(dt.datetime(2026, 3, 2, 3, 30, tzinfo=dt.timezone.utc)).alias("ts")
+        )
+        assert df.select(Mops.utc_date("ts").alias("d")).first().d == dt.date(2026, 3, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
