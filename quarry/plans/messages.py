@@ -87,7 +87,7 @@ def subscribed_messages(
     """The subscribed topics' records as text, each record once."""
     src = source or log_source(tables_dir)
     store = _store(spark, "subscribed_messages", src)
-    _run(S.subscribed_messages(spark, src, f"{store}/table", f"{store}/checkpoint", topics, S.AVAILABLE_NOW))
+    _run(S.subscribed_messages(spark, src, f"{store}/table", f"{store}/checkpoint", topics, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
     return spark.read.parquet(f"{store}/table").select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
@@ -95,7 +95,7 @@ def stream_archive(spark: SparkSession, tables_dir: str, source: BrokerSource |
     """Every record stored once, decoded, partitioned by topic and date."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_archive", src)
-    _run(S.archive(spark, src, f"{store}/table", f"{store}/checkpoint", S.AVAILABLE_NOW))
+    _run(S.archive(spark, src, f"{store}/table", f"{store}/checkpoint", S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
     return spark.read.parquet(f"{store}/table").select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "event_date"
     )
@@ -113,6 +113,7 @@ def _per_batch_counts(spark: SparkSession, tables_dir: str, source: BrokerSource
             DEFAULT_TOPICS,
             S.AVAILABLE_NOW,
             preview_output=f"{store}/preview",
+            state_partitions=S.cluster_partitions(spark),
         )
     )
     return store
@@ -150,7 +151,7 @@ def stream_cumulative_word_count(
     """Running token counts over the subscribed topics after every batch."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_cumulative_word_count", src)
-    _run(S.cumulative_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, S.AVAILABLE_NOW))
+    _run(S.cumulative_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
     return _current_of(spark, f"{store}/updates", ["word"], ["n"], "word string, n bigint")
 
 
@@ -160,7 +161,7 @@ def stream_windowed_word_count(
     """Token counts per one-minute window of record time, late records included."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_windowed_word_count", src)
-    _run(S.windowed_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, S.AVAILABLE_NOW))
+    _run(S.windowed_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
     return _current_of(
         spark, f"{store}/updates", ["window_start", "word"], ["n"], "window_start timestamp, word string, n bigint"
     )
@@ -170,7 +171,7 @@ def stream_topic_minute_counts(spark: SparkSession, tables_dir: str, source: Bro
     """Per topic and minute: records, value bytes, null values and distinct keys."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_topic_minute_counts", src)
-    _run(S.topic_minute_traffic(spark, src, f"{store}/updates", f"{store}/checkpoint", S.AVAILABLE_NOW))
+    _run(S.topic_minute_traffic(spark, src, f"{store}/updates", f"{store}/checkpoint", S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
     parts = _current_of(
         spark,
         f"{store}/updates",
@@ -187,7 +188,7 @@ def stream_distinct_keys_estimate(
     """Estimated distinct keys per topic and hour of record time."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_distinct_keys_estimate", src)
-    _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "keys", None, S.AVAILABLE_NOW))
+    _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "keys", None, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
     est = _current_of(
         spark, f"{store}/updates", ["topic", "window_start"], ["estimate"],
         "topic string, window_start timestamp, estimate bigint",
@@ -203,7 +204,8 @@ def stream_distinct_words_estimate(
     store = _store(spark, "stream_distinct_words_estimate", src)
     _run(
         S.distinct_estimate(
-            spark, src, f"{store}/updates", f"{store}/checkpoint", "words", DEFAULT_TOPICS, S.AVAILABLE_NOW
+            spark, src, f"{store}/updates", f"{store}/checkpoint", "words", DEFAULT_TOPICS, S.AVAILABLE_NOW,
+            state_partitions=S.cluster_partitions(spark),
         )
     )
     est = _current_of(spark, f"{store}/updates", ["window_start"], ["estimate"], "window_start timestamp, estimate bigint")

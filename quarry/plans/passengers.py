@@ -166,15 +166,28 @@ def forest_model(
     data = training if training is not None else training_rows(spark, tables_dir)
     model = Forest.train(data, settings)
     model.write().overwrite().save(path)
-    return RandomForestClassificationModel.load(path), path
+    Forest.tree_shapes(spark, model).write.mode("overwrite").parquet(f"{path}/shapes")
+    Forest.importances(spark, model).write.mode("overwrite").parquet(f"{path}/importances")
+    return model, path
+
+
+def _forest_table(
+    spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings, table: str
+) -> DataFrame:
+    """A description stored beside the saved forest, training it first if needed."""
+    path = forest_path(spark, tables_dir, settings)
+    if not path_exists(spark, f"{path}/{table}/_SUCCESS"):
+        model, path = forest_model(spark, tables_dir, settings)
+        describe = Forest.tree_shapes if table == "shapes" else Forest.importances
+        describe(spark, model).write.mode("overwrite").parquet(f"{path}/{table}")
+    return spark.read.parquet(f"{path}/{table}")
 
 
 def forest_train(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
 ) -> DataFrame:
     """Train (and save) the survival forest; describe each tree."""
-    model, _ = forest_model(spark, tables_dir, settings)
-    return Forest.tree_shapes(spark, model)
+    return _forest_table(spark, tables_dir, settings, "shapes").select("tree_id", "depth", "nodes", "leaves")
 
 
 def stored_hard_votes(
@@ -211,8 +224,7 @@ def feature_importance(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
 ) -> DataFrame:
     """Importance of each of the seven features in the trained forest."""
-    model, _ = forest_model(spark, tables_dir, settings)
-    return Forest.importances(spark, model)
+    return _forest_table(spark, tables_dir, settings, "importances").select("feature", "importance")
 
 
 def forest_holdout_accuracy(

@@ -265,7 +265,10 @@ def project_dump_stream(
     """
     store = store or job_dir(spark, "project_dump_stream", _digest(landing))
     lines = read_line_files(spark, landing, max_files_per_trigger)
-    query = S.project_dump_ingest(lines, f"{store}/records", f"{store}/quarantine", f"{store}/checkpoint", trigger)
+    query = S.project_dump_ingest(
+        lines, f"{store}/records", f"{store}/quarantine", f"{store}/checkpoint", trigger,
+        state_partitions=S.cluster_partitions(spark),
+    )
     query.awaitTermination()
     try:
         stored = spark.read.parquet(f"{store}/records")

@@ -59,6 +59,7 @@ def publish_and_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
         DEFAULT_TOPICS,
         S.PROCESSING_TIME,
         show=False,
+        state_partitions=S.cluster_partitions(spark),
     )
     try:
         publish_to_files(P.fan_out(requests(spark, tables_dir)), broker)

@@ -128,7 +128,9 @@ def word_count_file_stream(
     """
     store = store or job_dir(spark, "word_count_file_stream", hashlib.sha1(landing.encode()).hexdigest()[:16])
     lines = read_line_files(spark, landing, max_files_per_trigger)
-    query = S.file_word_count(lines, f"{store}/updates", f"{store}/checkpoint", trigger)
+    query = S.file_word_count(
+        lines, f"{store}/updates", f"{store}/checkpoint", trigger, state_partitions=S.cluster_partitions(spark)
+    )
     query.awaitTermination()
     log = read_log(spark, f"{store}/updates")
     if log is None:

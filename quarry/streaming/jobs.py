@@ -26,11 +26,33 @@ PROCESSING_TIME = {"processingTime": "2 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(writer, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def cluster_partitions(spark: SparkSession) -> int:
+    """One state partition per core the cluster offers."""
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
+def _start(
+    writer, checkpoint: str, trigger: dict, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint and trigger.
+
+    A stateful query fixes its number of state partitions when it first
+    starts (later restarts read it from the checkpoint). ``state_partitions``
+    sets it for this query only, without changing the session.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    session = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    previous = session.conf.get(SHUFFLE_PARTITIONS)
+    session.conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        session.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def _log_updates(root: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -48,11 +70,12 @@ def subscribed_messages(
     checkpoint: str,
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Land the decoded records of ``topics`` in ``table``, each record once."""
     records = M.distinct_records(read_stream(spark, source, topics))
     rows = M.decoded(records)
-    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, trigger)
+    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, trigger, state_partitions)
 
 
 def archive(
@@ -61,6 +84,7 @@ def archive(
     table: str,
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Land every record once in ``table``, partitioned by topic and UTC date.
 
@@ -81,7 +105,7 @@ def archive(
     )
     rows = rows.repartition("topic", "event_date")
     writer = rows.writeStream.format("parquet").option("path", table).partitionBy("topic", "event_date")
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions)
 
 
 def word_count_per_batch(
@@ -91,6 +115,7 @@ def word_count_per_batch(
     checkpoint: str,
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
     preview: int = 10,
     preview_output: str | None = None,
     show: bool = True,
@@ -114,7 +139,7 @@ def word_count_per_batch(
                 print(f"batch {batch_id}")
                 first.show(preview, truncate=False)
 
-    return _start(records.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(records.writeStream.foreachBatch(sink), checkpoint, trigger, state_partitions)
 
 
 def running_word_count(
@@ -122,6 +147,7 @@ def running_word_count(
     updates: str,
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
     by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Keep running token counts (per ``by``) in state; log each batch's changes.
@@ -130,7 +156,7 @@ def running_word_count(
     """
     counts = words_of.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_updates(updates))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions)
 
 
 def cumulative_word_count(
@@ -140,10 +166,11 @@ def cumulative_word_count(
     checkpoint: str,
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running token counts over the subscribed topics."""
     records = M.distinct_records(read_stream(spark, source, topics))
-    return running_word_count(M.message_words(records), updates, checkpoint, trigger)
+    return running_word_count(M.message_words(records), updates, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def windowed_word_count(
@@ -153,12 +180,13 @@ def windowed_word_count(
     checkpoint: str,
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
     length: str = "1 minute",
 ) -> StreamingQuery:
     """Token counts per tumbling window of record time; late records update their window."""
     records = M.distinct_records(read_stream(spark, source, topics))
     words_of = M.message_words(records.withColumn("window_start", M.window_start("timestamp", length)), ("window_start",))
-    return running_word_count(words_of, updates, checkpoint, trigger, by=("window_start",))
+    return running_word_count(words_of, updates, checkpoint, trigger, by=("window_start",), state_partitions=state_partitions)
 
 
 def topic_minute_traffic(
@@ -167,12 +195,13 @@ def topic_minute_traffic(
     updates: str,
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per topic, minute and key: records, bytes and null values, kept in state."""
     records = M.distinct_records(read_stream(spark, source))
     parts = M.minute_traffic_parts(records)
     writer = parts.writeStream.outputMode("update").foreachBatch(_log_updates(updates))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions)
 
 
 def distinct_estimate(
@@ -183,6 +212,7 @@ def distinct_estimate(
     what: str = "keys",
     topics=None,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
     length: str = "1 hour",
     rsd: float = 0.02,
 ) -> StreamingQuery:
@@ -201,7 +231,7 @@ def distinct_estimate(
     else:
         raise ValueError(f"unknown estimate {what!r}")
     writer = est.writeStream.outputMode("update").foreachBatch(_log_updates(updates))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions)
 
 
 def file_word_count(
@@ -209,13 +239,14 @@ def file_word_count(
     updates: str,
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running corpus word counts over a stream of landed text files.
 
     ``lines`` is a streaming DataFrame of lines with a ``value`` column, from
     a file source (each new file is read once).
     """
-    return running_word_count(W.words(lines), updates, checkpoint, trigger)
+    return running_word_count(W.words(lines), updates, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def project_dump_ingest(
@@ -224,6 +255,7 @@ def project_dump_ingest(
     quarantine: str,
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse arriving dump lines into typed records; set malformed lines aside.
 
@@ -248,4 +280,4 @@ def project_dump_ingest(
         finally:
             parsed.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger, state_partitions)
