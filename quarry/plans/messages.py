@@ -37,6 +37,11 @@ def _store(spark: SparkSession, name: str, source: BrokerSource) -> str:
     return job_dir(spark, name, hashlib.sha1(source.describe().encode()).hexdigest()[:16])
 
 
+def _bounded(spark: SparkSession) -> dict:
+    """Keyword arguments for a run that processes what has arrived and stops."""
+    return {"trigger": S.AVAILABLE_NOW, "state_partitions": S.cluster_partitions(spark)}
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -87,7 +92,7 @@ def subscribed_messages(
     """The subscribed topics' records as text, each record once."""
     src = source or log_source(tables_dir)
     store = _store(spark, "subscribed_messages", src)
-    _run(S.subscribed_messages(spark, src, f"{store}/table", f"{store}/checkpoint", topics, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
+    _run(S.subscribed_messages(spark, src, f"{store}/table", f"{store}/checkpoint", topics, **_bounded(spark)))
     return spark.read.parquet(f"{store}/table").select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
@@ -95,7 +100,7 @@ def stream_archive(spark: SparkSession, tables_dir: str, source: BrokerSource |
     """Every record stored once, decoded, partitioned by topic and date."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_archive", src)
-    _run(S.archive(spark, src, f"{store}/table", f"{store}/checkpoint", S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
+    _run(S.archive(spark, src, f"{store}/table", f"{store}/checkpoint", **_bounded(spark)))
     return spark.read.parquet(f"{store}/table").select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "event_date"
     )
@@ -111,9 +116,8 @@ def _per_batch_counts(spark: SparkSession, tables_dir: str, source: BrokerSource
             f"{store}/counts",
             f"{store}/checkpoint",
             DEFAULT_TOPICS,
-            S.AVAILABLE_NOW,
             preview_output=f"{store}/preview",
-            state_partitions=S.cluster_partitions(spark),
+            **_bounded(spark),
         )
     )
     return store
@@ -151,7 +155,7 @@ def stream_cumulative_word_count(
     """Running token counts over the subscribed topics after every batch."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_cumulative_word_count", src)
-    _run(S.cumulative_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
+    _run(S.cumulative_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, **_bounded(spark)))
     return _current_of(spark, f"{store}/updates", ["word"], ["n"], "word string, n bigint")
 
 
@@ -161,7 +165,7 @@ def stream_windowed_word_count(
     """Token counts per one-minute window of record time, late records included."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_windowed_word_count", src)
-    _run(S.windowed_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
+    _run(S.windowed_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, **_bounded(spark)))
     return _current_of(
         spark, f"{store}/updates", ["window_start", "word"], ["n"], "window_start timestamp, word string, n bigint"
     )
@@ -171,7 +175,7 @@ def stream_topic_minute_counts(spark: SparkSession, tables_dir: str, source: Bro
     """Per topic and minute: records, value bytes, null values and distinct keys."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_topic_minute_counts", src)
-    _run(S.topic_minute_traffic(spark, src, f"{store}/updates", f"{store}/checkpoint", S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
+    _run(S.topic_minute_traffic(spark, src, f"{store}/updates", f"{store}/checkpoint", **_bounded(spark)))
     parts = _current_of(
         spark,
         f"{store}/updates",
@@ -188,7 +192,7 @@ def stream_distinct_keys_estimate(
     """Estimated distinct keys per topic and hour of record time."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_distinct_keys_estimate", src)
-    _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "keys", None, S.AVAILABLE_NOW, state_partitions=S.cluster_partitions(spark)))
+    _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "keys", None, **_bounded(spark)))
     est = _current_of(
         spark, f"{store}/updates", ["topic", "window_start"], ["estimate"],
         "topic string, window_start timestamp, estimate bigint",
@@ -202,12 +206,7 @@ def stream_distinct_words_estimate(
     """Estimated distinct tokens of the subscribed topics per hour of record time."""
     src = source or log_source(tables_dir)
     store = _store(spark, "stream_distinct_words_estimate", src)
-    _run(
-        S.distinct_estimate(
-            spark, src, f"{store}/updates", f"{store}/checkpoint", "words", DEFAULT_TOPICS, S.AVAILABLE_NOW,
-            state_partitions=S.cluster_partitions(spark),
-        )
-    )
+    _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "words", DEFAULT_TOPICS, **_bounded(spark)))
     est = _current_of(spark, f"{store}/updates", ["window_start"], ["estimate"], "window_start timestamp, estimate bigint")
     return est.select("window_start", F.col("estimate").alias("words_est"))
 

@@ -168,6 +168,11 @@ def forest_model(
     model.write().overwrite().save(path)
     Forest.tree_shapes(spark, model).write.mode("overwrite").parquet(f"{path}/shapes")
     Forest.importances(spark, model).write.mode("overwrite").parquet(f"{path}/importances")
+    if training is None:
+        # score the passengers to be scored while the model is in memory
+        Forest.scores(spark, model, path, scoring_rows(spark, tables_dir)).write.mode("overwrite").parquet(
+            f"{path}/scores"
+        )
     return model, path
 
 
@@ -190,34 +195,45 @@ def forest_train(
     return _forest_table(spark, tables_dir, settings, "shapes").select("tree_id", "depth", "nodes", "leaves")
 
 
-def stored_hard_votes(
+def stored_scores(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
 ) -> DataFrame:
-    """Hard votes of every passenger to score, computed once per saved forest.
+    """Hard and soft votes of every passenger to score, computed once per saved forest.
 
-    The votes are written next to the saved model (``votes/``) and read
-    back by every later job that scores with the same forest and input.
+    The scores are written next to the saved model (``scores/``) when it is
+    trained and read back by every later job that scores with the same
+    forest and input.
     """
-    votes = f"{forest_path(spark, tables_dir, settings)}/votes"
-    if not path_exists(spark, f"{votes}/_SUCCESS"):
+    path = forest_path(spark, tables_dir, settings)
+    if not path_exists(spark, f"{path}/scores/_SUCCESS"):
         model, path = forest_model(spark, tables_dir, settings)
-        Forest.hard_votes(spark, model, path, scoring_rows(spark, tables_dir)).write.mode("overwrite").parquet(votes)
-    return spark.read.parquet(votes)
+        if not path_exists(spark, f"{path}/scores/_SUCCESS"):
+            Forest.scores(spark, model, path, scoring_rows(spark, tables_dir)).write.mode("overwrite").parquet(
+                f"{path}/scores"
+            )
+    return spark.read.parquet(f"{path}/scores")
+
+
+def stored_hard_votes(
+    spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
+) -> DataFrame:
+    """``passengerId, votes, survived`` of every passenger to score."""
+    return stored_scores(spark, tables_dir, settings).select("passengerId", "votes", "survived")
 
 
 def forest_vote_counts(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
 ) -> DataFrame:
     """Tree votes for class 1 and the majority class of each passenger to score."""
-    return stored_hard_votes(spark, tables_dir, settings).select("passengerId", "votes", "survived")
+    return stored_hard_votes(spark, tables_dir, settings)
 
 
 def forest_soft_vote_predictions(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings = Forest.ForestSettings()
 ) -> DataFrame:
     """Mean class-1 probability over the trees and the class it implies."""
-    model, _ = forest_model(spark, tables_dir, settings)
-    return Forest.soft_votes(model, scoring_rows(spark, tables_dir))
+    scored = stored_scores(spark, tables_dir, settings)
+    return scored.select("passengerId", "p_survive", F.col("soft_survived").alias("survived"))
 
 
 def feature_importance(

@@ -72,3 +72,11 @@ def test_classification_job_writes_three_folders(spark, small, tmp_path):
     assert train_lines and all("survived" not in r.value for r in train_lines)
     J.classification_job(spark, small, out, SMALL)
     assert spark.read.text(f"{out}/predictions").count() == len(preds)
+
+
+def test_one_pass_scores_agree_with_model_probabilities(spark, small, trained):
+    model, path = trained
+    rows = J.scoring_rows(spark, small)
+    one_pass = {r.passengerId: (r.p_survive, r.soft_survived) for r in Forest.scores(spark, model, path, rows).collect()}
+    direct = {r.passengerId: (r.p_survive, r.survived) for r in Forest.soft_votes(model, rows).collect()}
+    assert one_pass == direct
