@@ -177,10 +177,14 @@ def file_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     which Spark computes partially before its shuffle.
     """
     n_files = lines.select("path").distinct().count()
-    keyed = lines.filter(F.col("path").isNotNull())
-    per_file = word_count(keyed, "value", ("path",)).filter(F.col("word") != "")
+    tokens = words(lines, "value", ("path",)).filter(
+        F.col("path").isNotNull() & F.col("word").isNotNull() & (F.col("word") != "")
+    )
+    per_file = tokens.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
     file_tokens = per_file.groupBy("path").agg(F.sum("n").alias("file_tokens"))
-    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    # counting the rows through ``n`` (always at least 1) keeps this use of
+    # ``per_file`` identical to the others, so all three share one shuffle
+    doc_freq = per_file.groupBy("word").agg(F.count(F.when(F.col("n") > 0, 1)).alias("doc_freq"))
     idf = F.log(F.lit(float(n_files)) / F.col("doc_freq"))
     scored = (
         per_file.join(file_tokens, "path")
