@@ -19,8 +19,3 @@ def write_lines(lines: DataFrame | Column, path: str, column: str = "value") ->
 def save_pairs(df: DataFrame, path: str, key: str = "word", count: str = "n") -> None:
     """Write ``(key,count)`` lines into ``path``, replacing earlier output."""
     write_lines(pair_lines(df, key, count), path)
-
-
-def write_csv_lines(df: DataFrame, path: str) -> None:
-    """Headerless, unquoted CSV of ``df`` into ``path``, replacing earlier output."""
-    df.write.mode("overwrite").option("header", False).option("quote", "").csv(path)

@@ -190,3 +190,17 @@ def test_event_date_is_utc_in_any_session_zone(spark):
         assert df.select(Mops.utc_date("ts").alias("d")).first().d == dt.date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_published_records_read_back_through_the_file_transport(spark, small, tmp_path):
+    from quarry.operators import publish as Pops
+    from quarry.sources.broker import publish_to_files, read_batch
+
+    broker = str(tmp_path / "broker")
+    messages = Pops.fan_out(PUB.requests(spark, small))
+    publish_to_files(messages, broker)
+    back = read_batch(spark, file_source(broker), topics="test,test")
+    want = Counter((r.topic, r.value) for r in messages.filter(F.col("topic") == "test").collect())
+    got = Counter((r.topic, bytes(r.value).decode("utf-8")) for r in back.collect())
+    assert got == want and all(r.key is None for r in back.select("key").collect())
+    assert back.select("partition", "offset").distinct().count() == back.count()
