@@ -55,6 +55,23 @@ def _start(
         session.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
+def distinct_arrivals(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """One row per record key (topic, partition, offset) in a stream.
+
+    Without ``horizon`` every key seen is kept in state, so a copy arriving
+    at any later time is dropped; state grows with the number of records.
+    With ``horizon`` (for example ``"1 hour"``) the state holds only keys that
+    arrived within that span of processing time, so state stays bounded; a
+    copy arriving later than that counts again. The horizon is measured on
+    arrival, never on the record's own time stamp, so late records are never
+    dropped.
+    """
+    if horizon is None:
+        return M.distinct_records(records)
+    arrivals = records.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrivals.dropDuplicatesWithinWatermark(M.RECORD_KEY).drop("_arrived")
+
+
 def _log_updates(root: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
@@ -71,9 +88,10 @@ def subscribed_messages(
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
     """Land the decoded records of ``topics`` in ``table``, each record once."""
-    records = M.distinct_records(read_stream(spark, source, topics))
+    records = distinct_arrivals(read_stream(spark, source, topics), dedupe_horizon)
     rows = M.decoded(records)
     return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, trigger, state_partitions)
 
@@ -85,6 +103,7 @@ def archive(
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
     """Land every record once in ``table``, partitioned by topic and UTC date.
 
@@ -92,7 +111,7 @@ def archive(
     is deduplicated in state, so neither a replay nor a repeated capture row
     stores a record twice.
     """
-    records = M.distinct_records(read_stream(spark, source))
+    records = distinct_arrivals(read_stream(spark, source), dedupe_horizon)
     rows = records.select(
         "topic",
         "partition",
@@ -116,6 +135,7 @@ def word_count_per_batch(
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
     preview: int = 10,
     preview_output: str | None = None,
     show: bool = True,
@@ -126,7 +146,7 @@ def word_count_per_batch(
     batch is replayed); the first ``preview`` pairs (most frequent first) are
     shown and, with ``preview_output``, stored the same way.
     """
-    records = M.distinct_records(read_stream(spark, source, topics))
+    records = distinct_arrivals(read_stream(spark, source, topics), dedupe_horizon)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(M.word_count(batch), output, batch_id)
@@ -167,9 +187,10 @@ def cumulative_word_count(
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
     """Running token counts over the subscribed topics."""
-    records = M.distinct_records(read_stream(spark, source, topics))
+    records = distinct_arrivals(read_stream(spark, source, topics), dedupe_horizon)
     return running_word_count(M.message_words(records), updates, checkpoint, trigger, state_partitions=state_partitions)
 
 
@@ -181,10 +202,11 @@ def windowed_word_count(
     topics=DEFAULT_TOPICS,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
     length: str = "1 minute",
 ) -> StreamingQuery:
     """Token counts per tumbling window of record time; late records update their window."""
-    records = M.distinct_records(read_stream(spark, source, topics))
+    records = distinct_arrivals(read_stream(spark, source, topics), dedupe_horizon)
     words_of = M.message_words(records.withColumn("window_start", M.window_start("timestamp", length)), ("window_start",))
     return running_word_count(words_of, updates, checkpoint, trigger, by=("window_start",), state_partitions=state_partitions)
 
@@ -196,9 +218,10 @@ def topic_minute_traffic(
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
     """Per topic, minute and key: records, bytes and null values, kept in state."""
-    records = M.distinct_records(read_stream(spark, source))
+    records = distinct_arrivals(read_stream(spark, source), dedupe_horizon)
     parts = M.minute_traffic_parts(records)
     writer = parts.writeStream.outputMode("update").foreachBatch(_log_updates(updates))
     return _start(writer, checkpoint, trigger, state_partitions)
@@ -213,6 +236,7 @@ def distinct_estimate(
     topics=None,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
     length: str = "1 hour",
     rsd: float = 0.02,
 ) -> StreamingQuery:
@@ -226,7 +250,7 @@ def distinct_estimate(
     if what == "keys":
         est = records.groupBy("topic", window).agg(F.approx_count_distinct("key", rsd).alias("estimate"))
     elif what == "words":
-        words_of = M.message_words(M.distinct_records(records), ("timestamp",))
+        words_of = M.message_words(distinct_arrivals(records, dedupe_horizon), ("timestamp",))
         est = words_of.groupBy(window).agg(F.approx_count_distinct("word", rsd).alias("estimate"))
     else:
         raise ValueError(f"unknown estimate {what!r}")

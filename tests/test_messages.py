@@ -204,3 +204,16 @@ def test_published_records_read_back_through_the_file_transport(spark, small, tm
     got = Counter((r.topic, bytes(r.value).decode("utf-8")) for r in back.collect())
     assert got == want and all(r.key is None for r in back.select("key").collect())
     assert back.select("partition", "offset").distinct().count() == back.count()
+
+
+def test_bounded_dedupe_horizon_gives_the_same_counts(spark, medium, tmp_path):
+    from quarry.streaming import jobs as S
+    from quarry.streaming.batch_log import current, read_log
+
+    landing = str(tmp_path / "landing")
+    J.records(spark, medium).repartition(4).write.parquet(landing)
+    src = file_source(landing, "*.parquet", max_files_per_trigger=1)
+    updates, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
+    S.cumulative_word_count(spark, src, updates, ckpt, trigger=S.AVAILABLE_NOW, dedupe_horizon="1 hour").awaitTermination()
+    got = {r.word: r.n for r in current(read_log(spark, updates), ["word"], ["n"]).collect()}
+    assert got == {r.word: r.n for r in J.stream_cumulative_word_count(spark, medium).collect()}
