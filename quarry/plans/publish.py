@@ -67,3 +67,26 @@ def publish_and_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         consumer.stop()
     return _batches(spark, f"{base}/counts")
+
+
+# DuckDB statements stating the same results over ``publish_requests``; the
+# test suite runs them as an independent check of the Spark jobs.
+TOPIC_POSITIONS_SQL = """
+WITH positions AS (
+  SELECT request_id, message, n_events, string_split(topics, ',') AS parts
+  FROM publish_requests WHERE n_events > 0),
+pos AS (
+  SELECT request_id, message, n_events, CAST(i AS INTEGER) AS topic_pos, parts[i + 1] AS topic
+  FROM positions, LATERAL (SELECT unnest(range(len(parts))) AS i))
+"""
+
+PUBLISHED_WORD_COUNT_SQL = TOPIC_POSITIONS_SQL + """
+SELECT topic, word, CAST(sum(n_events) AS BIGINT) AS n
+FROM (SELECT topic, n_events, unnest(string_split(rtrim('runtime :' || message, ' '), ' ')) AS word FROM pos)
+GROUP BY topic, word
+"""
+
+PUBLISH_MESSAGES_SQL = TOPIC_POSITIONS_SQL + """
+SELECT request_id, topic_pos, event_no, topic, CAST(NULL AS VARCHAR) AS key, 'runtime :' || message AS value
+FROM pos, LATERAL (SELECT unnest(range(n_events)) AS event_no)
+"""

@@ -217,3 +217,10 @@ def test_bounded_dedupe_horizon_gives_the_same_counts(spark, medium, tmp_path):
     S.cumulative_word_count(spark, src, updates, ckpt, trigger=S.AVAILABLE_NOW, dedupe_horizon="1 hour").awaitTermination()
     got = {r.word: r.n for r in current(read_log(spark, updates), ["word"], ["n"]).collect()}
     assert got == {r.word: r.n for r in J.stream_cumulative_word_count(spark, medium).collect()}
+
+
+def test_publishing_matches_sql(spark, medium):
+    from tests.compare import assert_same, duck
+
+    assert_same(PUB.published_word_count(spark, medium), duck(medium, PUB.PUBLISHED_WORD_COUNT_SQL))
+    assert_same(PUB.publish_messages(spark, medium), duck(medium, PUB.PUBLISH_MESSAGES_SQL))
