@@ -247,3 +247,23 @@ SELECT topic, time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start, count(*
        count(DISTINCT key) AS keys
 FROM recs GROUP BY 1, 2
 """
+
+STREAM_BAD_PAYLOADS_SQL = DISTINCT_RECORDS_SQL + """
+SELECT topic, partition, "offset",
+       CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty' ELSE 'invalid_utf8' END AS reason,
+       value
+FROM recs
+WHERE value IS NULL OR octet_length(value) = 0 OR try(decode(value)) IS NULL
+"""
+
+LATE_SHARE_BY_TOPIC_HOUR_SQL = DISTINCT_RECORDS_SQL + """,
+prior AS (
+  SELECT topic, timestamp,
+         max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM recs)
+SELECT topic, time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, count(*) AS records,
+       count(*) FILTER (WHERE max_before > timestamp + INTERVAL 10 MINUTE) AS late,
+       count(*) FILTER (WHERE max_before > timestamp + INTERVAL 10 MINUTE) / count(*) AS share
+FROM prior GROUP BY 1, 2
+"""

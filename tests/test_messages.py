@@ -40,8 +40,10 @@ def _decode(b):
         (J.offset_gap_report, J.OFFSET_GAP_REPORT_SQL),
         (J.late_record_report, J.LATE_RECORD_REPORT_SQL),
         (J.stream_topic_minute_counts, J.STREAM_TOPIC_MINUTE_COUNTS_SQL),
+        (J.stream_bad_payloads, J.STREAM_BAD_PAYLOADS_SQL),
+        (J.late_share_by_topic_hour, J.LATE_SHARE_BY_TOPIC_HOUR_SQL),
     ],
-    ids=["offset_gap_report", "late_record_report", "stream_topic_minute_counts"],
+    ids=["offset_gap_report", "late_record_report", "stream_topic_minute_counts", "stream_bad_payloads", "late_share"],
 )
 def test_log_reports_match_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), duck(medium, sql))
