@@ -43,8 +43,9 @@ def json_explore_job(spark: SparkSession, tables_dir: str, show: bool = True) ->
     """Explore the dumps as JSON Lines with an inferred schema.
 
     Shows a preview, the schema, the ``countryname`` column and the records
-    costing at least 5,700,000; returns the row count per ``countryname`` over
-    the whole, unfiltered table (malformed lines fall in the null group).
+    costing at least 5,700,000; stores, shows and returns the row count per
+    ``countryname`` over the whole, unfiltered table (malformed lines fall in
+    the null group).
     """
     table = infer_json(spark, project_lines(spark, tables_dir).select("value"))
     if show:
@@ -52,7 +53,10 @@ def json_explore_job(spark: SparkSession, tables_dir: str, show: bool = True) ->
         table.printSchema()
         table.select("countryname").show()
         table.filter(F.col("lendprojectcost") >= F.lit(P.COST_THRESHOLD)).show()
-    counts = table.groupBy("countryname").count()
+    # the grouped count is computed once and stored, then shown and returned
+    out = job_dir(spark, "json_explore_job", _digest(tables_dir))
+    table.groupBy("countryname").count().write.mode("overwrite").parquet(out)
+    counts = spark.read.parquet(out)
     if show:
         counts.show()
     return counts
