@@ -67,7 +67,8 @@ def infer_json(spark: SparkSession, lines: DataFrame, column: str = "value") ->
 
     Blank lines are skipped; a line that is not a JSON object becomes a record
     whose fields are all null, with the text in ``_corrupt_record``. Inference
-    and parsing both run in the JVM over the distributed column.
+    and parsing both run in the JVM over the distributed column; a session
+    without JVM access lands the lines as text files first.
     """
     text = lines.select(F.col(column).alias("value"))
     reader_options = {k: v for k, v in STRICT.items()}
@@ -80,7 +81,10 @@ def infer_json(spark: SparkSession, lines: DataFrame, column: str = "value") ->
             jreader = jreader.option(key, value)
         return DataFrame(jreader.json(dataset), spark)
     except (AttributeError, TypeError):
-        reader = spark.read
-        for key, value in reader_options.items():
-            reader = reader.option(key, value)
-        return reader.json(text.rdd.map(lambda r: r[0]))
+        # sessions without JVM access (Spark Connect): land the lines as text
+        # in the shared folder and read them back as JSON Lines files
+        from quarry.session import fresh_dir
+
+        landing = fresh_dir(spark, "json_lines")
+        text.write.text(landing)
+        return spark.read.options(**reader_options).json(landing)
