@@ -40,3 +40,19 @@ def test_json_scan_reads_files_like_the_lines(spark, medium, tmp_path):
     assert from_files.schema == from_lines.schema
     key = ["countryname", "id", "lendprojectcost"]
     assert sorted(from_files.select(*key).collect(), key=repr) == sorted(from_lines.select(*key).collect(), key=repr)
+
+
+def test_json_inference_fallback_matches(spark, small, monkeypatch):
+    import quarry.sources.json_lines as JL
+
+    lines = PJ.project_lines(spark, small).select("value")
+    direct = infer_json(spark, lines)
+
+    def unavailable(*args, **kwargs):
+        raise TypeError("no JVM access")
+
+    monkeypatch.setattr(JL, "DataFrame", unavailable)
+    fallback = JL.infer_json(spark, lines)
+    assert fallback.schema == direct.schema
+    key = ["countryname", "id", "lendprojectcost"]
+    assert sorted(fallback.select(*key).collect(), key=repr) == sorted(direct.select(*key).collect(), key=repr)
