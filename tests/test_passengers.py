@@ -74,3 +74,24 @@ def test_unlabelled_training_line_is_set_aside(spark):
         "line_id long, path string, line_no long, value string",
     )
     assert [r.reason for r in P.bad_lines(df).collect()] == ["unlabelled_training"]
+
+
+def test_record_text_format(spark):
+    rows = [
+        (1, "passengers/test/x.csv", 1, '1,0,3,"Doe, Mr. A",male,22,1,0,X/1 77,7.25,,S'),
+        (2, "passengers/train/y.csv", 2, '2,1,1,"Roe, Ms. ""B""",female,,0,0,123,,C85,'),
+    ]
+    df = spark.createDataFrame(rows, "line_id long, path string, line_no long, value string")
+    recs = P.records(df)
+    test_keys = list(P.LABELLED)
+    train_keys = [k for k in P.LABELLED if k != "survived"]
+    got = {r.line_id: r.t for r in recs.select("line_id", P.record_text(recs, test_keys).alias("t")).collect()}
+    assert got[1] == (
+        "Map(passengerId -> 1, survived -> 0, pclass -> 3, name -> Doe, Mr. A, sex -> male, age -> 22.0, "
+        "sibSp -> 1, parch -> 0, ticket -> X/1 77, fare -> 7.25, cabin -> , embarked -> S)"
+    )
+    got = {r.line_id: r.t for r in recs.select("line_id", P.record_text(recs, train_keys).alias("t")).collect()}
+    assert got[2] == (
+        "Map(passengerId -> 2, pclass -> 1, name -> Roe, Ms. B, sex -> female, age -> 40.0, "
+        "sibSp -> 0, parch -> 0, ticket -> 123, fare -> 0.0, cabin -> C85, embarked -> )"
+    )
