@@ -252,8 +252,13 @@ def forest_holdout_accuracy(
     """Accuracy on labelled passengers whose id is divisible by ``fold``.
 
     Labelled training lines are reduced to one per passengerId (smallest
-    line id); the rest train a forest that predicts the held-out ones.
+    line id); the rest train a forest that predicts the held-out ones. The
+    result is stored beside that forest and read back on later runs.
     """
+    name = f"holdout-{fold}"
+    stored = f"{forest_path(spark, tables_dir, settings, name)}/accuracy"
+    if path_exists(spark, f"{stored}/_SUCCESS"):
+        return spark.read.parquet(stored)
     rows = _usable(spark, tables_dir).filter(P.in_folder(P.TRAIN_FOLDER) & (F.col("width") == 12))
     rows = rows.select(
         "line_id",
@@ -264,22 +269,21 @@ def forest_holdout_accuracy(
     )
     once = P.first_per_id(rows)
     held = F.col("passengerId") % F.lit(fold) == 0
-    model, path = forest_model(
-        spark, tables_dir, settings, training=once.filter(~held), name=f"holdout-{fold}"
-    )
+    model, path = forest_model(spark, tables_dir, settings, training=once.filter(~held), name=name)
     test = once.filter(held & F.col("survived_text").isin("0", "1"))
     votes = Forest.hard_votes(spark, model, path, test)
     outcome = test.select("passengerId", F.col("survived_text").cast("int").alias("truth")).join(
         votes, "passengerId"
     )
-    return outcome.agg(
+    outcome.agg(
         F.count(F.lit(1)).alias("held_out"),
         F.count(F.when(F.col("truth") == F.col("survived"), 1)).alias("correct"),
     ).select(
         "held_out",
         "correct",
         (F.col("correct") / F.col("held_out")).cast("double").alias("accuracy"),
-    )
+    ).write.mode("overwrite").parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def _outputs(spark: SparkSession, tables_dir: str, output: str | None) -> str:

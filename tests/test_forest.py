@@ -80,3 +80,15 @@ def test_one_pass_scores_agree_with_model_probabilities(spark, small, trained):
     one_pass = {r.passengerId: (r.p_survive, r.soft_survived) for r in Forest.scores(spark, model, path, rows).collect()}
     direct = {r.passengerId: (r.p_survive, r.survived) for r in Forest.soft_votes(model, rows).collect()}
     assert one_pass == direct
+
+
+def test_holdout_accuracy_counts_labelled_held_out_passengers(spark, small):
+    first = J.forest_holdout_accuracy(spark, small, SMALL).collect()
+    again = J.forest_holdout_accuracy(spark, small, SMALL).collect()
+    assert first == again and len(first) == 1
+    row = first[0]
+    rows = P.with_fields(P.data_lines(J.passenger_lines(spark, small)))
+    rows = rows.filter(P.in_folder(P.TRAIN_FOLDER) & (rows.width == 12))
+    held = {int(r.fields[0]) for r in rows.collect() if int(r.fields[0]) % 5 == 0 and r.fields[1] in ("0", "1")}
+    assert row.held_out == len(held)
+    assert 0 <= row.correct <= row.held_out and abs(row.accuracy - row.correct / row.held_out) < 1e-12
