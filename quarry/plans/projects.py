@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators import projects as P
-from quarry.session import job_dir
+from quarry.session import job_dir, path_exists
 from quarry.sources.json_lines import infer_json, is_blank
 from quarry.sources.landing import read_line_files
 from quarry.streaming import jobs as S
@@ -171,10 +171,9 @@ def project_latest_snapshot(
         *[F.col(f"rec.{c}").alias(c) for c in ("countryname", "regionname", "status", "lendprojectcost", "totalamt")],
         F.col("rec.closingdate").try_cast("timestamp").alias("closingdate"),
     )
-    try:
+    done = {}
+    if path_exists(spark, log_path):
         done = {r.dump_date: r.version for r in spark.read.parquet(log_path).collect()}
-    except AnalysisException:
-        done = {}
     version = max(done.values(), default=0)
     dated = project_lines(spark, tables_dir).select(P.dump_date("path").alias("dump_date"))
     dumps = sorted(r.dump_date for r in dated.filter(F.col("dump_date").isNotNull()).distinct().collect())
