@@ -72,7 +72,9 @@ def csv_fields(line: Column | str) -> Column:
 
     Commas inside double quotes do not split. A field wrapped in quotes loses
     them and a doubled quote inside it becomes one. Empty fields, a trailing
-    one included, are kept as empty text.
+    one included, are kept as empty text. Separators are marked with the
+    control character U+0001 before splitting, so a line that itself holds
+    U+0001 is also split there.
     """
     marked = F.regexp_replace(_col(line), _CSV_SEPARATOR, "$1" + _FIELD_MARK)
     raw = F.split(marked, _FIELD_MARK, -1)
