@@ -19,11 +19,11 @@ NUMBER_TEXT = (
 # An integer: optional sign and ASCII digits, nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# Marks a comma that stands outside double quotes: \G chains the matches from
-# the start of the line, and a quoted span (or an unterminated one running to
-# the end) is consumed whole, so commas inside it are never reached.
-_CSV_SEPARATOR = r'\G((?:[^,"]|"[^"]*(?:"|$))*),'
-_FIELD_MARK = "\u0001"
+# One CSV field and the comma (or end of line) after it. A field starts at the
+# start of the line or right after a separating comma; a quoted span (or an
+# unterminated one running to the end) is consumed whole, so commas inside it
+# never end a field.
+_CSV_FIELD = r'(?:^|(?<=,))((?:[^,"]|"[^"]*(?:"|$))*)(?:,|$)'
 
 
 def _col(c: Column | str) -> Column:
@@ -72,12 +72,9 @@ def csv_fields(line: Column | str) -> Column:
 
     Commas inside double quotes do not split. A field wrapped in quotes loses
     them and a doubled quote inside it becomes one. Empty fields, a trailing
-    one included, are kept as empty text. Separators are marked with the
-    control character U+0001 before splitting, so a line that itself holds
-    U+0001 is also split there.
+    one included, are kept as empty text.
     """
-    marked = F.regexp_replace(_col(line), _CSV_SEPARATOR, "$1" + _FIELD_MARK)
-    raw = F.split(marked, _FIELD_MARK, -1)
+    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
