@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from quarry.functions.parse import csv_fields
 from quarry.functions.text import split_tokens
 
-TEXT = st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "é", ",", '"', " ", "\n"]), max_size=12)
+TEXT = st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "é", ",", '"', " ", "\n", "\x01"]), max_size=12)
 
 
 def java_split_space(text: str) -> list[str]:
