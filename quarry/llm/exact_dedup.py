@@ -1,15 +1,13 @@
 """Exact duplicates, found through counting quotient filters.
 
-A fingerprint is cut into a quotient and a remainder. A filter stores, for
-each quotient in use, the sorted remainders with their counts. Each partition
-of the corpus builds its own filter; filters merge without loss, since their
-sorted remainders interleave. Only documents whose fingerprint is counted
+Each partition of the corpus builds its own filter of fingerprints: quotients
+with sorted remainders and their counts. The filters merge without loss, since
+their sorted remainders interleave. Only documents whose fingerprint is counted
 more than once are then compared, byte by byte.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,81 +16,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import ascii_lower, body, read, stored
-
-QUOTIENT_BITS = 16
-REMAINDER_BITS = 32
-#: Fingerprints that one filter block is meant to hold.
-BLOCK_FINGERPRINTS = 1 << 18
-
-FILTER_SCHEMA = "block long, quotients binary, run_lengths binary, remainders binary, counts binary"
-
-
-def encode_filter(values: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """A filter over sorted distinct ``values`` (quotient and remainder in one number)."""
-    quotients, run_lengths = np.unique(values >> np.uint64(REMAINDER_BITS), return_counts=True)
-    return {
-        "quotients": quotients.astype(np.uint16).tobytes(),
-        "run_lengths": run_lengths.astype(np.uint32).tobytes(),
-        "remainders": values.astype(np.uint32).tobytes(),
-        "counts": counts.astype(np.int64).tobytes(),
-    }
-
-
-def decode_filter(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted values of a filter and their counts."""
-    quotients = np.repeat(
-        np.frombuffer(row["quotients"], np.uint16).astype(np.uint64), np.frombuffer(row["run_lengths"], np.uint32)
-    )
-    values = quotients << np.uint64(REMAINDER_BITS) | np.frombuffer(row["remainders"], np.uint32)
-    return values, np.frombuffer(row["counts"], np.int64)
-
-
-def merge_filters(filters: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """One filter that counts what all ``filters`` count."""
-    values = np.concatenate([v for v, _ in filters])
-    counts = np.concatenate([c for _, c in filters])
-    order = np.argsort(values, kind="stable")  # merges runs that are sorted already
-    values, counts = values[order], counts[order]
-    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-    return values[first], np.add.reduceat(counts, first)
+from quarry.llm.hash_counts import (
+    ARROW_BLOCK,
+    BLOCK_SCHEMA,
+    QUOTIENT_BITS,
+    REMAINDER_BITS,
+    block_bits,
+    blocks,
+    merged,
+    shortened,
+)
 
 
-def _partition_filters(block_bits: int):
-    keep = np.uint64(64 - block_bits - QUOTIENT_BITS - REMAINDER_BITS)
-    width = np.uint64(QUOTIENT_BITS + REMAINDER_BITS)
+def _filters(bits: int):
+    """The counting quotient filter of a partition, in blocks."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [b.column(0).to_numpy(zero_copy_only=False).view(np.uint64) >> keep for b in batches if b.num_rows]
-        if not seen:
-            return
-        values, counts = np.unique(np.concatenate(seen), return_counts=True)
-        blocks = values >> width
-        edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
-        inside = values & np.uint64((1 << int(width)) - 1)
-        rows = [
-            {"block": int(blocks[a]), **encode_filter(inside[a:b], counts[a:b])}
-            for a, b in zip(edges[:-1], edges[1:], strict=True)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_FILTER)
+        seen = [b.column(0).to_numpy(zero_copy_only=False).view(np.uint64) for b in batches if b.num_rows]
+        if seen:
+            values, counts = np.unique(shortened(np.concatenate(seen), bits), return_counts=True)
+            yield pa.RecordBatch.from_pylist(list(blocks(values, counts.astype(np.uint32))), schema=ARROW_BLOCK)
 
     return build
 
 
-_ARROW_FILTER = pa.schema(
-    [("block", pa.int64())] + [(c, pa.binary()) for c in ("quotients", "run_lengths", "remainders", "counts")]
-)
-
-
-def _repeated_values(table: pa.Table) -> pa.Table:
-    values, counts = merge_filters([decode_filter(row) for row in table.to_pylist()])
-    block = np.uint64(table["block"][0].as_py()) << np.uint64(QUOTIENT_BITS + REMAINDER_BITS)
-    return pa.table({"value": (values[counts > 1] | block).view(np.int64)})
+def _repeated(filters: pa.Table) -> pa.Table:
+    values, counts = merged(filters, np.dtype(np.uint32))
+    block = np.uint64(filters["block"][0].as_py()) << np.uint64(QUOTIENT_BITS + REMAINDER_BITS)
+    return pa.table({"value": (values[counts[:, 0] > 1] | block).view(np.int64)})
 
 
-def repeated_fingerprints(fingerprints: DataFrame, block_bits: int) -> DataFrame:
-    """Shortened fingerprints that occur more than once, from a column of 64-bit ones."""
-    filters = fingerprints.mapInArrow(_partition_filters(block_bits), FILTER_SCHEMA)
-    return filters.groupBy("block").applyInArrow(_repeated_values, "value long")
+def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
+    """The shortened fingerprints that occur more than once, from a column of 64-bit ones."""
+    filters = fingerprints.mapInArrow(_filters(bits), BLOCK_SCHEMA)
+    return filters.groupBy("block").applyInArrow(_repeated, "value long")
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -111,10 +68,9 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         content.select("doc_id", F.xxhash64("content").alias("fingerprint"), F.sha2("content", 256).alias("text_sha256")),
         "exact-digests",
     )
-    block_bits = min(16, max(0, math.ceil(math.log2(max(1, digests.count()) / BLOCK_FINGERPRINTS))))
-    dropped_bits = 64 - block_bits - QUOTIENT_BITS - REMAINDER_BITS
-    repeated = stored(repeated_fingerprints(digests.select("fingerprint"), block_bits), "exact-repeated")
-    value = F.shiftrightunsigned("fingerprint", dropped_bits)
+    bits = block_bits(digests.count())
+    repeated = stored(repeated_fingerprints(digests.select("fingerprint"), bits), "exact-repeated")
+    value = F.shiftrightunsigned("fingerprint", 64 - bits - QUOTIENT_BITS - REMAINDER_BITS)
     groups = (
         content.withColumn("fingerprint", F.xxhash64("content"))
         .withColumn("value", value)
