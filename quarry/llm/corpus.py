@@ -51,3 +51,9 @@ def sample_texts(documents: DataFrame, ids: DataFrame, rows: int, chars: int) ->
     picked = ids.where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = documents.where(F.length("text") > 0).select("doc_id", F.substring("text", 1, chars).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect()
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` but for those whose ``doc_id`` is in ``dropped``; all columns stay as they are."""
+    ids = stored(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct(), "dropped")
+    return documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left_anti")

@@ -142,8 +142,8 @@ def learn_languages(documents: DataFrame, rows: int = 600, chars: int = 1024) ->
     """Trains on at most ``rows`` documents of each language, ``chars`` of each.
 
     Documents of fold 0 and those without a language are left out. The number
-    of languages must be small, as it is for any classifier; raises ValueError
-    when there is none.
+    of languages must be small, as it is for any classifier. If there is none,
+    all texts are ``und``.
     """
     known = documents.where(fold("doc_id", FOLDS) != 0).where("lang IS NOT NULL").select("doc_id", "lang")
     examples = []
@@ -151,7 +151,7 @@ def learn_languages(documents: DataFrame, rows: int = 600, chars: int = 1024) ->
         picked = known.where(F.col("lang") == name).distinct()
         examples += sample_texts(documents.select("doc_id", "text"), picked, rows, chars)
     if not examples:
-        raise ValueError("no document names its language")
+        return fit_network([" "], ["und"], epochs=1)
     return fit_network([r.text for r in examples], [r.lang for r in examples])
 
 

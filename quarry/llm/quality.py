@@ -97,15 +97,16 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = 3000, cha
 
     Documents of fold 0 are never learnt from. Rows without a label are
     ignored. Both classes then weigh in the curve as often as they occur
-    among the labelled documents.
+    among the labelled documents. Without texts of both kinds every text gets
+    the same score: 0.5, or 0.27 if all labelled ones are bad.
     """
     known = labels.where(fold("doc_id", FOLDS) != 0).where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     picked = []
     for quality in (0, 1):
         picked += sample_texts(documents, known.where(F.col("quality") == quality), rows, chars)
     share = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    if len(share) < 2:
-        raise ValueError("quality needs labelled documents of both kinds")
+    if len({r.quality for r in picked}) < 2:  # nothing to compare with: all texts get the same score
+        return QualityModel(b" " * 8, b" " * 8, 0.0, 0.0 if 1 in share or not share else -1.0)
     picked.sort(key=lambda r: (hash((r.doc_id, 7)), r.doc_id))
     model = fit_quality([r.text for r in picked], [r.quality for r in picked])
     sampled = [sum(r.quality == k for r in picked) for k in (0, 1)]

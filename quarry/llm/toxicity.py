@@ -97,13 +97,13 @@ def learn_toxicity(
     """Fits on at most ``rows`` confirmed toxic and ``rows`` unlabelled documents, ``chars`` of each.
 
     Documents of fold 2 are left out. ``prior`` is the share of toxic text in
-    the corpus; by default the share among the labelled documents. Raises
-    ValueError when no toxic example is left.
+    the corpus; by default the share among the labelled documents. Without any
+    toxic example every text gets a score of 0.001.
     """
     known = labels.where(fold("doc_id", FOLDS) != HELD_OUT).where("toxic IN (0, 1)")
     toxic = sample_texts(documents, known.where("toxic = 1").select("doc_id").distinct(), rows, chars)
     if not toxic:
-        raise ValueError("toxicity needs at least one toxic example")
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(0.001 / 0.999)))
     anything = documents.where(fold("doc_id", FOLDS) != HELD_OUT).select("doc_id").distinct()
     unlabelled = sample_texts(documents, anything, rows, chars)
     if prior is None:
