@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -27,6 +27,9 @@ SIMILARITY = 0.8
 #: 16 sketches of 4 shingles: texts at a similarity of 0.8 share one with a probability of 0.9998.
 SKETCHES, SKETCH_SHINGLES = 16, 4
 
+#: Texts in a block, of which a task compares two.
+BLOCK_TEXTS = 256
+
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
 
 _PLACES = mix(np.arange(101, 101 + SKETCH_SHINGLES, dtype=np.uint64)) | np.uint64(1)
@@ -122,15 +125,46 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar"])
 
 
+def _labelled(items: np.ndarray) -> np.ndarray:
+    """Sorted ``items``, where repeated ones differ by their occurrence."""
+    items = np.sort(items)
+    place = np.arange(len(items))
+    same = np.r_[False, items[1:] == items[:-1]]
+    occurrence = place - np.maximum.accumulate(np.where(same, 0, place))
+    return np.sort(items + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between the open texts of a block and the members of another, one for each class that a text meets."""
+    words, bounds = word_hashes(table["text"])
+    items = [shingles(words[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+    ids, roots, is_open = (table[c].to_pylist() for c in ("doc_id", "root", "open"))
+    members = [i for i, x in enumerate(is_open) if not x]
+    sets = [_labelled(items[i]) for i in members]
+    sizes = np.array([len(x) for x in sets])
+    row, owner = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(members)), sizes)
+    found = []
+    for i in (i for i, x in enumerate(is_open) if x):
+        own = _labelled(items[i])
+        at = np.minimum(np.searchsorted(own, row), len(own) - 1)
+        common = np.bincount(owner[own[at] == row], minlength=len(members))
+        met = {roots[i]}
+        for k in np.flatnonzero(common >= SIMILARITY * (len(own) + sizes - common) - 1e-6).tolist():
+            j = members[k]
+            if roots[j] not in met and aligned(items[i], items[j]) >= SIMILARITY:
+                met.add(roots[j])
+                found.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(node, root) for every text that resembles another one; the root is the smallest of its class.
 
     Texts with a common sketch form a group. All texts of a group are compared
-    with its centre, the text that shares most sketches with others. Those
-    that did not get into the centre's class are compared with the next seven
-    texts, then with the next 56, until they are in that class or were
-    compared with the whole group. So a group of thousands of copies costs
-    about one comparison for each text, and no link between classes is lost.
+    with its centre, the text that shares most sketches with others. Only
+    those that did not get into the centre's class are then compared with the
+    whole group, block by block, so that no link between classes is lost and
+    no task holds more than two blocks of a group.
     """
     group = ["nth", "sketch"]
     members = sketches.select("doc_id", F.posexplode("sketches").alias("nth", "sketch"))
@@ -138,48 +172,44 @@ def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     members = stored(members.join(sizes, group), "near-members")
     popularity = members.groupBy("doc_id").agg((-F.sum("texts")).alias("rank"))
     texts = stored(texts.join(popularity, "doc_id"), "near-texts")
-    members = stored(members.join(texts.select("doc_id", "rank"), "doc_id"), "near-members")
-    order = Window.partitionBy(*group).orderBy("rank", F.xxhash64("doc_id"), "doc_id")
+    order = F.struct("rank", F.xxhash64("doc_id").alias("tie"), F.col("doc_id").alias("centre"))
+    ranked = members.join(texts.select("doc_id", "rank"), "doc_id")
+    centres = ranked.groupBy(*group).agg(F.min(order).alias("first")).select(*group, "first.centre")
+    members = stored(members.join(centres, group), "near-centres")
+
+    pairs = members.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b"))
+    verified = (
+        pairs.where("a != b")
+        .distinct()
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(_verify, "a long, b long, similar boolean")
+    )
+    links = stored(verified.where("similar").select("a", "b"), "near-links")
+    roots = connected_components(links)
+
+    own, other = roots.toDF("doc_id", "own"), roots.toDF("centre", "other")
+    members = members.join(own, "doc_id", "left").withColumn("root", F.coalesce("own", "doc_id"))
+    members = members.join(other, "centre", "left").withColumn("open", F.col("root") != F.coalesce("other", "centre"))
+    members = stored(members.select(*group, "doc_id", "texts", "root", "open"), "near-open")
+    opened = members.where("open AND texts > 2").groupBy(*group).agg(F.count(F.lit(1)).alias("opened"))
+    members = members.join(opened, group).withColumns(
+        {"of_open": F.ceil(F.col("opened") / BLOCK_TEXTS), "of_all": F.ceil(F.col("texts") / BLOCK_TEXTS)}
+    )
 
-    def centres(after: int, to: int, of: DataFrame) -> DataFrame:
-        placed = of.withColumn("place", F.row_number().over(order)).where(F.col("place") <= to)
-        return placed.where(F.col("place") > after).select(*group, F.col("doc_id").alias("centre"))
+    def dealt(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str, is_open: bool) -> DataFrame:
+        """Each row in its own block, once for each block of the other side."""
+        mine = F.pmod(F.xxhash64("doc_id"), F.col(own_blocks)).alias(own)
+        theirs = F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)).alias(other)
+        return rows.select(*group, "doc_id", "root", F.lit(is_open).alias("open"), mine, theirs)
 
-    open_members = members.select(*group, "doc_id", "texts").join(
-        centres(0, 1, members).withColumnRenamed("centre", "first"), group
+    both = dealt(members.where("open"), "x", "of_open", "y", "of_all", True).unionByName(
+        dealt(members, "y", "of_all", "x", "of_open", False)
     )
-    met = open_members.withColumn("centre", F.col("first"))
-    compared = roots = None
-    tried, wanted = 0, 1
-    while True:
-        pairs = met.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b"))
-        pairs = pairs.where("a != b").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        verified = (
-            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_verify, "a long, b long, similar boolean")
-        )
-        verified = stored(verified, "near-compared")
-        compared = verified if compared is None else compared.union(verified)
-        if roots is None or not verified.where("similar").isEmpty():
-            roots = connected_components(compared.where("similar").select("a", "b"))
-        tried, wanted = wanted, wanted * 8
-        own, other = roots.toDF("doc_id", "own"), roots.toDF("first", "other")
-        open_members = (
-            open_members.where(F.col("texts") > tried)
-            .join(own, "doc_id", "left")
-            .join(other, "first", "left")
-            .where(F.coalesce("own", "doc_id") != F.coalesce("other", "first"))
-            .select(*group, "doc_id", "texts", "first")
-        )
-        open_members = stored(open_members, "near-open")
-        if open_members.isEmpty():
-            return roots
-        still = members.join(open_members.select(*group).distinct(), group, "left_semi")
-        met = open_members.join(centres(tried, wanted, still), group)
+    more = both.join(texts.select("doc_id", "text"), "doc_id").groupBy(*group, "x", "y")
+    more = stored(more.applyInArrow(_compare_blocks, "a long, b long"), "near-links")
+    return roots if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
