@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 _CHUNKS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
 _UNUSUAL = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff]")
-#: Words that a worker remembers before it starts afresh (about 200 MB).
-REMEMBERED = 1_500_000
+#: Words that a worker remembers before it starts afresh (about 150 MB).
+REMEMBERED = 800_000
 _AT_ONCE = 20_000
 
 
@@ -93,8 +93,10 @@ class WordEncoder:
         words = _CHUNKS.findall(text)
         ids = list(map(self.known.get, words))
         if None in ids:
-            self._learn({w for w, x in zip(words, ids, strict=True) if x is None})
-            ids = [x if x is not None else self.known[w] for w, x in zip(words, ids, strict=True)]
+            new = [i for i, x in enumerate(ids) if x is None]
+            self._learn({words[i] for i in new})
+            for i in new:
+                ids[i] = self.known[words[i]]
         return words, ids
 
 

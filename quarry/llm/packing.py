@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,15 @@ from quarry.llm.encoding import encoder, tokenizer_file
 WINDOW = 1024
 END_ID = 0
 #: What a cut costs, in tokens of padding: after a sentence, and within one.
-SENTENCE_COST, WORD_COST = 4.0, 12.0
+SENTENCE_COST, WORD_COST = 2.0, 6.0
 #: Within a sentence, cuts are possible about every so many tokens.
 STEP = 32
+#: Documents that are planned together, at most.
+AT_ONCE = 1000
 
-_PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-
+_ENDS_SENTENCE = methodcaller("endswith", (".", "!", "?"))
 
-def unpadded(length: int) -> bool:
-    """Sequences whose length is a power of two are stored as they are."""
-    return length & (length - 1) == 0
+_PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def possible_cuts(words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +42,7 @@ def possible_cuts(words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np
     ``lengths`` are the tokens of each word; the end id follows the last one.
     """
     ends = np.cumsum(lengths)
-    sentence = np.fromiter((w[-1] in ".!?\n" for w in words), bool, len(words))
+    sentence = np.fromiter(map(_ENDS_SENTENCE, words), bool, len(words))
     steps = np.r_[True, ends[1:] // STEP != ends[:-1] // STEP] if len(ends) else np.zeros(0, bool)
     chosen = sentence | steps
     places, costs = ends[chosen], np.where(sentence[chosen], SENTENCE_COST, WORD_COST)
@@ -60,17 +60,15 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, window: int = WINDOW) -> li
     """Ends of the windows of least total cost; the last one ends at the last place.
 
     ``places`` rise by at most ``window``, starting from 0, which is not one of
-    them. A window costs its padding, none if its length is a power of two,
-    and what the cut at its end costs.
+    them. A window costs its padding, none if it is exactly half full, and
+    what the cut at its end costs.
     """
     at = np.r_[0, places]
     exact: dict[int, list[int]] = {}
-    size = 1
-    while size <= window:  # windows that need no padding though they are not full
+    for size in (window // 2, window):  # windows that need no padding; shorter ones would waste whole sequences
         start = np.searchsorted(at, at - size)
         for j in np.flatnonzero((at[start] == at - size) & (at >= size)).tolist():
             exact.setdefault(j, []).append(int(start[j]))
-        size *= 2
     at, price = at.tolist(), [0.0, *costs.tolist()]
     best, before = [0.0] * len(at), [0] * len(at)
     queue = deque([(0.0, 0)])  # (cost up to a place plus the place, its number), rising
@@ -101,9 +99,7 @@ def _pack(tokenizer: str):
         encode = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
         end = np.array([END_ID], np.uint32).tobytes()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             ids, places, costs, bounds = bytearray(), [], [], [0]
             for text in batch.column(1):
                 words, found = encode.pieces(text.as_py())
@@ -146,7 +142,8 @@ def packed(documents: DataFrame, tokenizer: str) -> DataFrame:
     ``doc_tokens``, ``sequence_id`` and ``offset`` (the piece's place in its
     sequence). Documents keep the order of their ids, also from one sequence
     to the next; rows that repeat an id are packed one after the other. Each
-    partition of that order is packed on its own. ``doc_id`` must be an
+    thousand documents of that order are packed on their own. Sequences are
+    meant to be padded to 1024, but for those of 512, which are stored as they are. ``doc_id`` must be an
     integer; other columns are ignored. ``tokenizer`` is the path of a
     ``tokenizers`` file that every worker can read.
     """

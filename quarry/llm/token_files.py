@@ -23,7 +23,7 @@ from quarry.session import fresh_dir
 
 END_ID = 1
 #: A shard is closed once it holds so many ids; a document is never split.
-SHARD_IDS = 1 << 21
+SHARD_IDS = 1 << 20
 #: Rounds of replacement, new symbols in all, and how often a pair must occur to get one.
 ROUNDS, SYMBOLS, LEAST = 6, 1 << 14, 16
 _SLOTS = 1 << 20
