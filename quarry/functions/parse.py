@@ -22,8 +22,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # One CSV field and the comma (or end of line) after it. A field starts at the
 # start of the line or right after a separating comma; a quoted span (or an
 # unterminated one running to the end) is consumed whole, so commas inside it
-# never end a field.
-_CSV_FIELD = r'(?:^|(?<=,))((?:[^,"]|"[^"]*(?:"|$))*)(?:,|$)'
+# never end a field. Possessive repeats keep fields of any length off the stack.
+_CSV_FIELD = r'(?:^|(?<=,))((?:[^,"]++|"[^"]*+(?:"|$))*+)(?:,|$)'
 
 
 def _col(c: Column | str) -> Column:

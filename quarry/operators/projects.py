@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.json_lines import CORRUPT, is_blank, is_json_object, object_fields, parse_object
+from quarry.sources.json_lines import is_blank, object_fields, parse_object, single_object
 
 # Fields read from every project line, with the types they are read as.
 PROJECT_SCHEMA = ", ".join(
@@ -67,13 +67,9 @@ def dump_date(path: Column | str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``blank``, ``valid`` (a JSON object) and the parsed ``rec``."""
-    parsed = parse_object("value", PROJECT_SCHEMA)
-    return (
-        lines.select("*", is_blank("value").alias("blank"), parsed.alias("parsed"))
-        .withColumn("valid", is_json_object("value", F.col("parsed")))
-        .withColumn("rec", F.when(F.col("valid"), F.col("parsed")))
-        .drop("parsed")
-    )
+    parsed = lines.select("*", is_blank("value").alias("blank"), F.explode(parse_object("value", PROJECT_SCHEMA)).alias("parsed"))
+    rec = F.when(~F.col("blank"), single_object(F.col("parsed")))
+    return parsed.withColumn("rec", rec).withColumn("valid", F.col("rec").isNotNull()).drop("parsed")
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -437,7 +433,6 @@ def schema_rows(schema: T.StructType) -> list[tuple[str, str, bool]]:
 
 
 __all__ = [
-    "CORRUPT",
     "PROJECT_SCHEMA",
     "TYPED_COLUMNS",
     "approval_year_stats",

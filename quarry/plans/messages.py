@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import messages as M
-from quarry.session import job_dir
+from quarry.session import files_state, is_folder, job_dir
 from quarry.sources.broker import DEFAULT_TOPICS, BrokerSource, file_source
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 from quarry.streaming import jobs as S
 from quarry.streaming.batch_log import current, read_log
 
@@ -28,9 +28,16 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STREAM_TABLE)
 
 
-def log_source(tables_dir: str) -> BrokerSource:
-    """The captured log as a file-transport source."""
-    return file_source(tables_dir.rstrip("/"), glob=f"{STREAM_TABLE}.parquet")
+def log_source(spark: SparkSession, tables_dir: str) -> BrokerSource:
+    """The captured log as a file-transport source.
+
+    A folder of part files is read as it grows. A single file can only be
+    replaced, so its size and time belong to the name of what is stored for it.
+    """
+    table = table_path(tables_dir, STREAM_TABLE)
+    if is_folder(spark, table):
+        return file_source(table)
+    return file_source(tables_dir.rstrip("/"), glob=f"{STREAM_TABLE}.parquet", version=files_state(spark, table))
 
 
 def _store(spark: SparkSession, name: str, source: BrokerSource) -> str:
@@ -78,7 +85,7 @@ def late_share_by_topic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_bad_payloads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write records with a null, empty or invalid UTF-8 value to their own table."""
-    out = output or _store(spark, "stream_bad_payloads", log_source(tables_dir))
+    out = output or _store(spark, "stream_bad_payloads", log_source(spark, tables_dir))
     M.bad_payloads(M.distinct_records(records(spark, tables_dir))).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -90,7 +97,7 @@ def subscribed_messages(
     spark: SparkSession, tables_dir: str, topics=DEFAULT_TOPICS, source: BrokerSource | None = None
 ) -> DataFrame:
     """The subscribed topics' records as text, each record once."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "subscribed_messages", src)
     _run(S.subscribed_messages(spark, src, f"{store}/table", f"{store}/checkpoint", topics, **_bounded(spark)))
     return spark.read.parquet(f"{store}/table").select("topic", "partition", "offset", "timestamp", "key", "value")
@@ -98,7 +105,7 @@ def subscribed_messages(
 
 def stream_archive(spark: SparkSession, tables_dir: str, source: BrokerSource | None = None) -> DataFrame:
     """Every record stored once, decoded, partitioned by topic and date."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_archive", src)
     _run(S.archive(spark, src, f"{store}/table", f"{store}/checkpoint", **_bounded(spark)))
     return spark.read.parquet(f"{store}/table").select(
@@ -107,7 +114,7 @@ def stream_archive(spark: SparkSession, tables_dir: str, source: BrokerSource |
 
 
 def _per_batch_counts(spark: SparkSession, tables_dir: str, source: BrokerSource | None) -> str:
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_word_count", src)
     _run(
         S.word_count_per_batch(
@@ -153,7 +160,7 @@ def stream_cumulative_word_count(
     spark: SparkSession, tables_dir: str, source: BrokerSource | None = None
 ) -> DataFrame:
     """Running token counts over the subscribed topics after every batch."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_cumulative_word_count", src)
     _run(S.cumulative_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, **_bounded(spark)))
     return _current_of(spark, f"{store}/updates", ["word"], ["n"], "word string, n bigint")
@@ -163,7 +170,7 @@ def stream_windowed_word_count(
     spark: SparkSession, tables_dir: str, source: BrokerSource | None = None
 ) -> DataFrame:
     """Token counts per one-minute window of record time, late records included."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_windowed_word_count", src)
     _run(S.windowed_word_count(spark, src, f"{store}/updates", f"{store}/checkpoint", DEFAULT_TOPICS, **_bounded(spark)))
     return _current_of(
@@ -173,7 +180,7 @@ def stream_windowed_word_count(
 
 def stream_topic_minute_counts(spark: SparkSession, tables_dir: str, source: BrokerSource | None = None) -> DataFrame:
     """Per topic and minute: records, value bytes, null values and distinct keys."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_topic_minute_counts", src)
     _run(S.topic_minute_traffic(spark, src, f"{store}/updates", f"{store}/checkpoint", **_bounded(spark)))
     parts = _current_of(
@@ -190,7 +197,7 @@ def stream_distinct_keys_estimate(
     spark: SparkSession, tables_dir: str, source: BrokerSource | None = None
 ) -> DataFrame:
     """Estimated distinct keys per topic and hour of record time."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_distinct_keys_estimate", src)
     _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "keys", None, **_bounded(spark)))
     est = _current_of(
@@ -204,7 +211,7 @@ def stream_distinct_words_estimate(
     spark: SparkSession, tables_dir: str, source: BrokerSource | None = None
 ) -> DataFrame:
     """Estimated distinct tokens of the subscribed topics per hour of record time."""
-    src = source or log_source(tables_dir)
+    src = source or log_source(spark, tables_dir)
     store = _store(spark, "stream_distinct_words_estimate", src)
     _run(S.distinct_estimate(spark, src, f"{store}/updates", f"{store}/checkpoint", "words", DEFAULT_TOPICS, **_bounded(spark)))
     est = _current_of(spark, f"{store}/updates", ["window_start"], ["estimate"], "window_start timestamp, estimate bigint")

@@ -9,7 +9,6 @@ reused by every job that scores with the same input and settings.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import forest as Forest
 from quarry.functions.parse import strict_int
 from quarry.operators import passengers as P
-from quarry.session import job_dir, local_path, path_exists
+from quarry.session import files_state, job_dir, path_exists
 from quarry.sinks.text import write_lines
 from quarry.sources.tables import read_table, table_path
 
@@ -33,14 +32,9 @@ def passenger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PASSENGER_TABLE)
 
 
-def _input_digest(tables_dir: str, *extra: str) -> str:
+def _input_digest(spark: SparkSession, tables_dir: str, *extra: str) -> str:
     path = table_path(tables_dir, PASSENGER_TABLE)
-    stamp = path
-    local = local_path(os.path.abspath(path) if "://" not in path else path)
-    if local and os.path.exists(local):
-        st = os.stat(local)
-        stamp = f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}"
-    return hashlib.sha1("|".join([stamp, *extra]).encode()).hexdigest()[:16]
+    return hashlib.sha1("|".join([path, files_state(spark, path), *extra]).encode()).hexdigest()[:16]
 
 
 def passenger_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +50,7 @@ def passenger_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_bad_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write unusable data lines, with the reason, to their own table."""
-    out = output or job_dir(spark, "passenger_bad_lines", _input_digest(tables_dir))
+    out = output or job_dir(spark, "passenger_bad_lines", _input_digest(spark, tables_dir))
     P.bad_lines(passenger_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -67,7 +61,7 @@ def passenger_ingest(spark: SparkSession, tables_dir: str, output: str | None =
     Lines of neither 11 nor 12 fields go to ``set_aside/`` below ``output``
     with their line id; a passengerId that is not an integer fails the job.
     """
-    out = output or job_dir(spark, "passenger_ingest", _input_digest(tables_dir))
+    out = output or job_dir(spark, "passenger_ingest", _input_digest(spark, tables_dir))
     lines = passenger_lines(spark, tables_dir)
     aside = P.with_fields(P.data_lines(lines)).filter(~P.usable_width())
     aside.select("line_id", "path", "line_no", "value", "width").write.mode("overwrite").parquet(
@@ -145,7 +139,7 @@ def forest_path(
     spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings, name: str = "all"
 ) -> str:
     """Folder of the forest trained on ``tables_dir`` with ``settings``."""
-    return job_dir(spark, "forest", _input_digest(tables_dir, settings.key(), name))
+    return job_dir(spark, "forest", _input_digest(spark, tables_dir, settings.key(), name))
 
 
 def forest_model(
@@ -287,7 +281,7 @@ def forest_holdout_accuracy(
 
 
 def _outputs(spark: SparkSession, tables_dir: str, output: str | None) -> str:
-    return output or job_dir(spark, "classification_job", _input_digest(tables_dir))
+    return output or job_dir(spark, "classification_job", _input_digest(spark, tables_dir))
 
 
 def _prediction_lines(votes: DataFrame) -> DataFrame:

@@ -152,11 +152,11 @@ def project_latest_snapshot(
 ) -> DataFrame:
     """Upsert the dumps in date order into a stored table of current records.
 
-    The store holds numbered versions of the table and a log of applied
-    dumps. An upsert inserts new ids and replaces a record only by one from
+    The store holds numbered versions of the table and a log of the dumps'
+    files with their line counts, so a dump is applied again when it has got
+    more lines. An upsert inserts new ids and replaces a record only by one from
     a later dump (then a larger line number, then line id), so applying a
-    dump again leaves the table unchanged, and a dump already in the log is
-    skipped. Because that choice depends only on the records, the pending
+    dump again leaves the table unchanged. Because that choice depends only on the records, the pending
     dumps are merged in one pass by default (one shuffle); ``per_dump=True``
     writes one version per dump instead.
     """
@@ -171,21 +171,24 @@ def project_latest_snapshot(
         *[F.col(f"rec.{c}").alias(c) for c in ("countryname", "regionname", "status", "lendprojectcost", "totalamt")],
         F.col("rec.closingdate").try_cast("timestamp").alias("closingdate"),
     )
-    done = {}
+    files = project_lines(spark, tables_dir).groupBy("path").count().withColumn("dump_date", P.dump_date("path"))
+    applied = {}
+    version = 0
     if path_exists(spark, log_path):
-        done = {r.dump_date: r.version for r in spark.read.parquet(log_path).collect()}
-    version = max(done.values(), default=0)
-    dated = project_lines(spark, tables_dir).select(P.dump_date("path").alias("dump_date"))
-    dumps = sorted(r.dump_date for r in dated.filter(F.col("dump_date").isNotNull()).distinct().collect())
-    pending = [d for d in dumps if d not in done]
-    steps = [[d] for d in pending] if per_dump else ([pending] if pending else [])
+        for r in spark.read.parquet(log_path).orderBy("version").collect():
+            applied[r.path] = r["count"]
+            version = r.version
+    pending = [r for r in files.where("dump_date IS NOT NULL").collect() if applied.get(r.path) != r["count"]]
+    dumps = sorted({r.dump_date for r in pending})
+    steps = [[d] for d in dumps] if per_dump else ([dumps] if dumps else [])
     for step in steps:
         batch = rows.filter(F.col("dump_date").isin(step))
         if version:
             batch = spark.read.parquet(f"{store}/v={version:06d}").unionByName(batch)
         version += 1
         _merge_latest(batch).write.mode("overwrite").parquet(f"{store}/v={version:06d}")
-        log = spark.createDataFrame([(d, version) for d in step], "dump_date date, version int")
+        entries = [(r.path, r["count"], r.dump_date, version) for r in pending if r.dump_date in step]
+        log = spark.createDataFrame(entries, "path string, count long, dump_date date, version int")
         log.write.mode("append").parquet(log_path)
     if not version:
         return rows.limit(0).select(*SNAPSHOT_COLUMNS)

@@ -1,15 +1,13 @@
-"""Publishing requested messages, and publishing next to a consuming stream."""
+"""Publishing requested messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import publish as P
-from quarry.plans.messages import STREAM_TABLE, _batches
 from quarry.session import fresh_dir
-from quarry.sources.broker import DEFAULT_TOPICS, file_source, publish, publish_to_files
+from quarry.sources.broker import publish, publish_to_files
 from quarry.sources.tables import read_table
-from quarry.streaming import jobs as S
 
 REQUEST_TABLE = "publish_requests"
 
@@ -24,8 +22,7 @@ def publish_messages(
     """Fan every request out and publish it, unkeyed, with leader-only acknowledgement.
 
     With ``servers`` the messages go to Kafka; otherwise they are appended
-    as broker records to the file transport at ``landing`` (by default a new
-    broker folder for this run). Returns the published messages.
+    to the files at ``landing`` (by default a new folder for this run). Returns the published messages.
     """
     messages = P.fan_out(requests(spark, tables_dir))
     if servers:
@@ -40,35 +37,6 @@ def published_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.published_word_count(requests(spark, tables_dir))
 
 
-def publish_and_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the requests while the per-batch word count consumes the topics.
-
-    The broker is a fresh file-transport folder holding the captured log; the
-    consumer starts first on its processing-time trigger, the publisher then
-    lands the fanned-out messages, and the consumer runs until everything
-    published has been counted. Returns ``batch_id, word, n``.
-    """
-    base = fresh_dir(spark, "publish_and_consume")
-    broker = f"{base}/broker"
-    read_table(spark, tables_dir, STREAM_TABLE).write.mode("append").parquet(broker)
-    consumer = S.word_count_per_batch(
-        spark,
-        file_source(broker, "*.parquet"),
-        f"{base}/counts",
-        f"{base}/checkpoint",
-        DEFAULT_TOPICS,
-        S.PROCESSING_TIME,
-        show=False,
-        state_partitions=S.cluster_partitions(spark),
-    )
-    try:
-        publish_to_files(P.fan_out(requests(spark, tables_dir)), broker)
-        consumer.processAllAvailable()
-    finally:
-        consumer.stop()
-    return _batches(spark, f"{base}/counts")
-
-
 # DuckDB statements stating the same results over ``publish_requests``; the
 # test suite runs them as an independent check of the Spark jobs.
 TOPIC_POSITIONS_SQL = """

@@ -62,3 +62,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """The size, number and latest change of the files of a table, on any file system.
+
+    Stores kept for an input are named by this, so that results of an older
+    state of the input are never taken for those of the present one.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return ""
+    summary = fs.getContentSummary(jvm_path)
+    changed = max((f.getModificationTime() for f in fs.listStatus(jvm_path)), default=0)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{changed}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as tables written by Spark are."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path)) and bool(fs.getFileStatus(jvm_path).isDirectory())

@@ -59,13 +59,16 @@ class BrokerSource:
     starting_offsets: str = "earliest"
     max_files_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
+    version: str = ""
 
     def describe(self) -> str:
-        return f"{self.kind}:{self.servers if self.kind == 'kafka' else self.path + '/' + self.glob}"
+        return f"{self.kind}:{self.servers if self.kind == 'kafka' else self.path + '/' + self.glob}{self.version}"
 
 
-def file_source(path: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> BrokerSource:
-    return BrokerSource(kind="files", path=path, glob=glob, max_files_per_trigger=max_files_per_trigger)
+def file_source(
+    path: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None, version: str = ""
+) -> BrokerSource:
+    return BrokerSource(kind="files", path=path, glob=glob, max_files_per_trigger=max_files_per_trigger, version=version)
 
 
 def read_stream(spark: SparkSession, source: BrokerSource, topics=None) -> DataFrame:
@@ -131,22 +134,10 @@ def publish(messages: DataFrame, servers: str = "localhost:9092", acks: str = "1
 
 
 def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Land ``topic, key, value`` rows in the file transport as broker records.
+    """Append ``topic, key, value`` rows to the Parquet files below ``path``.
 
-    Each task writes its rows as one partition of every topic it holds, with
-    increasing offsets, so landing needs no shuffle; the record time is the
-    time of publishing, as a broker would stamp it.
+    A broker would add partition, offset and time; files hold what was sent,
+    so publishing twice leaves every message twice.
     """
-    (
-        messages.select(
-            "topic",
-            F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(1).alias("timestampType"),
-            F.col("key").cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-        )
-        .write.mode("append")
-        .parquet(path)
-    )
+    sent = messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    sent.write.mode("append").parquet(path)

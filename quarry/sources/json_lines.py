@@ -33,8 +33,19 @@ def is_blank(text: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
-    """Parse a line against ``schema`` (DDL); adds a ``_corrupt_record`` field."""
-    return F.from_json(_col(text), f"{schema}, {CORRUPT} string", STRICT)
+    """A one-element array of what a line holds: an array of its objects, parsed against ``schema``.
+
+    The line is read as the inside of a JSON array, so that text after an
+    object, a second object or a nested array all show. Explode the result and
+    pass it to :func:`single_object`; the line is then parsed only once.
+    """
+    framed = F.concat(F.lit("["), _col(text), F.lit("]"))
+    return F.array(F.from_json(framed, f"array<struct<{schema}>>", STRICT))
+
+
+def single_object(parsed: Column) -> Column:
+    """The object of a line that is exactly one JSON object, else null."""
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def object_fields(text: Column | str) -> Column:
@@ -45,32 +56,18 @@ def object_fields(text: Column | str) -> Column:
     return F.from_json(_col(text), "map<string,variant>", STRICT)
 
 
-def is_json_object(text: Column | str, parsed: Column | None = None) -> Column:
-    """True when the line is a single JSON object.
-
-    With ``parsed`` (the result of :func:`parse_object`) the second, schema-free
-    parse only runs for lines the fixed schema could not take, so a typical
-    line is parsed once.
-    """
-    t = _col(text)
-    trimmed = F.trim(t)
-    framed = trimmed.startswith("{") & trimmed.endswith("}")
-    if parsed is None:
-        ok = object_fields(t).isNotNull()
-    else:
-        ok = F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(object_fields(t).isNotNull())
-    return F.coalesce(~is_blank(t) & framed & ok, F.lit(False))
-
-
 def infer_json(spark: SparkSession, lines: DataFrame, column: str = "value") -> DataFrame:
     """Read a column of JSON lines with an inferred schema.
 
     Blank lines are skipped; a line that is not a JSON object becomes a record
-    whose fields are all null, with the text in ``_corrupt_record``. Inference
+    whose fields are all null, with the text in ``_corrupt_record`` (a line
+    that holds an array has a backslash before it there). Inference
     and parsing both run in the JVM over the distributed column; a session
     without JVM access lands the lines as text files first.
     """
-    text = lines.select(F.col(column).alias("value"))
+    value = F.col(column)
+    is_array = value.rlike(r"^\s*\[")  # the reader would make a record of each element
+    text = lines.select(F.when(is_array, F.concat(F.lit("\\"), value)).otherwise(value).alias("value"))
     reader_options = {k: v for k, v in STRICT.items()}
     try:
         jvm = spark._jvm

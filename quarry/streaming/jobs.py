@@ -122,7 +122,8 @@ def archive(
         decode_utf8("value").alias("value"),
         M.utc_date("timestamp").alias("event_date"),
     )
-    rows = rows.repartition("topic", "event_date")
+    # a busy topic's day is written by several tasks
+    rows = rows.repartition("topic", "event_date", F.pmod("offset", F.lit(8)))
     writer = rows.writeStream.format("parquet").option("path", table).partitionBy("topic", "event_date")
     return _start(writer, checkpoint, trigger, state_partitions)
 

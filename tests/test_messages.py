@@ -131,22 +131,6 @@ def test_published_word_count_equals_counting_every_message(spark, small):
     assert msgs.count() == sum(r.n_events * len(r.topics.split(",")) for r in reqs)
 
 
-def test_publish_and_consume_counts_log_and_published_messages(spark, small):
-    counted = Counter()
-    for r in J.records(spark, small).filter(F.col("topic").isin(list(DEFAULT_TOPICS))).dropDuplicates(
-        ["topic", "partition", "offset"]
-    ).collect():
-        if r.value is not None:
-            counted.update(_tokens(bytes(r.value).decode("utf-8", "replace")))
-    for r in PUB.published_word_count(spark, small).collect():
-        if r.topic in DEFAULT_TOPICS:
-            counted[r.word] += r.n
-    got = Counter()
-    for r in PUB.publish_and_consume(spark, small).collect():
-        got[r.word] += r.n
-    assert got == counted
-
-
 def test_processing_time_stream_resumes_after_stop(spark, medium, tmp_path):
     from quarry.operators import messages as Mops
     from quarry.streaming import jobs as S
@@ -194,18 +178,28 @@ def test_event_date_is_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_published_records_read_back_through_the_file_transport(spark, small, tmp_path):
+def test_publishing_twice_leaves_every_message_twice(spark, small, tmp_path):
     from quarry.operators import publish as Pops
-    from quarry.sources.broker import publish_to_files, read_batch
+    from quarry.sources.broker import publish_to_files
 
-    broker = str(tmp_path / "broker")
+    path = str(tmp_path / "sent")
     messages = Pops.fan_out(PUB.requests(spark, small))
-    publish_to_files(messages, broker)
-    back = read_batch(spark, file_source(broker), topics="test,test")
-    want = Counter((r.topic, r.value) for r in messages.filter(F.col("topic") == "test").collect())
-    got = Counter((r.topic, bytes(r.value).decode("utf-8")) for r in back.collect())
-    assert got == want and all(r.key is None for r in back.select("key").collect())
-    assert back.select("partition", "offset").distinct().count() == back.count()
+    for _ in range(2):
+        publish_to_files(messages, path)
+    sent = Counter((r.topic, r.value) for r in messages.collect())
+    got = Counter((r.topic, bytes(r.value).decode("utf-8")) for r in spark.read.parquet(path).collect())
+    assert got == {k: 2 * n for k, n in sent.items()}
+
+
+def test_streams_read_a_table_of_part_files_as_it_grows(spark, small, tmp_path):
+    log = J.records(spark, small)
+    table = str(tmp_path / "tables" / "stream_records.parquet")
+    first, rest = (log.filter(F.col("offset") % 2 == i) for i in (0, 1))
+    first.repartition(3).write.parquet(table)
+    J.stream_cumulative_word_count(spark, str(tmp_path / "tables")).collect()
+    rest.repartition(2).write.mode("append").parquet(table)
+    grown = {r.word: r.n for r in J.stream_cumulative_word_count(spark, str(tmp_path / "tables")).collect()}
+    assert grown == {r.word: r.n for r in J.stream_cumulative_word_count(spark, small).collect()}
 
 
 def test_bounded_dedupe_horizon_gives_the_same_counts(spark, medium, tmp_path):
