@@ -65,7 +65,8 @@ def fit_toxicity(
     texts = [pa.array(t, pa.string()) for t in (toxic, unlabelled)]
     words = np.unique(word_hashes(texts[0], NOT_LETTERS)[0])
     held = [np.bincount(occurrences(t, words)[1], minlength=len(words)) for t in texts]
-    telling = held[0] / len(toxic) >= LEAST_RATIO * (held[1] + 1) / len(unlabelled)
+    ratio = min(LEAST_RATIO, (1 + 1 / prior) / 2)  # 1 / prior is the most that a word can reach
+    telling = held[0] / len(toxic) >= ratio * (held[1] + 1) / len(unlabelled)
     words = words[telling & (held[0] >= min(LEAST_TEXTS, 2 + len(toxic) // 20))]
     n = len(words)
     sides = [(*occurrences(t, words), len(t)) for t in texts]
