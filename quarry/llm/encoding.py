@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: White space with the word after it.
 _CHUNKS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
-_UNUSUAL = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff]")
-#: Words that a worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 800_000
+_UNUSUAL = re.compile("[\\x85\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff]")
+#: Words that a worker remembers before it starts afresh (about 250 MB).
+REMEMBERED = 1_300_000
 _AT_ONCE = 20_000
 
 
@@ -54,7 +54,7 @@ class WordEncoder:
         out = []
         for i in range(0, len(texts), _AT_ONCE):
             part = self.tokenizer.encode_batch_fast(texts[i : i + _AT_ONCE], add_special_tokens=False)
-            out += [np.array(x.ids, np.uint32).tobytes() for x in part]
+            out += [array("I", x.ids).tobytes() for x in part]
         return out
 
     def _encode_letters(self, word: str) -> bytes:
@@ -64,7 +64,7 @@ class WordEncoder:
         if not self.keeps_space:
             word = word.lstrip(" ")
         word = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(word)], np.uint32).tobytes()
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         known, others, composed = self.known, [], []
@@ -88,7 +88,7 @@ class WordEncoder:
         """The words of a text, and the ids of each as unsigned 32-bit numbers."""
         if not text:
             return [], []
-        if _UNUSUAL.search(text):
+        if not text.isascii() and _UNUSUAL.search(text):
             return [text], self._encode([text])
         words = _CHUNKS.findall(text)
         ids = list(map(self.known.get, words))
