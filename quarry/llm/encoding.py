@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 _CHUNKS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
 _UNUSUAL = re.compile("[\\x85\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff]")
-#: Words that a worker remembers before it starts afresh (about 250 MB).
-REMEMBERED = 1_300_000
+#: Words that a worker remembers before it starts afresh (about 140 MB).
+REMEMBERED = 700_000
 _AT_ONCE = 20_000
 
 
