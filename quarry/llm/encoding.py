@@ -1,27 +1,40 @@
 """Token ids of texts with a public tokenizer file, word by word.
 
 A tokenizer that splits texts before white space gives a word the same ids
-wherever it stands. So each worker encodes a word once, and looks it up from
-then on. New words that are plain letters go straight to the tokenizer's
-byte-pair model; all others take its whole way.
+wherever it stands. So the different words of many texts are encoded once, and
+each worker remembers them. New words of plain letters are encoded many at a
+time, as one row of words; all others on their own.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from operator import methodcaller
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: White space with the word after it.
-_CHUNKS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
+from quarry.llm.words import SPACES, text_bytes
+
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
-_UNUSUAL = re.compile("[\\x85\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff]")
-#: Words that a worker remembers before it starts afresh (about 140 MB).
-REMEMBERED = 700_000
-_AT_ONCE = 20_000
+_UNUSUAL = r"[\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{2064}\x{3000}\x{feff}]"
+#: Words that a worker remembers before it starts afresh (about 140 MB), and the longest of them.
+REMEMBERED, LONGEST = 700_000, 40
+#: Words encoded as one row, and texts handed to the tokenizer at once.
+_ROW_WORDS, _AT_ONCE = 1000, 20_000
+#: Bytes of text that are encoded together, unless one text is longer.
+PORTION_BYTES = 1 << 22
+
+_IS_SPACE = np.zeros(256, bool)
+_IS_SPACE[list(SPACES)] = True
+_IS_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_ENDS_SENTENCE = methodcaller("endswith", (".", "!", "?"))
 
 
 def tokenizer_file(path: str | None, name: str) -> str:
@@ -29,11 +42,46 @@ def tokenizer_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter by which byte-level models write each byte: itself if it prints, else one from U+0100 on."""
-    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return {b: chr(b if b in prints else next(others)) for b in range(256)}
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices whose texts (the second column) have at most ``PORTION_BYTES``; longer texts stand alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(sizes):
+        before = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, before + PORTION_BYTES, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """Where a comma or full stop follows a letter of the Latin-1 range; it is a piece apart from that letter."""
+    at = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    before, second = data[np.maximum(at - 1, 0)], data[np.maximum(at - 2, 0)]
+    accented = (second == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)  # but for the signs of times and division
+    out = np.zeros(len(data), bool)
+    out[at[_IS_LETTER[before] | accented]] = True
+    return out
+
+
+@dataclass(frozen=True)
+class EncodedTexts:
+    """``ids`` of all texts in a row; ``lengths`` has the ids of each word.
+
+    ``ends_sentence`` tells of each word whether a full stop, exclamation or
+    question mark ends it. The words of text i are those from ``bounds[i]`` to
+    ``bounds[i + 1]``. White space before a word belongs to it; commas and full
+    stops after it count as a word.
+    """
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    ends_sentence: np.ndarray
+    bounds: np.ndarray
+
+    def closed(self, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with ``end_id`` after each text, and how many each text has with it."""
+        ends = np.r_[0, np.cumsum(self.lengths)][self.bounds]
+        return np.insert(self.ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 class WordEncoder:
@@ -43,11 +91,6 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.normalizer = self.tokenizer.normalizer
-        pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")]
-        self.letters = _byte_letters()
-        self.keeps_space = pieces == [self.letters[32] + "a"]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -57,47 +100,53 @@ class WordEncoder:
             out += [array("I", x.ids).tobytes() for x in part]
         return out
 
-    def _encode_letters(self, word: str) -> bytes:
-        """Ids of letters after at most one space, which make one piece for the model."""
-        if self.normalizer:
-            word = self.normalizer.normalize_str(word)
-        if not self.keeps_space:
-            word = word.lstrip(" ")
-        word = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        known, others, composed = self.known, [], []
-        if len(known) + len(words) > REMEMBERED:
-            known.clear()
-        for word in words:
-            stem = word.rstrip(".,")
-            if not stem[stem[:1] == " " :].isalpha():
-                others.append(word)
+    def _encode_rows(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are a space and letters, from texts made of many of them."""
+        rows = [words[i : i + _ROW_WORDS] for i in range(0, len(words), _ROW_WORDS)]
+        out = []
+        for row, found in zip(rows, self.tokenizer.encode_batch(["".join(r) for r in rows], add_special_tokens=False), strict=True):
+            sizes = np.bincount(found.word_ids)
+            if len(sizes) != len(row):  # a letter that the tokenizer takes for something else
+                out += self._encode(row)
                 continue
-            if stem not in known:
-                known[stem] = self._encode_letters(stem)
-            if len(stem) < len(word):
-                composed.append((word, stem, word[len(stem) :]))
-        marks = list({mark for _, _, mark in composed})
-        known.update(zip(others + marks, self._encode(others + marks), strict=True))
-        for word, stem, mark in composed:
-            known[word] = known[stem] + known[mark]
-
-    def pieces(self, text: str | None) -> tuple[list[str], list[bytes]]:
-        """The words of a text, and the ids of each as unsigned 32-bit numbers."""
-        if not text:
-            return [], []
-        if not text.isascii() and _UNUSUAL.search(text):
-            return [text], self._encode([text])
-        words = _CHUNKS.findall(text)
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            new = [i for i, x in enumerate(ids) if x is None]
-            self._learn({words[i] for i in new})
-            for i in new:
-                ids[i] = self.known[words[i]]
-        return words, ids
+            ids, ends = array("I", found.ids).tobytes(), (4 * np.cumsum(sizes)).tolist()
+            out += [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        return out
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Ids of words not met before, which are remembered."""
+        plain = [word for word in words if word[:1] == " " and word[1:].isalpha()]
+        others = list(set(words).difference(plain))
+        new = dict(zip(plain, self._encode_rows(plain), strict=True))
+        new.update(zip(others, self._encode(others), strict=True))
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+        self.known.update(new if len(max(others, key=len, default="")) <= LONGEST else {w: x for w, x in new.items() if len(w) <= LONGEST})
+        return list(map(new.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> EncodedTexts:
+        """All texts of an array; a null text has no words."""
+        data, text_bounds = text_bytes(texts)
+        opens = _IS_SPACE[data]
+        opens[1:] &= ~opens[:-1]
+        opens |= _marks_after_letters(data)
+        opens[text_bounds[:-1][np.diff(text_bounds) > 0]] = True
+        for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _UNUSUAL), False)):
+            opens[text_bounds[i] + 1 : text_bounds[i + 1]] = False
+        places = np.flatnonzero(opens)
+        offsets = pa.py_buffer(np.r_[places, len(data)].astype(np.int64))
+        coded = pa.LargeStringArray.from_buffers(len(places), offsets, pa.py_buffer(data)).dictionary_encode()
+        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._encode_new([words[i] for i in new]), strict=True):
+            found[i] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = sizes[which]
+        first = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(lengths) - lengths)
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(first, lengths) + np.arange(int(lengths.sum()))]
+        ends_sentence = np.fromiter(map(_ENDS_SENTENCE, words), bool, len(words))[which]
+        return EncodedTexts(ids, lengths, ends_sentence, np.searchsorted(places, text_bounds))
 
 
 @lru_cache(maxsize=1)

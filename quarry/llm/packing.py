@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
-from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read
-from quarry.llm.encoding import encoder, tokenizer_file
+from quarry.llm.encoding import encoder, portions, tokenizer_file
 
 WINDOW = 1024
 END_ID = 0
@@ -28,21 +27,17 @@ END_ID = 0
 SENTENCE_COST, WORD_COST = 2.0, 6.0
 #: Within a sentence, cuts are possible about every so many tokens.
 STEP = 32
-#: Documents that are planned together, at most.
-AT_ONCE = 1000
-
-_ENDS_SENTENCE = methodcaller("endswith", (".", "!", "?"))
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def possible_cuts(words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def possible_cuts(sentence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a document's tokens where it may be cut, and what each cut costs.
 
-    ``lengths`` are the tokens of each word; the end id follows the last one.
+    ``lengths`` are the tokens of each word, ``sentence`` tells whether it ends
+    a sentence; the end id follows the last word.
     """
     ends = np.cumsum(lengths)
-    sentence = np.fromiter(map(_ENDS_SENTENCE, words), bool, len(words))
     steps = np.r_[True, ends[1:] // STEP != ends[:-1] // STEP] if len(ends) else np.zeros(0, bool)
     chosen = sentence | steps
     places, costs = ends[chosen], np.where(sentence[chosen], SENTENCE_COST, WORD_COST)
@@ -98,31 +93,28 @@ def _pack(tokenizer: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
-        end = np.array([END_ID], np.uint32).tobytes()
-        for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
-            ids, places, costs, bounds = bytearray(), [], [], [0]
-            for text in batch.column(1):
-                words, found = encode.pieces(text.as_py())
-                where, cost = possible_cuts(words, np.fromiter(map(len, found), np.int64, len(found)) // 4)
-                places.append(where + bounds[-1])
+        for portion in (p for batch in batches for p in portions(batch)):
+            found = encode.encode(portion.column(1))
+            ids, doc_tokens = found.closed(END_ID)
+            bounds = np.r_[0, np.cumsum(doc_tokens)]
+            places, costs = [], []
+            for begin, a, b in zip(bounds.tolist(), found.bounds.tolist(), found.bounds[1:].tolist(), strict=False):
+                where, cost = possible_cuts(found.ends_sentence[a:b], found.lengths[a:b])
+                places.append(where + begin)
                 costs.append(cost)
-                ids += b"".join(found)
-                ids += end
-                bounds.append(len(ids) // 4)
             cuts = best_cuts(np.concatenate(places), np.concatenate(costs))
             starts = np.union1d(np.r_[0, cuts[:-1]], bounds[:-1]).astype(np.int64)
             stops = np.r_[starts[1:], bounds[-1]]
             owner = np.searchsorted(bounds, starts, "right") - 1
             window = np.searchsorted(cuts, starts, "right")
-            bounds, opened = np.array(bounds), np.r_[0, cuts]
-            view = memoryview(ids)
+            opened, view = np.r_[0, cuts], memoryview(ids.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(owner)),
+                    portion.column(0).take(pa.array(owner)),
                     pa.array(starts - bounds[owner]),
                     pa.array(stops - starts),
                     pa.array([view[4 * a : 4 * b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.binary()),
-                    pa.array(np.diff(bounds)[owner]),
+                    pa.array(doc_tokens[owner]),
                     pa.array(window + sequence),
                     pa.array(starts - opened[window]),
                 ],
@@ -141,11 +133,11 @@ def packed(documents: DataFrame, tokenizer: str) -> DataFrame:
     ``length``, ``ids`` (unsigned 32-bit little-endian numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (the piece's place in its
     sequence). Documents keep the order of their ids, also from one sequence
-    to the next; rows that repeat an id are packed one after the other. Each
-    thousand documents of that order are packed on their own. Sequences are
-    meant to be padded to 1024, but for those of 512, which are stored as they are. ``doc_id`` must be an
-    integer; other columns are ignored. ``tokenizer`` is the path of a
-    ``tokenizers`` file that every worker can read.
+    to the next; rows that repeat an id are packed one after the other. About
+    four megabytes of text are planned together. Sequences are meant to be
+    padded to 1024, but for those of 512, which are stored as they are.
+    ``doc_id`` must be an integer; other columns are ignored. ``tokenizer`` is
+    the path of a ``tokenizers`` file that every worker can read.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read
-from quarry.llm.encoding import encoder, tokenizer_file
+from quarry.llm.encoding import encoder, portions, tokenizer_file
 from quarry.session import fresh_dir
 
 END_ID = 1
@@ -113,8 +113,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int) -> Grammar:
     return Grammar(first, rules, lengths, row)
 
 
-def _row(part: int, shard: int, ids: bytearray, doc_ids: list, doc_lengths: list, first: int) -> pa.RecordBatch:
-    row = np.frombuffer(ids, np.uint32)
+def _row(part: int, shard: int, row: np.ndarray, doc_ids: list, doc_lengths: list, first: int) -> pa.RecordBatch:
     grammar = compress(row, np.cumsum(doc_lengths) - 1, first)
     narrow = np.uint16 if first + len(grammar.rules) <= 1 << 16 else np.uint32
     return pa.RecordBatch.from_pylist(
@@ -154,20 +153,18 @@ def _shards(tokenizer: str):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         part, shard, first = TaskContext.get().partitionId(), 0, encode.tokenizer.get_vocab_size()
-        end = np.array([END_ID], np.uint32).tobytes()
-        ids, doc_ids, doc_lengths = bytearray(), [], []
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                before = len(ids)
-                ids += b"".join(encode.pieces(text.as_py())[1])
-                ids += end
-                doc_ids.append(doc_id)
-                doc_lengths.append((len(ids) - before) // 4)
-                if len(ids) >= 4 * SHARD_IDS:
-                    yield _row(part, shard, ids, doc_ids, doc_lengths, first)
-                    ids, doc_ids, doc_lengths, shard = bytearray(), [], [], shard + 1
+        ids, doc_ids, doc_lengths, held = [], [], [], 0
+        for portion in (p for batch in batches for p in portions(batch)):
+            found, lengths = encode.encode(portion.column(1)).closed(END_ID)
+            ids.append(found)
+            doc_ids += portion.column(0).to_pylist()
+            doc_lengths += lengths.tolist()
+            held += len(found)
+            if held >= SHARD_IDS:
+                yield _row(part, shard, np.concatenate(ids), doc_ids, doc_lengths, first)
+                ids, doc_ids, doc_lengths, held, shard = [], [], [], 0, shard + 1
         if doc_ids:
-            yield _row(part, shard, ids, doc_ids, doc_lengths, first)
+            yield _row(part, shard, np.concatenate(ids), doc_ids, doc_lengths, first)
 
     return build
 

@@ -99,9 +99,11 @@ def test_words_get_the_ids_of_whole_texts(name):
     encoder = WordEncoder(tokenizer_file(None, name))
     texts = ["", " a  b\n\n c ", "don't I'll", "a　 b", "<|endoftext|>", "Ünï. 12٣ É,."]
     texts += ["".join(r.choice(" \n\tabÉ'.,1%\r\xa0") for _ in range(30)) for _ in range(1000)]
-    for text in texts:
-        want = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-        assert b"".join(encoder.pieces(text)[1]) == want
+    texts += ["".join(r.choice("abÉß×…'.,! ") for _ in range(30)) for _ in range(1000)]
+    ids, lengths = encoder.encode(pa.array([None, *texts])).closed(7)
+    found = np.split(ids, np.cumsum(lengths)[:-1])
+    for text, one in zip(["", *texts], found, strict=True):
+        assert one.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 7]
 
 
 def _ids(name: str, end: int) -> Counter:
