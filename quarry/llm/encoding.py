@@ -24,12 +24,12 @@ from quarry.llm.words import SPACES, text_bytes
 
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
 _UNUSUAL = r"[\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{2064}\x{3000}\x{feff}]"
-#: Words that a worker remembers before it starts afresh (about 140 MB), and the longest of them.
-REMEMBERED, LONGEST = 700_000, 40
+#: Words that a worker remembers before it starts afresh (about 80 MB), and the longest of them.
+REMEMBERED, LONGEST = 400_000, 40
 #: Words encoded as one row, and texts handed to the tokenizer at once.
 _ROW_WORDS, _AT_ONCE = 1000, 20_000
 #: Bytes of text that are encoded together, unless one text is longer.
-PORTION_BYTES = 1 << 22
+PORTION_BYTES = 3 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -104,7 +104,8 @@ class WordEncoder:
         """Ids of words that are a space and letters, from texts made of many of them."""
         rows = [words[i : i + _ROW_WORDS] for i in range(0, len(words), _ROW_WORDS)]
         out = []
-        for row, found in zip(rows, self.tokenizer.encode_batch(["".join(r) for r in rows], add_special_tokens=False), strict=True):
+        for row in rows:
+            found = self.tokenizer.encode("".join(row), add_special_tokens=False)
             sizes = np.bincount(found.word_ids)
             if len(sizes) != len(row):  # a letter that the tokenizer takes for something else
                 out += self._encode(row)
