@@ -24,12 +24,12 @@ from quarry.llm.words import SPACES, text_bytes
 
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
 _UNUSUAL = r"[\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{2064}\x{3000}\x{feff}]"
-#: Words that a worker remembers before it starts afresh (about 80 MB), and the longest of them.
-REMEMBERED, LONGEST = 400_000, 40
+#: Words that a worker remembers before it starts afresh (about 60 MB), and the longest of them.
+REMEMBERED, LONGEST = 300_000, 40
 #: Words encoded as one row, and texts handed to the tokenizer at once.
 _ROW_WORDS, _AT_ONCE = 1000, 20_000
 #: Bytes of text that are encoded together, unless one text is longer.
-PORTION_BYTES = 3 << 20
+PORTION_BYTES = 1 << 21
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
