@@ -378,9 +378,14 @@ def field_profile(lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     is_number = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
     scalar = kind.isin("STRING", "BOOLEAN") | is_number
+    # numbers are equal by value: 1, 1.0 and 1e0 are one; doubles in the range of decimals are written as those
+    text = F.col("v").cast("string")
+    as_decimal = F.when(F.abs(F.col("v").cast("double")) < 1e18, text.try_cast("decimal(38,18)").cast("string"))
+    exact = F.when(kind == "DOUBLE", F.coalesce(F.when(as_decimal.cast("double") == F.col("v").cast("double"), as_decimal), text)).otherwise(text)
+    number = F.regexp_replace(F.regexp_replace(exact, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     canon = (
         F.when(F.col("is_null"), F.lit(None).cast("string"))
-        .when(is_number, F.concat(F.lit("n:"), F.col("v").cast("double").cast("string")))
+        .when(is_number, F.concat(F.lit("n:"), number))
         .when(kind == "BOOLEAN", F.concat(F.lit("b:"), F.col("v").cast("string")))
         .when(kind == "STRING", F.concat(F.lit("s:"), F.col("v").cast("string")))
     )

@@ -63,13 +63,16 @@ def passenger_ingest(spark: SparkSession, tables_dir: str, output: str | None =
     """
     out = output or job_dir(spark, "passenger_ingest", _input_digest(spark, tables_dir))
     lines = passenger_lines(spark, tables_dir)
-    aside = P.with_fields(P.data_lines(lines)).filter(~P.usable_width())
-    aside.select("line_id", "path", "line_no", "value", "width").write.mode("overwrite").parquet(
-        f"{out}/set_aside"
-    )
+    _set_aside(lines, out)
     return P.records(lines).drop("path")
 
 
+def _set_aside(lines: DataFrame, output: str) -> None:
+    """Write data lines of neither 11 nor 12 fields to ``set_aside/`` below ``output``."""
+    aside = P.with_fields(P.data_lines(lines)).filter(~P.usable_width())
+    aside.select("line_id", "path", "line_no", "value", "width").write.mode("overwrite").parquet(f"{output}/set_aside")
+
+
 def passenger_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The label and seven features of every usable data line."""
     d = P.with_fields(P.data_lines(passenger_lines(spark, tables_dir))).filter(P.usable_width())
@@ -300,9 +303,9 @@ def _scored_records(spark: SparkSession, tables_dir: str, votes: DataFrame) -> D
     )
 
 
-def _training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _training_records(spark: SparkSession, tables_dir: str, keep_label: bool = False) -> DataFrame:
     recs = P.records(passenger_lines(spark, tables_dir)).filter(P.in_folder(P.TRAIN_FOLDER))
-    return recs.select("line_id", "passengerId", P.record_text(recs, TRAIN_RECORD_KEYS).alias("record"))
+    return recs.select("line_id", "passengerId", P.record_text(recs, P.LABELLED if keep_label else TRAIN_RECORD_KEYS).alias("record"))
 
 
 def classification_job(
@@ -311,14 +314,15 @@ def classification_job(
     output: str | None = None,
     settings: Forest.ForestSettings = Forest.ForestSettings(),
 ) -> DataFrame:
-    """Train the forest, score the test passengers and export three folders.
+    """Train the forest, score the test passengers and export the results.
 
     Below ``output``: ``predictions/`` (headerless ``passengerId,class``
     lines), ``test_records/`` (scored records as ``Map(...)`` lines) and
-    ``train_records/`` (training records without their label). Each folder
-    is replaced on a rerun. Returns ``passengerId, survived``.
+    ``train_records/`` (training records without their label). Lines of neither
+    11 nor 12 fields go to ``set_aside/``. Each folder is replaced on a rerun. Returns ``passengerId, survived``.
     """
     out = _outputs(spark, tables_dir, output)
+    _set_aside(passenger_lines(spark, tables_dir), out)
     votes = stored_hard_votes(spark, tables_dir, settings)
     write_lines(_prediction_lines(votes), f"{out}/predictions", "line")
     write_lines(_scored_records(spark, tables_dir, votes), f"{out}/test_records", "record")
@@ -352,10 +356,12 @@ def scored_test_records(
     return recs
 
 
-def training_records_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write each training record, without its label, as a ``Map(...)`` line."""
+def training_records_export(
+    spark: SparkSession, tables_dir: str, output: str | None = None, keep_label: bool = False
+) -> DataFrame:
+    """Write each training record as a ``Map(...)`` line, with its label only if ``keep_label``."""
     out = _outputs(spark, tables_dir, output)
-    recs = _training_records(spark, tables_dir)
+    recs = _training_records(spark, tables_dir, keep_label)
     write_lines(recs, f"{out}/train_records", "record")
     return recs
 

@@ -125,7 +125,7 @@ def test_field_profile(spark, medium):
             elif isinstance(v, bool):
                 values[k].add(("b", v))
             elif isinstance(v, (int, float)):
-                values[k].add(("n", float(v)))
+                values[k].add(("n", v))
             else:
                 values[k].add(("s", v))
     got = {r.field: (r.present, r.non_null, r.distinct_values) for r in PJ.project_field_profile(spark, medium).collect()}

@@ -53,6 +53,17 @@ def test_saved_forest_is_reused(spark, small, trained):
     assert path2 == path and again.totalNumNodes == model.totalNumNodes
 
 
+def test_forest_does_not_depend_on_how_its_input_is_split(spark, small):
+    rows = J.training_rows(spark, small)
+    sizes = {Forest.train(rows.repartition(n), SMALL).totalNumNodes for n in (1, 3)}
+    assert len(sizes) == 1
+
+
+def test_training_records_can_keep_their_label(spark, small, tmp_path):
+    with_label = J.training_records_export(spark, small, str(tmp_path), keep_label=True).collect()
+    assert with_label and all(", survived -> " in r.record for r in with_label)
+
+
 def test_label_outside_classes_fails(spark):
     df = spark.createDataFrame([(2.0,) + (1.0,) * 7], ["label"] + P.FEATURES)
     with pytest.raises(Exception):
@@ -70,6 +81,13 @@ def test_classification_job_writes_three_folders(spark, small, tmp_path):
     assert all(r.value.startswith("Map(passengerId -> ") and ", survived -> " in r.value for r in test_lines)
     train_lines = spark.read.text(f"{out}/train_records").collect()
     assert train_lines and all("survived" not in r.value for r in train_lines)
+    aside = {r.line_id for r in spark.read.parquet(f"{out}/set_aside").collect()}
+    data = P.with_fields(P.data_lines(J.passenger_lines(spark, small)))
+    assert aside == {r.line_id for r in data.collect() if r.width not in (11, 12)}
+    scored = {r.passengerId: r.survived for r in result}
+    for line in (r.value for r in test_lines):
+        fields = dict(part.split(" -> ", 1) for part in line[4:-1].split(", ") if " -> " in part)
+        assert int(fields["survived"]) == scored[int(fields["passengerId"])]
     J.classification_job(spark, small, out, SMALL)
     assert spark.read.text(f"{out}/predictions").count() == len(preds)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quarry.functions.parse import csv_fields
-from quarry.operators.projects import parse_lines
+from quarry.operators.projects import field_profile, parse_lines
 
 
 def test_very_long_fields(spark):
@@ -30,3 +30,10 @@ def test_only_single_objects_are_valid(spark):
     rows = [(i, "dumps/2026-01-05/projects-000.json", i, v) for i, v in enumerate(lines)]
     parsed = parse_lines(spark.createDataFrame(rows, "line_id long, path string, line_no long, value string"))
     assert {r.value: r.valid for r in parsed.collect()} == lines
+
+
+def test_field_profile_compares_numbers_by_value(spark):
+    values = ["9007199254740992", "9007199254740993", "1", "1.0", "1e0", "1.50", "1.5", "1e300", "0", "-0.0", "100", "100.0"]
+    lines = spark.createDataFrame([(f'{{"n": {v}}}',) for v in values], "value string")
+    (row,) = field_profile(lines).collect()
+    assert (row.present, row.distinct_values) == (12, 7)

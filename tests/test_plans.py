@@ -37,10 +37,10 @@ def test_training_scan_reads_three_columns_and_pushes_the_folder_filter(spark, s
     assert "ReadSchema: struct<path:string,value:string>" in plan
 
 
-def test_forest_scoring_joins_leaves_by_broadcast(spark, small):
+def test_forest_scoring_keeps_one_row_for_each_passenger(spark, small):
     from quarry.operators import forest as Forest
 
     settings = Forest.ForestSettings(num_trees=5, max_depth=6, seed=11, partitions=2)
     model, path = PJ.forest_model(spark, small, settings, name="plan-check")
     plan = _plan(Forest.scores(spark, model, path, PJ.scoring_rows(spark, small)))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Generate" not in plan and "SortMergeJoin" not in plan and "BroadcastExchange" in plan
