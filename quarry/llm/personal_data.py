@@ -5,8 +5,9 @@ their form. Other terms can disclose them too: a name that the corpus only
 shows beside one phone number is as good as that number. How much a term t
 discloses of a protected value e is the share of e's information content that
 t takes away, (IC(e) - IC(e|t)) / IC(e), with probabilities from how often the
-corpus shows them together. Terms above one threshold are generalised, above a
-higher one removed.
+corpus shows them together. A term seen in few places may stand there by chance,
+so the lower end of the share's confidence interval counts. Terms above one
+threshold are generalised, above a higher one removed.
 
 All of it is built from DataFrame functions.
 """
@@ -32,8 +33,8 @@ _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 _WORD = r"[^\p{L}\p{N}]+"
 #: Characters on either side of a value in which terms count as standing beside it.
 BESIDE = 80
-#: Different surroundings in which a term must stand beside a value.
-LEAST_SURROUNDINGS = 3
+#: Squared normal quantile of the one-sided confidence of 95 % in how often a term stands beside a value.
+CONFIDENCE = 1.645**2
 GENERALISED, REMOVED = 0.8, 0.9
 #: Up to so many rows a table of terms is sent to all executors; beyond, it is joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -107,8 +108,14 @@ def _near(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def surely(part: Column, whole: Column) -> Column:
+    """The share of ``part`` in ``whole``, as low as it may be given so few cases (Wilson's interval)."""
+    share, doubt = part / whole, F.lit(CONFIDENCE) / whole
+    return (share + doubt / 2 - F.sqrt(doubt * share * (1 - share) + doubt * doubt / 4)) / (1 + doubt)
+
+
 def disclosing_terms(documents: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The terms that disclose a protected value (term, disclosure), and where they occur (key, term).
+    """The terms that disclose a protected value (term, disclosure), and where they occur (also with key).
 
     ``documents`` has key and text; ``values`` has key, text and spans. A term
     counts as seen with a value once for each different surrounding, so that
@@ -121,20 +128,20 @@ def disclosing_terms(documents: DataFrame, values: DataFrame) -> tuple[DataFrame
         F.concat_ws(":", span.kind, F.lower(span.value)).alias("value"), F.concat_ws(" ", left, right).alias("beside")
     )
     beside = stored(beside.distinct(), "personal-surroundings")
-    seen = beside.groupBy("value").agg(F.count(F.lit(1)).alias("value_seen")).where(F.col("value_seen") >= LEAST_SURROUNDINGS)
-    together = beside.join(seen, "value").select("value", "value_seen", F.explode(terms(F.col("beside"))).alias("term"))
-    together = together.groupBy("value", "value_seen", "term").agg(F.count(F.lit(1)).alias("together"))
-    together = stored(together.where(F.col("together") >= LEAST_SURROUNDINGS), "personal-together")
-    candidates = together.select("term").distinct()
+    seen = beside.groupBy("value").agg(F.count(F.lit(1)).alias("value_seen"))
+    together = beside.select("value", F.explode(terms(F.col("beside"))).alias("term"))
+    together = together.groupBy("value", "term").agg(F.count(F.lit(1)).alias("together"))
+    together = stored(together.join(seen, "value"), "personal-together")
+    candidates = stored(together.select("term").distinct(), "personal-candidates")
     everywhere = documents.select("key", F.explode(terms(F.col("text"))).alias("term"))
-    places = stored(everywhere.join(_near(candidates), "term"), "personal-terms")
+    term_seen = everywhere.join(_near(candidates), "term").groupBy("term").agg(F.count(F.lit(1)).alias("term_seen"))
     total = F.lit(documents.count())
-    told = F.log2(F.least(F.col("together") / F.col("term_seen"), F.lit(1.0)))  # -IC(e|t)
+    told = F.log2(surely(F.least("together", "term_seen"), F.col("term_seen")))  # -IC(e|t)
     content = F.log2(F.greatest(total / F.col("value_seen"), F.lit(1.0)))  # IC(e)
-    shares = together.join(places.groupBy("term").agg(F.count(F.lit(1)).alias("term_seen")), "term")
     disclosure = F.when(content > 0, 1 + told / content).otherwise(0.0)
-    shares = shares.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-    return shares.where(F.col("disclosure") >= GENERALISED), places
+    shares = together.join(term_seen, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    chosen = stored(shares.where(F.col("disclosure") >= GENERALISED), "personal-terms")
+    return chosen, everywhere.join(_near(chosen), "term")
 
 
 def _replacement(span: Column) -> Column:
@@ -171,8 +178,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     found = protected_values(texts.withColumn("key", key))
     spans = stored(found.select("key", "spans"), "personal-spans")
     with_values = found.where(F.size("spans") > 0).select("key", "text", "spans")
-    chosen, places = disclosing_terms(texts.withColumn("key", key), with_values)
-    per_text = places.join(_near(chosen), "term").groupBy("key").agg(
+    _, places = disclosing_terms(texts.withColumn("key", key), with_values)
+    per_text = places.groupBy("key").agg(
         F.array_join(F.collect_set(F.when(F.col("disclosure") < REMOVED, F.col("term"))), "|").alias("generalised"),
         F.array_join(F.collect_set(F.when(F.col("disclosure") >= REMOVED, F.col("term"))), "|").alias("removed"),
     )
@@ -184,9 +191,14 @@ def personal_data(documents: DataFrame) -> DataFrame:
         places_of = located(F.col("text"), pattern, matches, kind)
         disclosing = disclosing.withColumn(f"{kind}_spans", F.when(F.col(kind) != "", places_of).otherwise(F.array().cast(_SPANS)))
     more = disclosing.select("key", F.concat("generalised_spans", "removed_spans").alias("more")).distinct()
+
+    def apart(term: Column) -> Column:
+        return ~F.exists("spans", lambda span: (span.start < term.end) & (term.start < span.end))
+
+    outside = F.filter(F.coalesce("more", F.array().cast(_SPANS)), apart)  # the parts of a value go with it
     return (
         spans.join(more, "key", "left")
-        .select("key", F.concat("spans", F.coalesce("more", F.array().cast(_SPANS))).alias("spans"))
+        .select("key", F.concat("spans", outside).alias("spans"))
         .select(F.col("key.doc_id").alias("doc_id"), "spans", F.col("key.text_hash").alias("text_hash"))
     )
 

@@ -201,6 +201,15 @@ def test_a_name_that_gives_a_number_away_is_replaced(spark):
     assert clean[100] == texts[6][1]
 
 
+def test_a_name_seen_in_two_texts_is_replaced(spark):
+    # made-up people; the address begins with a name that stands beside it
+    texts = [(i, f"{sentence(i, 20)} Zorbian zorbian@mail.org +49 30 5550199 {sentence(50 + i, 20)}") for i in range(2)]
+    texts += [(100 + i, sentence(200 + i, 60)) for i in range(600)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert all(" [email] [phone] " in clean[i] and "orbian" not in clean[i] for i in range(2))
+    assert clean[100] == texts[2][1]
+
+
 def _labelled(spark, good, bad, column):
     n = len(good)
     documents = table(spark, list(enumerate(good + bad)))
