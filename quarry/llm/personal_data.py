@@ -117,30 +117,35 @@ def surely(part: Column, whole: Column) -> Column:
 def disclosing_terms(documents: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The terms that disclose a protected value (term, disclosure), and where they occur (also with key).
 
-    ``documents`` has key and text; ``values`` has key, text and spans. A term
-    counts as seen with a value once for each different surrounding, so that
-    copies of a text do not make its rare words look like names.
+    ``documents`` has key and text; ``values`` has key, text and spans. All
+    counts are of different texts, so that copies of a text neither hide a name
+    nor make its rare words look like one.
     """
-    span = F.col("span")
+    span, text_hash = F.col("span"), F.col("key.text_hash").alias("text_hash")
     left = F.col("text").substr(F.greatest(span.start - BESIDE, F.lit(0)) + 1, F.least(span.start, F.lit(BESIDE)))
     right = F.col("text").substr(span.end + 1, F.lit(BESIDE))
-    beside = values.select("text", F.explode("spans").alias("span")).select(
-        F.concat_ws(":", span.kind, F.lower(span.value)).alias("value"), F.concat_ws(" ", left, right).alias("beside")
+    beside = values.select(text_hash, "text", F.explode("spans").alias("span")).select(
+        "text_hash", F.concat_ws(":", span.kind, F.lower(span.value)).alias("value"), F.concat_ws(" ", left, right).alias("beside")
     )
     beside = stored(beside.distinct(), "personal-surroundings")
-    seen = beside.groupBy("value").agg(F.count(F.lit(1)).alias("value_seen"))
-    together = beside.select("value", F.explode(terms(F.col("beside"))).alias("term"))
+    seen = beside.select("value", "text_hash").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("value_seen"))
+    together = beside.select("value", "text_hash", F.explode(terms(F.col("beside"))).alias("term")).distinct()
     together = together.groupBy("value", "term").agg(F.count(F.lit(1)).alias("together"))
     together = stored(together.join(seen, "value"), "personal-together")
     candidates = stored(together.select("term").distinct(), "personal-candidates")
-    everywhere = documents.select("key", F.explode(terms(F.col("text"))).alias("term"))
-    term_seen = everywhere.join(_near(candidates), "term").groupBy("term").agg(F.count(F.lit(1)).alias("term_seen"))
-    total = F.lit(documents.count())
+    rows = stored(documents.groupBy(text_hash).agg(F.count(F.lit(1)).alias("copies")), "personal-texts")
+    total = F.lit(rows.count())
+    # each of n copies counts as 1/n, which saves sorting the texts themselves
+    part = (1 / F.coalesce("copies", F.lit(1))).alias("part")
+    weighed = documents.select(text_hash, "text").join(_near(rows.where("copies > 1")), "text_hash", "left")
+    weighed = weighed.select(part, F.explode(terms(F.col("text"))).alias("term")).join(_near(candidates), "term")
+    term_seen = weighed.groupBy("term").agg(F.round(F.sum("part")).alias("term_seen"))
     told = F.log2(surely(F.least("together", "term_seen"), F.col("term_seen")))  # -IC(e|t)
     content = F.log2(F.greatest(total / F.col("value_seen"), F.lit(1.0)))  # IC(e)
     disclosure = F.when(content > 0, 1 + told / content).otherwise(0.0)
     shares = together.join(term_seen, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     chosen = stored(shares.where(F.col("disclosure") >= GENERALISED), "personal-terms")
+    everywhere = documents.select("key", F.explode(terms(F.col("text"))).alias("term"))
     return chosen, everywhere.join(_near(chosen), "term")
 
 

@@ -210,6 +210,14 @@ def test_a_name_seen_in_two_texts_is_replaced(spark):
     assert clean[100] == texts[2][1]
 
 
+def test_copies_do_not_hide_a_name(spark):
+    # made-up people; one of three texts with the name has many copies
+    texts = [(i, f"{sentence(i, 20)} Zorbian +49 30 5550199 {sentence(50 + i, 20)}") for i in range(3)]
+    texts += [(1000 + i, texts[0][1]) for i in range(300)] + [(100 + i, sentence(200 + i, 60)) for i in range(600)]
+    clean = [r.text for r in personal_data.sanitise(table(spark, texts)).collect()]
+    assert len(clean) == len(texts) and "Zorbian" not in " ".join(clean)
+
+
 def _labelled(spark, good, bad, column):
     n = len(good)
     documents = table(spark, list(enumerate(good + bad)))
