@@ -4,8 +4,10 @@ A text is the sequence of its runs of five words (shingles). Repeated ones
 are told apart by counting their occurrences. A sketch takes the few shingles
 with the smallest hashes and keeps them in the order of the text, so that it
 is sensitive to edit similarity: the same shingles in another order give
-another sketch. Texts that share one of several sketches are compared by an
-alignment of their shingles in a band as wide as the least similarity allows.
+another sketch. Short texts have few shingles to draw from, so they also get
+the hashes of all their shingles but one or two. Texts that share one of several
+sketches are compared by an alignment of their shingles in a band as wide as the
+least similarity allows.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 16 sketches of 4 shingles: texts at a similarity of 0.8 share one with a probability of 0.9998.
 SKETCHES, SKETCH_SHINGLES = 16, 4
+#: Up to so many shingles, similar texts differ by two at most.
+FEW_SHINGLES = 13
 
 #: Texts in a block, of which a task compares two.
 BLOCK_TEXTS = 256
@@ -33,6 +37,7 @@ BLOCK_TEXTS = 256
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
 
 _PLACES = mix(np.arange(101, 101 + SKETCH_SHINGLES, dtype=np.uint64)) | np.uint64(1)
+_ORDER = mix(np.arange(201, 201 + FEW_SHINGLES, dtype=np.uint64)) | np.uint64(1)
 _HASHED_AT_ONCE = 1 << 22
 
 
@@ -65,6 +70,16 @@ def order_sketches(items: np.ndarray) -> np.ndarray:
     return mix(np.concatenate(out) ^ np.uint64(taken))
 
 
+def short_keys(items: np.ndarray) -> np.ndarray:
+    """Hashes of a short text's ``items``: of all, without any one of them, and without two at the ends."""
+    n = len(items)
+    if not SKETCH_SHINGLES <= n <= FEW_SHINGLES:
+        return np.zeros(0, np.uint64)
+    kept = [items, *(np.delete(items, i) for i in range(n)), items[2:], items[1:-1], items[:-2]]
+    hashed = [(x * _ORDER[: len(x)]).sum(dtype=np.uint64) for x in kept if len(x) >= SKETCH_SHINGLES]
+    return np.unique(mix(np.array(hashed, np.uint64)))
+
+
 def aligned(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that align in order, divided by all shingles of both texts; 0 if surely below ``least``.
 
@@ -109,7 +124,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents, sketches = [], []
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             contents.append(hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest())
-            sketches.append(order_sketches(shingles(words[a:b])).view(np.int64))
+            items = shingles(words[a:b])
+            sketches.append(np.concatenate([order_sketches(items), short_keys(items)]).view(np.int64))
         columns = [batch.column(0), pa.array(contents, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "sketches"])
 
@@ -167,7 +183,9 @@ def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     no task holds more than two blocks of a group.
     """
     group = ["nth", "sketch"]
-    members = sketches.select("doc_id", F.posexplode("sketches").alias("nth", "sketch"))
+    members = sketches.select("doc_id", F.posexplode("sketches").alias("place", "sketch"))
+    # the keys of short texts follow the sketches and match in any order
+    members = members.select("doc_id", F.least("place", F.lit(SKETCHES)).alias("nth"), "sketch")
     sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     members = stored(members.join(sizes, group), "near-members")
     popularity = members.groupBy("doc_id").agg((-F.sum("texts")).alias("rank"))

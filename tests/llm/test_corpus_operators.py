@@ -83,6 +83,20 @@ def test_near_duplicates_form_classes(spark, odd, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_short_near_duplicates_always_meet():
+    def keys(words):
+        items = near_dedup.shingles(np.array(words, np.uint64))
+        sketches = near_dedup.order_sketches(items)
+        return items, {*enumerate(sketches.tolist()), *((16, k) for k in near_dedup.short_keys(items).tolist())}
+
+    r = random.Random(3)
+    for _ in range(2000):
+        words = [r.randrange(1, 1 << 60) for _ in range(r.randrange(8, 16))]
+        changed = r.choice([[*words, 7], [7, *words], [7, *words[1:]], [*words[:-1], 7], [7, *words, 8], [*words, 7, 8]])
+        (a, own), (b, other) = keys(words), keys(changed)
+        assert own & other or not near_dedup.aligned(a, b)
+
+
 def test_reordered_benchmark_texts_are_found(spark, odd, none):
     a, b, c = (sentence(i, 15) for i in (21, 22, 23))
     items = spark.createDataFrame([(1, f"{a} {b} {c}"), (2, "too short"), (3, None)], "item_id long, text string")
