@@ -2,30 +2,32 @@
 
 A tokenizer that splits texts before white space gives a word the same ids
 wherever it stands. So the different words of many texts are encoded once, and
-each worker remembers them. New words of plain letters are encoded many at a
-time, as one row of words; all others on their own.
+each worker remembers them in a few flat arrays. New words of plain letters are
+encoded many at a time, as one row of words; all others on their own.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from operator import methodcaller
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quarry.llm.words import SPACES, text_bytes
 
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
 _UNUSUAL = r"[\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{2064}\x{3000}\x{feff}]"
-#: Words that a worker remembers before it starts afresh (about 60 MB), and the longest of them.
-REMEMBERED, LONGEST = 300_000, 40
+#: Stands for a space in the pieces of ``sentencepiece``.
+PIECE_SPACE = "\u2581"
+#: Words that a worker remembers (about 30 bytes each), and the longest of them.
+REMEMBERED, LONGEST = 600_000, 40
 #: Words encoded as one row, and texts handed to the tokenizer at once.
 _ROW_WORDS, _AT_ONCE = 1000, 20_000
 #: Bytes of text that are encoded together, unless one text is longer.
@@ -34,7 +36,8 @@ PORTION_BYTES = 1 << 21
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
 _IS_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
-_ENDS_SENTENCE = methodcaller("endswith", (".", "!", "?"))
+_ENDS_SENTENCE = np.zeros(256, bool)
+_ENDS_SENTENCE[list(b".!?")] = True
 
 
 def tokenizer_file(path: str | None, name: str) -> str:
@@ -84,70 +87,129 @@ class EncodedTexts:
         return np.insert(self.ids, ends[1:], end_id), np.diff(ends) + 1
 
 
+def _joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids in a row, and the length of each."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+
 class WordEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens; their strings are ordinary text."""
 
     def __init__(self, path: str):
+        self.load(path)
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes, self.met = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.turn = 0
+
+    def load(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for i in range(0, len(texts), _AT_ONCE):
-            part = self.tokenizer.encode_batch_fast(texts[i : i + _AT_ONCE], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in part]
-        return out
-
-    def _encode_rows(self, words: list[str]) -> list[bytes]:
-        """Ids of words that are a space and letters, from texts made of many of them."""
-        rows = [words[i : i + _ROW_WORDS] for i in range(0, len(words), _ROW_WORDS)]
-        out = []
-        for row in rows:
+
+    def encode_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any words in a row, and how many each has."""
+        found = []
+        for i in range(0, len(words), _AT_ONCE):
+            found += [x.ids for x in self.tokenizer.encode_batch_fast(words[i : i + _AT_ONCE], add_special_tokens=False)]
+        return _joined(found)
+
+    def encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that are a space and letters, from texts made of many of them."""
+        parts = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        for i in range(0, len(words), _ROW_WORDS):
+            row = words[i : i + _ROW_WORDS]
             found = self.tokenizer.encode("".join(row), add_special_tokens=False)
             sizes = np.bincount(found.word_ids)
-            if len(sizes) != len(row):  # a letter that the tokenizer takes for something else
-                out += self._encode(row)
-                continue
-            ids, ends = array("I", found.ids).tobytes(), (4 * np.cumsum(sizes)).tolist()
-            out += [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-        return out
-
-    def _encode_new(self, words: list[str]) -> list[bytes]:
-        """Ids of words not met before, which are remembered."""
-        plain = [word for word in words if word[:1] == " " and word[1:].isalpha()]
-        others = list(set(words).difference(plain))
-        new = dict(zip(plain, self._encode_rows(plain), strict=True))
-        new.update(zip(others, self._encode(others), strict=True))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        self.known.update(new if len(max(others, key=len, default="")) <= LONGEST else {w: x for w, x in new.items() if len(w) <= LONGEST})
-        return list(map(new.__getitem__, words))
+            if len(sizes) == len(row):
+                parts.append((np.array(found.ids, np.uint32), sizes))
+            else:  # a letter that the tokenizer takes for something else
+                parts.append(self.encode_pieces(row))
+        return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
+
+    def _remember(self, words: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Adds new words, in place of those not met lately if there are too many."""
+        short = pc.less_equal(pc.binary_length(words), LONGEST).to_numpy(zero_copy_only=False)
+        self.words = pa.concat_arrays([self.words, words.filter(pa.array(short))])
+        self.ids = np.r_[self.ids, ids[np.repeat(short, sizes)]]
+        self.sizes = np.r_[self.sizes, sizes[short].astype(np.int32)]
+        self.met = np.r_[self.met, np.full(int(short.sum()), self.turn, np.int32)]
+        if len(self.words) > REMEMBERED:
+            keep = self.met >= np.partition(self.met, -REMEMBERED // 2)[-REMEMBERED // 2]
+            if keep.all():
+                keep[: len(keep) // 2] = False
+            self.words = self.words.filter(pa.array(keep))
+            self.ids = self.ids[np.repeat(keep, self.sizes)]
+            self.sizes, self.met = self.sizes[keep], self.met[keep]
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of ids, and for each of some different words where its ids start there and how many it has."""
+        self.turn += 1
+        at = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
+        known, new = at >= 0, np.flatnonzero(at < 0)
+        self.met[at[known]] = self.turn
+        pool, sizes, starts = self.ids, np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        sizes[known] = self.sizes[at[known]]
+        starts[known] = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes)[at[known]]
+        if len(new):
+            added = words.take(pa.array(new))
+            plain = pc.match_substring_regex(added, r"^ \pL+$").to_numpy(zero_copy_only=False)
+            order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+            added, count = added.take(pa.array(order)), int(plain.sum())
+            a, b = self.encode_plain(added[:count].to_pylist()), self.encode_pieces(added[count:].to_pylist())
+            ids, lengths = np.r_[a[0], b[0]], np.r_[a[1], b[1]]
+            sizes[new[order]], starts[new[order]] = lengths, len(pool) + np.cumsum(lengths) - lengths
+            pool = np.r_[pool, ids]
+            self._remember(added, ids, lengths)
+        return pool, starts, sizes
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Where texts may be cut into words: before white space, and between a letter and a comma or full stop."""
+        opens = _IS_SPACE[data]
+        opens[1:] &= ~opens[:-1]
+        return opens | _marks_after_letters(data)
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         """All texts of an array; a null text has no words."""
         data, text_bounds = text_bytes(texts)
-        opens = _IS_SPACE[data]
-        opens[1:] &= ~opens[:-1]
-        opens |= _marks_after_letters(data)
+        opens = self.word_starts(data)
         opens[text_bounds[:-1][np.diff(text_bounds) > 0]] = True
         for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _UNUSUAL), False)):
             opens[text_bounds[i] + 1 : text_bounds[i + 1]] = False
         places = np.flatnonzero(opens)
+        ends = np.r_[places[1:], len(data)][: len(places)]
         offsets = pa.py_buffer(np.r_[places, len(data)].astype(np.int64))
         coded = pa.LargeStringArray.from_buffers(len(places), offsets, pa.py_buffer(data)).dictionary_encode()
-        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        found = list(map(self.known.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self._encode_new([words[i] for i in new]), strict=True):
-            found[i] = ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = coded.indices.to_numpy()
+        pool, starts, sizes = self.look_up(coded.dictionary)
         lengths = sizes[which]
-        first = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(lengths) - lengths)
-        ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(first, lengths) + np.arange(int(lengths.sum()))]
-        ends_sentence = np.fromiter(map(_ENDS_SENTENCE, words), bool, len(words))[which]
-        return EncodedTexts(ids, lengths, ends_sentence, np.searchsorted(places, text_bounds))
+        at = np.arange(int(lengths.sum()))
+        at += np.repeat(starts[which] - (np.cumsum(lengths) - lengths), lengths)
+        return EncodedTexts(pool[at], lengths, _ENDS_SENTENCE[data[ends - 1]], np.searchsorted(places, text_bounds))
+
+
+class SentencePieceEncoder(WordEncoder):
+    """Encodes texts that begin with a space as ``sentencepiece`` does without it, since it puts a space first itself.
+
+    Words are cut before spaces only. That gives the ids of whole texts as long
+    as no piece of the vocabulary has a space after another character.
+    """
+
+    def load(self, path: str) -> None:
+        self.tokenizer = SentencePieceProcessor(model_file=path)
+        pieces = (self.tokenizer.id_to_piece(i) for i in range(self.tokenizer.get_piece_size()))
+        self.spaces_lead = not any(PIECE_SPACE in piece.lstrip(PIECE_SPACE) for piece in pieces)
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        opens = _IS_SPACE[data]
+        opens[1:] &= ~opens[:-1]
+        return opens & (data == ord(" ")) & self.spaces_lead
+
+    def encode_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        space = [self.tokenizer.piece_to_id(PIECE_SPACE)]
+        return _joined([x or space for x in self.tokenizer.encode([word[1:] for word in words], num_threads=1)])
+
+    encode_plain = encode_pieces
 
 
 @lru_cache(maxsize=1)
