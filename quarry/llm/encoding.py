@@ -2,7 +2,7 @@
 
 A tokenizer that splits texts before white space gives a word the same ids
 wherever it stands. So the different words of many texts are encoded once, and
-each worker remembers them in a few flat arrays. New words of plain letters are
+each worker remembers them in flat arrays, at a place that the word's hash gives. New words of plain letters are
 encoded many at a time, as one row of words; all others on their own.
 """
 
@@ -20,18 +20,18 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.words import SPACES, text_bytes
+from quarry.llm.words import SPACES, span_hashes, text_bytes
 
 #: Separators beyond ASCII's white space: texts with these are encoded whole.
 _UNUSUAL = r"[\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{2064}\x{3000}\x{feff}]"
 #: Stands for a space in the pieces of ``sentencepiece``.
 PIECE_SPACE = "\u2581"
-#: Words that a worker remembers (about 30 bytes each), and the longest of them.
-REMEMBERED, LONGEST = 600_000, 40
+#: Places for words that a worker remembers, and the most bytes and ids that such a word has.
+SLOT_BITS, LONGEST, MOST_IDS = 21, 40, 8
 #: Words encoded as one row, and texts handed to the tokenizer at once.
 _ROW_WORDS, _AT_ONCE = 1000, 20_000
 #: Bytes of text that are encoded together, unless one text is longer.
-PORTION_BYTES = 1 << 21
+PORTION_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -97,15 +97,16 @@ class WordEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens; their strings are ordinary text."""
 
     def __init__(self, path: str):
-        self.load(path)
-        self.words = pa.array([], pa.large_string())
-        self.ids, self.sizes, self.met = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.turn = 0
+        slots, kind = 1 << SLOT_BITS, np.uint16 if self.load(path) <= 1 << 16 else np.uint32
+        self.hashes, self.sizes = np.zeros(slots, np.uint64), np.zeros(slots, np.uint8)
+        self.ids = np.zeros((slots, MOST_IDS), kind)
 
-    def load(self, path: str) -> None:
+    def load(self, path: str) -> int:
+        """Reads the tokenizer and returns the size of its vocabulary."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        return self.tokenizer.get_vocab_size()
 
     def encode_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of any words in a row, and how many each has."""
@@ -127,41 +128,40 @@ class WordEncoder:
                 parts.append(self.encode_pieces(row))
         return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
 
-    def _remember(self, words: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
-        """Adds new words, in place of those not met lately if there are too many."""
-        short = pc.less_equal(pc.binary_length(words), LONGEST).to_numpy(zero_copy_only=False)
-        self.words = pa.concat_arrays([self.words, words.filter(pa.array(short))])
-        self.ids = np.r_[self.ids, ids[np.repeat(short, sizes)]]
-        self.sizes = np.r_[self.sizes, sizes[short].astype(np.int32)]
-        self.met = np.r_[self.met, np.full(int(short.sum()), self.turn, np.int32)]
-        if len(self.words) > REMEMBERED:
-            keep = self.met >= np.partition(self.met, -REMEMBERED // 2)[-REMEMBERED // 2]
-            if keep.all():
-                keep[: len(keep) // 2] = False
-            self.words = self.words.filter(pa.array(keep))
-            self.ids = self.ids[np.repeat(keep, self.sizes)]
-            self.sizes, self.met = self.sizes[keep], self.met[keep]
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A row of ids, and for each of some different words where its ids start there and how many it has."""
-        self.turn += 1
-        at = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
-        known, new = at >= 0, np.flatnonzero(at < 0)
-        self.met[at[known]] = self.turn
-        pool, sizes, starts = self.ids, np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        sizes[known] = self.sizes[at[known]]
-        starts[known] = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes)[at[known]]
-        if len(new):
-            added = words.take(pa.array(new))
-            plain = pc.match_substring_regex(added, r"^ \pL+$").to_numpy(zero_copy_only=False)
-            order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
-            added, count = added.take(pa.array(order)), int(plain.sum())
-            a, b = self.encode_plain(added[:count].to_pylist()), self.encode_pieces(added[count:].to_pylist())
-            ids, lengths = np.r_[a[0], b[0]], np.r_[a[1], b[1]]
-            sizes[new[order]], starts[new[order]] = lengths, len(pool) + np.cumsum(lengths) - lengths
-            pool = np.r_[pool, ids]
-            self._remember(added, ids, lengths)
-        return pool, starts, sizes
+        plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        order, count = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)], int(plain.sum())
+        words = words.take(pa.array(order))
+        parts = self.encode_plain(words[:count].to_pylist()), self.encode_pieces(words[count:].to_pylist())
+        ids, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
+        sizes, starts = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        sizes[order], starts[order] = lengths, np.cumsum(lengths) - lengths
+        return ids, starts, sizes
+
+    def look_up(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has; new words take the places of older ones."""
+        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        known = (self.hashes[slot] == hashes) & (hashes != 0)
+        lengths, starts = self.sizes[slot].astype(np.int64), slot * MOST_IDS
+        unknown = np.flatnonzero(~known)
+        coded = words.take(pa.array(unknown)).dictionary_encode()
+        which = coded.indices.to_numpy()
+        new, first, sizes = self._encode_new(coded.dictionary)
+        lengths[unknown], starts[unknown] = sizes[which], first[which]
+        at = np.arange(int(lengths.sum()))
+        at += np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+        old = np.repeat(known, lengths)
+        ids = np.empty(len(at), np.uint32)
+        ids[old], ids[~old] = self.ids.reshape(-1)[at[old]], new[at[~old]]
+        short = unknown[(hashes[unknown] != 0) & (lengths[unknown] <= MOST_IDS)]
+        self.hashes[slot[short]] = hashes[short]
+        short = short[self.hashes[slot[short]] == hashes[short]]  # one of those that share a place
+        self.sizes[slot[short]] = lengths[short]
+        for i in range(MOST_IDS):
+            longer = short[lengths[short] > i]
+            self.ids[slot[longer], i] = new[starts[longer] + i]
+        return ids, lengths
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
         """Where texts may be cut into words: before white space, and between a letter and a comma or full stop."""
@@ -178,14 +178,13 @@ class WordEncoder:
             opens[text_bounds[i] + 1 : text_bounds[i + 1]] = False
         places = np.flatnonzero(opens)
         ends = np.r_[places[1:], len(data)][: len(places)]
-        offsets = pa.py_buffer(np.r_[places, len(data)].astype(np.int64))
-        coded = pa.LargeStringArray.from_buffers(len(places), offsets, pa.py_buffer(data)).dictionary_encode()
-        which = coded.indices.to_numpy()
-        pool, starts, sizes = self.look_up(coded.dictionary)
-        lengths = sizes[which]
-        at = np.arange(int(lengths.sum()))
-        at += np.repeat(starts[which] - (np.cumsum(lengths) - lengths), lengths)
-        return EncodedTexts(pool[at], lengths, _ENDS_SENTENCE[data[ends - 1]], np.searchsorted(places, text_bounds))
+        words = pa.LargeStringArray.from_buffers(
+            len(places), pa.py_buffer(np.r_[places, len(data)].astype(np.int64)), pa.py_buffer(data)
+        )
+        hashes = span_hashes(data, places, ends)
+        hashes[ends - places > LONGEST] = 0  # not to be remembered
+        ids, lengths = self.look_up(words, hashes)
+        return EncodedTexts(ids, lengths, _ENDS_SENTENCE[data[ends - 1]], np.searchsorted(places, text_bounds))
 
 
 class SentencePieceEncoder(WordEncoder):
@@ -195,10 +194,11 @@ class SentencePieceEncoder(WordEncoder):
     as no piece of the vocabulary has a space after another character.
     """
 
-    def load(self, path: str) -> None:
+    def load(self, path: str) -> int:
         self.tokenizer = SentencePieceProcessor(model_file=path)
-        pieces = (self.tokenizer.id_to_piece(i) for i in range(self.tokenizer.get_piece_size()))
-        self.spaces_lead = not any(PIECE_SPACE in piece.lstrip(PIECE_SPACE) for piece in pieces)
+        size = self.tokenizer.get_piece_size()
+        self.spaces_lead = not any(PIECE_SPACE in self.tokenizer.id_to_piece(i).lstrip(PIECE_SPACE) for i in range(size))
+        return size
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
         opens = _IS_SPACE[data]

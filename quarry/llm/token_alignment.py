@@ -134,11 +134,11 @@ def _spelled_right(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray,
 
 def align(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> Alignment:
     """Aligns the tokens of texts; null and empty ones have none, nor has a text that its tokens don't spell."""
-    filled = pc.if_else(pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0), texts, None)
-    spaced = pc.fill_null(pc.binary_join_element_wise("", filled, " "), "")
+    spaced = pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ")
     data, ends = text_bytes(spaced)
     sides = [(v, *v.tokens(spaced)) for v in (first, second)]
     right = np.logical_and(*(_spelled_right(v, ids, bounds, data, ends) for v, ids, bounds in sides))
+    right &= np.diff(ends) > 1
     frames = []
     for v, ids, bounds in sides:
         text = np.repeat(np.arange(len(right)), np.diff(bounds))

@@ -30,7 +30,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
 
 
@@ -57,6 +58,23 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = True) -> np.ndarray:
+    """Hashes of spans of bytes that follow each other; A-Z count as a-z unless ``exact``."""
+    values = _EXACT_VALUES if exact else _BYTE_VALUES
+    hashes = np.empty(len(starts), np.uint64)
+    begin = 0
+    while begin < len(starts):
+        end = max(begin + 1, int(np.searchsorted(ends, starts[begin] + _BLOCK_BYTES, "right")))
+        low, high = starts[begin], ends[end - 1]
+        powers, inverses = _powers(max(_BLOCK_BYTES, 1 << int(high - low - 1).bit_length()))
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(values[data[low:high]] * powers[: high - low], out=sums[1:])
+        a, b = starts[begin:end] - low, ends[begin:end] - low
+        hashes[begin:end] = (sums[b] - sums[a]) * inverses[a]
+        begin = end
+    return mix(hashes)
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start and end.
 
@@ -76,18 +94,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, separators: bytes = SPACES) -
     last[:-1] &= ~inside[1:]
     last[edges - 1] |= inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    begin = 0
-    while begin < len(starts):
-        end = max(begin + 1, int(np.searchsorted(ends, starts[begin] + _BLOCK_BYTES, "right")))
-        low, high = starts[begin], ends[end - 1]
-        powers, inverses = _powers(max(_BLOCK_BYTES, 1 << int(high - low - 1).bit_length()))
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low:high]] * powers[: high - low], out=sums[1:])
-        a, b = starts[begin:end] - low, ends[begin:end] - low
-        hashes[begin:end] = (sums[b] - sums[a]) * inverses[a]
-        begin = end
-    return mix(hashes), np.searchsorted(starts, text_bounds)
+    return span_hashes(data, starts, ends, exact=False), np.searchsorted(starts, text_bounds)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -92,6 +92,13 @@ def test_several_portions_share_their_counts(files):
     assert sorted(highest) == [2, 2, 4]
 
 
+def test_slices_of_a_table(files):
+    column = pa.array(["é ü", None, "the cat", "a"])
+    whole = T.align(column, *T.vocabularies(*files))
+    parts = [T.align(column[i : i + 1], *T.vocabularies(*files)) for i in range(4)]
+    assert [i for part in parts for i in part.a] == whole.a.tolist()
+
+
 def test_no_documents(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert T.aligned_tokens(empty, *files).count() == 0
