@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import fresh_dir
@@ -41,16 +41,32 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
-def sample_texts(documents: DataFrame, ids: DataFrame, rows: int, chars: int) -> list:
-    """Rows (text, and the other columns of ``ids``) of at most ``rows`` documents.
+def spread_pieces(chars: int, pieces: int = 16) -> Column:
+    """The text, or if it is longer than ``chars``, that much of it in pieces from all over, divided by spaces."""
+    size, length = chars // pieces, F.length("text")
+    starts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: (i * (length - size) / (pieces - 1)).cast("int") + 1)
+    spread = F.array_join(F.transform(starts, lambda start: F.substring(F.col("text"), start, F.lit(size))), " ")
+    return F.when(length <= chars, F.col("text")).otherwise(spread)
 
-    A model is fitted on the driver from this sample; ``rows`` and ``chars``
-    bound it whatever the size of the corpus. Documents are picked by the
-    order of their hashed id, so that the same ones are picked each time.
+
+def different_words() -> Column:
+    """Every word of the text once, divided by spaces; words are divided by ASCII characters that are no letters."""
+    return F.array_join(F.array_distinct(F.split("text", r"[\x00-@\[-`{-\x7F]+")), " ")
+
+
+def sample_texts(documents: DataFrame, ids: DataFrame, rows: int, text: Column, by: str) -> list:
+    """Rows (text, and the other columns of ``ids``) of at most ``rows`` documents for each value of ``by``.
+
+    A model is fitted on the driver from this sample. ``rows`` bounds it
+    whatever the size of the corpus, and ``text`` says what is taken of each
+    text. Documents are picked by the order of their hashed id, so that the
+    same ones are picked each time, and those of all values in one pass.
     """
-    picked = ids.where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = documents.where(F.length("text") > 0).select("doc_id", F.substring("text", 1, chars).alias("text"))
-    return texts.join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect()
+    order = Window.partitionBy(by).orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = ids.where(F.col("doc_id").isNotNull()).distinct().withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= rows)
+    texts = documents.where(F.length("text") > 0).select("doc_id", "text")
+    found = texts.join(F.broadcast(picked.drop("_nth")), "doc_id").withColumn("text", text)
+    return found.orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect()
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:

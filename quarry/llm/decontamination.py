@@ -9,7 +9,7 @@ document is contaminated by a benchmark text when tiles cover enough of it.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read, stored
-from quarry.llm.words import shingle_hashes, word_hashes
+from quarry.llm.words import RunningHashes, shingle_hashes, word_hashes
 
 #: The shortest tile, and the share of a benchmark text's words that tiles must cover.
 TILE_WORDS = 5
@@ -66,59 +66,63 @@ def _seeded_parts(sieve: np.ndarray):
     return find
 
 
-def tiles(text: list[int], places: list[int], item: list[int], least: int = TILE_WORDS) -> list[tuple[int, int, int]]:
+def _free_ahead(free: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each word, how many unmarked ones follow without a gap, itself included."""
+    ends = np.flatnonzero(~free | np.r_[places[1:] != places[:-1] + 1, True])
+    at = np.arange(len(free))
+    end = ends[np.searchsorted(ends, at)]
+    return end - at + free[end]
+
+
+def tiles(text: np.ndarray, places: np.ndarray, item: np.ndarray, least: int = TILE_WORDS) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (place in the text, place in the item, words) of each tile.
 
+    The longest match of unmarked words is marked first, of equally long ones
+    the first in the text and then in the item, down to ``least`` words.
     ``places`` tells where the words of ``text`` stand, so that a tile never
-    bridges a gap. Each pass hashes all unmarked runs of the current length
-    (Karp and Rabin), marks what matches as far as it extends, longest first,
-    and halves the length when nothing is left to find.
+    bridges a gap. Running hashes tell whether there is any match of a length,
+    so the longest is found by halving; pairs of places are never all compared,
+    also where one word is repeated again and again.
     """
-    free_text, free_item = [True] * len(text), [True] * len(item)
-    found = []
-
-    def runs(free: list[bool], at: list[int], length: int) -> Iterator[int]:
-        start = 0
-        for i in range(len(free)):
-            if not free[i] or (i > start and at[i] != at[i - 1] + 1):
-                start = i if free[i] else i + 1
-            if i - start + 1 >= length:
-                yield i - length + 1
-
-    in_item = list(range(len(item)))
-    length = max(least, min(len(item), len(text)))
-    while True:
-        table = defaultdict(list)
-        for j in runs(free_item, in_item, length):
-            table[hash(tuple(item[j : j + length]))].append(j)
-        matches = []
-        for i in runs(free_text, places, length) if table else ():
-            for j in table.get(hash(tuple(text[i : i + length])), ()):
-                n = 0
-                while (
-                    i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]
-                    and free_text[i + n] and free_item[j + n] and places[i + n] == places[i] + n
-                ):
-                    n += 1
-                if n >= length:
-                    matches.append((-n, i, j))
-        for n, i, j in sorted(matches):
-            if all(free_text[i : i - n]) and all(free_item[j : j - n]):
-                found.append((places[i], j, -n))
-                free_text[i : i - n] = free_item[j : j - n] = [False] * -n
-        if length == least:
-            # what overlapped a longer tile may still hold a run of the least length
-            if not matches:
-                return found
-        else:
-            length = max(least, length // 2)
+    sides = [(RunningHashes(x), np.ones(len(x), bool), at) for x, at in ((text, places), (item, np.arange(len(item))))]
+    found, most = [], min(len(text), len(item))
+
+    def runs(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and hashes of all unmarked runs of a length, in both texts."""
+        starts = [np.flatnonzero(ahead >= length) for ahead in aheads]
+        return [(x, hashes.at(x, length)) for x, (hashes, *_) in zip(starts, sides, strict=True)]
+
+    while most >= least:
+        aheads = [_free_ahead(free, at) for _, free, at in sides]
+        low, high = least - 1, min(most, *(int(ahead.max(initial=0)) for ahead in aheads))
+        while low < high:
+            middle = (low + high + 1) // 2
+            (_, a), (_, b) = runs(middle)
+            low, high = (middle, high) if len(a) and np.isin(b, a).any() else (low, middle - 1)
+        if low < least:
+            break
+        (a_at, a), (b_at, b) = runs(low)
+        waiting = defaultdict(deque)
+        for j, value in zip(b_at.tolist(), b.tolist(), strict=True):
+            waiting[value].append(j)
+        shared, marked_to = np.isin(a, b), 0
+        for i, value in zip(a_at[shared].tolist(), a[shared].tolist(), strict=True):
+            partners = waiting[value]
+            while i >= marked_to and partners:
+                j = partners.popleft()
+                if sides[1][1][j : j + low].all() and np.array_equal(text[i : i + low], item[j : j + low]):
+                    found.append((int(places[i]), j, low))
+                    sides[0][1][i : i + low] = sides[1][1][j : j + low] = False
+                    marked_to = i + low
+        most = low - 1
+    return found
 
 
 def _tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            found = tiles(r["words"], r["places"], r["item_words"])
+            found = tiles(*(np.array(r[c], np.int64) for c in ("words", "places", "item_words")))
             covered = sum(n for *_, n in found)
             spans = [{"start": a, "item_start": b, "words": n} for a, b, n in sorted(found)]
             rows.append(

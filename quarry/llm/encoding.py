@@ -27,11 +27,11 @@ _UNUSUAL = r"[\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{2
 #: Stands for a space in the pieces of ``sentencepiece``.
 PIECE_SPACE = "\u2581"
 #: Places for words that a worker remembers, and the most bytes and ids that such a word has.
-SLOT_BITS, LONGEST, MOST_IDS = 21, 40, 8
+SLOT_BITS, LONGEST, MOST_IDS = 20, 40, 8
 #: Words encoded as one row, and texts handed to the tokenizer at once.
 _ROW_WORDS, _AT_ONCE = 1000, 20_000
 #: Bytes of text that are encoded together, unless one text is longer.
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 19
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True

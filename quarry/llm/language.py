@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.corpus import body, fold, read, sample_texts
+from quarry.llm.corpus import body, fold, read, sample_texts, spread_pieces
 from quarry.llm.words import text_bytes
 
 FOLDS = 5
@@ -139,17 +139,16 @@ def fit_network(
 
 
 def learn_languages(documents: DataFrame, rows: int = 600, chars: int = 1024) -> ByteNetwork:
-    """Trains on at most ``rows`` documents of each language, ``chars`` of each.
+    """Trains on at most ``rows`` documents of each language.
 
+    Of texts longer than ``chars``, pieces from all over are learnt from.
     Documents of fold 0 and those without a language are left out. The number
     of languages must be small, as it is for any classifier. If there is none,
     all texts are ``und``.
     """
     known = documents.where(fold("doc_id", FOLDS) != 0).where("lang IS NOT NULL").select("doc_id", "lang")
-    examples = []
-    for (name,) in known.select("lang").distinct().orderBy("lang").collect():
-        picked = known.where(F.col("lang") == name).distinct()
-        examples += sample_texts(documents.select("doc_id", "text"), picked, rows, chars)
+    examples = sample_texts(documents.select("doc_id", "text"), known, rows, spread_pieces(chars), by="lang")
+    examples.sort(key=lambda r: r.lang)
     if not examples:
         return fit_network([" "], ["und"], epochs=1)
     return fit_network([r.text for r in examples], [r.lang for r in examples])

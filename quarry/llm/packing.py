@@ -134,7 +134,7 @@ def packed(documents: DataFrame, tokenizer: str) -> DataFrame:
     ``doc_tokens``, ``sequence_id`` and ``offset`` (the piece's place in its
     sequence). Documents keep the order of their ids, also from one sequence
     to the next; rows that repeat an id are packed one after the other. About
-    two megabytes of text are planned together. Sequences are meant to be
+    half a megabyte of text is planned together. Sequences are meant to be
     padded to 1024, but for those of 512, which are stored as they are.
     ``doc_id`` must be an integer; other columns are ignored. ``tokenizer`` is
     the path of a ``tokenizers`` file that every worker can read.

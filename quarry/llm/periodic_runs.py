@@ -8,7 +8,7 @@ on its own. Every run of an octave's periods covers a boundary of its tile's
 grid, where a Z-function shows the periods and how far they reach. What tiles
 see of a run is stitched together by document and period.
 
-Tiles in which no group of words comes again at a distance of the octave hold
+Tiles in which words nowhere go three times through a period of the octave hold
 no run and are never made.
 """
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.llm.corpus import stored
-from quarry.llm.words import SPACES, mix, text_bytes
+from quarry.llm.words import SPACES, RunningHashes, packed_values, text_bytes, unpacked_values
 
 #: A run has at least so many words, and goes so often through its period.
 LEAST_WORDS, LEAST_TURNS = 6, 4
@@ -37,7 +36,6 @@ TILE_WORDS, TILE_PERIODS = 4096, 64
 #: Bytes of text that are looked through at once.
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
 
@@ -50,36 +48,28 @@ _FOUND_SCHEMA = (
 )
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
-        powers = np.full(n, factor, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
-
-
 def repeated_groups(words: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarray]:
-    """Boundaries (multiples of 2**octave) and distances, where a group of words comes again.
+    """Boundaries (multiples of 2**octave) from which on words go three times through a period of the octave.
 
-    A group has twice the octave's first period. Distances are those of the
-    octave. Groups are compared by their running hashes, so that none that is
-    repeated is missed; a few others may be among them.
+    Returns the boundaries and the periods. Words are compared by running hashes:
+    first a group of the length of the octave's longest period with all that
+    follow at a distance of the octave, then, for the few that are equal, all
+    words of two periods. None is missed; a few others may be among them.
     """
     step = 1 << octave
     count = len(words) - 2 * step + 1
     if count <= step:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    powers, inverses = _powers(1 << int(len(words)).bit_length())
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(mix(words.astype(np.uint64) + np.uint64(1)) * powers[: len(words)], out=sums[1:])
+    hashes = RunningHashes(words)
     groups = np.zeros(-(-count // step) * step, np.uint64)
-    groups[:count] = (sums[2 * step :] - sums[:count]) * inverses[:count]
+    groups[:count] = (hashes.sums[2 * step :] - hashes.sums[:count]) * hashes.inverses[:count]
     groups = groups.reshape(-1, step)
     cell, more = np.nonzero(groups[1:] == groups[:-1, :1])
-    there = (cell + 1) * step + more < count
-    return cell[there] * step, more[there] + step
+    at, period = cell * step, more + step
+    fits = at + 3 * period <= len(words)
+    at, period = at[fits], period[fits]
+    same = hashes.at(at, 2 * period) == hashes.at(at + period, 2 * period)
+    return at[same], period[same]
 
 
 def z_function(words: list[int]) -> list[int]:
@@ -126,7 +116,7 @@ def periodic_stretches(words: np.ndarray, octave: int, margin: int = 0) -> list[
         reach[0] = 0
         shorter = np.maximum.accumulate(reach)
         for period in periods.tolist():
-            if z[period] < 2 * step or shorter[period - 1] >= 2 * period:  # another hash, or a multiple of a period
+            if z[period] < 2 * period or shorter[period - 1] >= 2 * period:  # another hash, or a multiple of a period
                 continue
             stop = at + period + _agree(words[at:], words[at + period :])
             start = at - _agree(words[:at][::-1], words[: at + period][::-1][:at]) if at else 0
@@ -150,7 +140,7 @@ def _tiles(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, in
         tile = max(TILE_WORDS, TILE_PERIODS * step)
         at, distance = repeated_groups(words, octave)
         text = np.searchsorted(starts, at, "right") - 1
-        inside = at + distance + 2 * step <= starts[text + 1]
+        inside = at + 3 * distance <= starts[text + 1]
         text, at = text[inside], at[inside]
         for i, number in sorted(set(zip(text.tolist(), ((at - starts[text]) // tile).tolist(), strict=True))):
             core = number * tile
@@ -195,7 +185,7 @@ def _rows(part: pa.RecordBatch, row: int) -> list[dict]:
     line[gaps] = 32
     line, cuts = memoryview(line[inside]), np.r_[0, np.cumsum(inside)][ends].tolist()
     tiles = [
-        {"row": row + i, "octave": octave, "at": at, "margin": margin, "words": tile.tobytes()}
+        {"row": row + i, "octave": octave, "at": at, "margin": margin, "words": packed_values(tile)}
         for i, octave, at, margin, tile in _tiles(words.to_numpy(), starts)
     ]
     tiled = {tile["row"] for tile in tiles}
@@ -216,7 +206,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for tile in batch.to_pylist():
-            words = np.frombuffer(tile["words"], np.int32)
+            words = unpacked_values(tile["words"], np.int32)
             for start, stop, period in periodic_stretches(words, tile["octave"], tile["margin"]):
                 out.append((tile["row"], period, start + tile["at"], stop + tile["at"]))
         columns = zip(*out, strict=True) if out else [[]] * 4

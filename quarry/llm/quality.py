@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.corpus import fold, read, sample_texts
+from quarry.llm.corpus import fold, read, sample_texts, spread_pieces
 from quarry.llm.words import text_bytes
 
 BLOCK_BYTES = 2048
@@ -93,7 +93,9 @@ def fit_quality(texts: list[str], labels: list[int]) -> QualityModel:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = 3000, chars: int = 16_384) -> QualityModel:
-    """Fits on at most ``rows`` good and ``rows`` bad labelled documents, ``chars`` of each.
+    """Fits on at most ``rows`` good and ``rows`` bad labelled documents.
+
+    Of texts longer than ``chars``, pieces from all over are learnt from.
 
     Documents of fold 0 are never learnt from. Rows without a label are
     ignored. Both classes then weigh in the curve as often as they occur
@@ -101,9 +103,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = 3000, cha
     the same score: 0.5, or 0.27 if all labelled ones are bad.
     """
     known = labels.where(fold("doc_id", FOLDS) != 0).where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-    picked = []
-    for quality in (0, 1):
-        picked += sample_texts(documents, known.where(F.col("quality") == quality), rows, chars)
+    picked = sample_texts(documents, known, rows, spread_pieces(chars), by="quality")
     share = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     if len({r.quality for r in picked}) < 2:  # nothing to compare with: all texts get the same score
         return QualityModel(b" " * 8, b" " * 8, 0.0, 0.0 if 1 in share or not share else -1.0)

@@ -25,11 +25,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
 
 from quarry.llm.corpus import read, stored
 from quarry.llm.encoding import PIECE_SPACE, SentencePieceEncoder, WordEncoder, tokenizer_file
-from quarry.llm.words import mix, text_bytes
+from quarry.llm.words import mix, packed_values, text_bytes, unpacked_values
 
 #: Bytes of text that are aligned at once, and that make up a portion.
 SLICE_BYTES, PORTION_BYTES = 1 << 20, 1 << 23
@@ -196,14 +195,6 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.r_[first, len(values)])
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return ZstdCompressor(1).compress(np.ascontiguousarray(values))
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(ZstdDecompressor().decompress(data), kind)
-
-
 class _Portion:
     """Documents aligned so far, and which pairs of ids each holds."""
 
@@ -240,10 +231,10 @@ class _Portion:
         order = np.argsort(block, kind="stable")
         numbers, sizes = _runs(block[order])
         for number, part in zip(numbers.tolist(), np.split(order, np.cumsum(sizes)[:-1]), strict=True):
-            sent = {"pairs": _packed(np.diff(pairs[part], prepend=0)), "holders": _packed(holders[part])}
+            sent = {"pairs": packed_values(np.diff(pairs[part], prepend=0)), "holders": packed_values(holders[part])}
             yield {"portion": portion, "block": number} | sent
         docs = pa.concat_arrays(self.docs).to_pylist()
-        yield {"portion": portion, "docs": docs, "steps": _packed(steps), "times": _packed(times)}
+        yield {"portion": portion, "docs": docs, "steps": packed_values(steps), "times": packed_values(times)}
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
@@ -280,8 +271,8 @@ def _counted(second_size: int):
     """
 
     def count(sent: pa.Table) -> pa.Table:
-        pairs = [np.cumsum(_unpacked(x, np.int64)) for x in sent["pairs"].to_pylist()]
-        holders = np.concatenate([_unpacked(x, np.int64) for x in sent["holders"].to_pylist()])
+        pairs = [np.cumsum(unpacked_values(x, np.int64)) for x in sent["pairs"].to_pylist()]
+        holders = np.concatenate([unpacked_values(x, np.int64) for x in sent["holders"].to_pylist()])
         together = np.concatenate(pairs)
         order = np.argsort(together)
         known, times = _runs(together[order])
@@ -293,7 +284,7 @@ def _counted(second_size: int):
             {
                 "portion": pa.array([*sent["portion"].to_pylist(), None], pa.int64()),
                 "pairs": pa.array([*sent["pairs"].to_pylist(), None], pa.binary()),
-                "counts": pa.array([*(_packed(counts[np.searchsorted(known, x)]) for x in pairs), None], pa.binary()),
+                "counts": pa.array([*(packed_values(counts[np.searchsorted(known, x)]) for x in pairs), None], pa.binary()),
                 "ids": pa.array([*empty, ids], pa.list_(pa.int64())),
                 "highest": pa.array([*empty, highest], pa.list_(pa.int64())),
             }
@@ -308,12 +299,12 @@ def _summed(highest: np.ndarray, second_size: int):
     def add(portion: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = portion.to_pylist()
         none = np.zeros(0, np.int64)
-        pairs = np.concatenate([none, *(np.cumsum(_unpacked(x, np.int64)) for x in answers["pairs"].to_pylist())])
-        counts = np.concatenate([none, *(_unpacked(x, np.int64) for x in answers["counts"].to_pylist())])
+        pairs = np.concatenate([none, *(np.cumsum(unpacked_values(x, np.int64)) for x in answers["pairs"].to_pylist())])
+        counts = np.concatenate([none, *(unpacked_values(x, np.int64) for x in answers["counts"].to_pylist())])
         order = np.argsort(pairs)
         counts, best = counts[order], (counts == highest[pairs // second_size])[order]
-        document, place = np.divmod(np.cumsum(_unpacked(row["steps"], np.int64)), max(1, len(pairs)))
-        times = _unpacked(row["times"], np.uint32).astype(np.int64)
+        document, place = np.divmod(np.cumsum(unpacked_values(row["steps"], np.int64)), max(1, len(pairs)))
+        times = unpacked_values(row["times"], np.uint32).astype(np.int64)
         owners, held = _runs(document)
         begin = np.cumsum(held) - held
         docs = pa.Table.from_pylist(row["docs"], schema=pa.schema(list(_DOC)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.corpus import fold, read, sample_texts
+from quarry.llm.corpus import different_words, fold, read, sample_texts
 from quarry.llm.words import NOT_LETTERS, word_hashes
 
 FOLDS, HELD_OUT = 4, 2
@@ -93,20 +93,21 @@ def fit_toxicity(
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, prior: float | None = None, rows: int = 4000, chars: int = 16_384
+    documents: DataFrame, labels: DataFrame, prior: float | None = None, rows: int = 4000
 ) -> ToxicityModel:
-    """Fits on at most ``rows`` confirmed toxic and ``rows`` unlabelled documents, ``chars`` of each.
+    """Fits on all words of at most ``rows`` confirmed toxic and ``rows`` unlabelled documents.
 
     Documents of fold 2 are left out. ``prior`` is the share of toxic text in
     the corpus; by default the share among the labelled documents. Without any
     toxic example every text gets a score of 0.001.
     """
     known = labels.where(fold("doc_id", FOLDS) != HELD_OUT).where("toxic IN (0, 1)")
-    toxic = sample_texts(documents, known.where("toxic = 1").select("doc_id").distinct(), rows, chars)
+    toxic = sample_texts(documents, known.where("toxic = 1").select("doc_id", "toxic"), rows, different_words(), by="toxic")
     if not toxic:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(0.001 / 0.999)))
     anything = documents.where(fold("doc_id", FOLDS) != HELD_OUT).select("doc_id").distinct()
-    unlabelled = sample_texts(documents, anything, rows, chars)
+    anything = anything.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn("toxic", F.lit(None).cast("int"))
+    unlabelled = sample_texts(documents, anything, rows, different_words(), by="toxic")
     if prior is None:
         prior = known.agg(F.avg("toxic")).first()[0]
     return fit_toxicity([r.text for r in toxic], [r.text for r in unlabelled], min(max(prior, 0.001), 0.9))

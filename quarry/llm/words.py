@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 SPACES = bytes([9, 10, 11, 12, 13, 32])
 #: Every ASCII byte that is not a letter; bytes of non-ASCII characters count as letters.
@@ -35,7 +36,7 @@ _BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's powers 0 to n - 1, and their inverses, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
@@ -47,6 +48,32 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+class RunningHashes:
+    """Hashes of any run of 64-bit values, from two sums each (Karp and Rabin).
+
+    Equal runs have equal hashes; others hardly ever do, and must be compared
+    where it matters.
+    """
+
+    def __init__(self, values: np.ndarray):
+        n = len(values)
+        powers, self.inverses = _powers(1 << n.bit_length())
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(mix(values.astype(np.uint64) + np.uint64(1)) * powers[:n], out=self.sums[1:])
+
+    def at(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        return (self.sums[starts + length] - self.sums[starts]) * self.inverses[starts]
+
+
+def packed_values(values: np.ndarray) -> bytes:
+    """The values of an array, compressed."""
+    return ZstdCompressor(1).compress(np.ascontiguousarray(values))
+
+
+def unpacked_values(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(ZstdDecompressor().decompress(data), kind)
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts and ends."""
     if isinstance(texts, pa.ChunkedArray):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, exact_dedup, language, language_model, near_dedup, packing
+from quarry.llm import corpus, decontamination, exact_dedup, language, language_model, near_dedup, packing
 from quarry.llm import personal_data, quality, token_files, toxicity
 from quarry.llm.encoding import WordEncoder, tokenizer_file
 
@@ -107,6 +108,46 @@ def test_reordered_benchmark_texts_are_found(spark, odd, none):
     assert decontamination.contaminated(documents, items.limit(0)).count() == 0
 
 
+def plain_tiles(text: list[int], places: list[int], item: list[int]) -> list[tuple[int, int, int]]:
+    """Greedy string tiling that compares every pair of places for every tile."""
+    free, free_item, found = [True] * len(text), [True] * len(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while (
+                    i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]
+                    and free[i + n] and free_item[j + n] and places[i + n] == places[i] + n
+                ):
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < 5:
+            return found
+        found.append((places[i], j, n))
+        free[i : i + n] = free_item[j : j + n] = [False] * n
+
+
+def test_tiles_equal_those_of_a_plain_version():
+    r = random.Random(7)
+    for _ in range(300):
+        words = r.choice([1, 2, 3, 9])
+        text, item = ([r.randrange(words) for _ in range(r.randrange(40))] for _ in range(2))
+        text += item[: r.randrange(len(item) + 1)]
+        places = np.cumsum([r.random() < 0.9 or 3 for _ in text]).astype(int).tolist()
+        assert decontamination.tiles(np.array(text, int), np.array(places, int), np.array(item, int)) == plain_tiles(text, places, item)
+
+
+def test_repetitive_texts_take_seconds(spark):
+    items = spark.createDataFrame([(1, "again " * 1000 + "other"), (2, "ab " * 40)], "item_id long, text string")
+    documents = table(spark, [(1, "again " * 100_000), (2, "ab ba " * 50_000)])
+    begin = time.monotonic()
+    (found,) = decontamination.contaminated(documents, items).collect()
+    assert (found.doc_id, found.item_id, [t.words for t in found.tiles]) == (1, 1, [1000])
+    assert time.monotonic() - begin < 30
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_get_the_ids_of_whole_texts(name):
     r = random.Random(2)
@@ -259,6 +300,22 @@ def test_quality_and_toxicity_on_held_out_texts(spark, odd, none):
     assert toxicity.score_toxicity(odd, toxicity.learn_toxicity(none, labels.limit(0))).where("toxicity > 0.01").count() == 0
 
 
+def test_a_word_at_the_end_of_long_texts_is_learnt(spark):
+    clean = [f"{sentence(i, 40)} " * 100 for i in range(200)]  # 20,000 characters, few different words
+    rude = [f"{sentence(1000 + i, 40)} " * 100 + "blorgface" for i in range(200)]
+    documents, labels = _labelled(spark, rude, clean, "toxic")
+    scores = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels)).collect()
+    assert np.mean([(r.toxicity >= 0.3) == (r.doc_id < 200) for r in scores]) > 0.97
+
+
+def test_pieces_come_from_all_over(spark):
+    texts = ["short", "".join(chr(0x4E00 + i) for i in range(5000))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(corpus.spread_pieces(160).alias("t")).collect()
+    assert rows[0].t == "short"
+    pieces = rows[1].t.split(" ")
+    assert [len(p) for p in pieces] == [10] * 16 and pieces[0] == texts[1][:10] and pieces[-1] == texts[1][-10:]
+
+
 def test_languages_on_held_out_texts(spark, odd):
     alphabets = {"aa": "abcde", "bb": "fghij", "cc": "éèàçê"}
     rows = []
