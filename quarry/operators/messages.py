@@ -183,3 +183,50 @@ def late_share(records: DataFrame, length: str = "1 hour", lag_minutes: float =
             (F.coalesce("late", F.lit(0)) / F.col("records")).cast("double").alias("share"),
         )
     )
+
+
+def latest_per_key(records: DataFrame) -> DataFrame:
+    """The current record of each topic and key, deletions (null values) included.
+
+    The latest is the one with the largest time stamp, then partition, then
+    offset. Applied to its own results and further records, this gives the
+    current records of them all, whatever the order; a deletion stays, so that
+    an older record cannot bring its key back.
+    """
+    order = ("timestamp", "partition", "offset")
+    latest = F.max(F.struct(*order, "value")).alias("r")
+    keyed = records.filter(F.col("key").isNotNull())
+    return keyed.groupBy("topic", "key").agg(latest).select("topic", "key", "r.value", *[f"r.{c}" for c in order])
+
+
+def single_record_sessions(records: DataFrame) -> DataFrame:
+    """Each record with a key as a session of its own, to be joined by :func:`joined_sessions`."""
+    return records.filter(F.col("key").isNotNull()).select(
+        "topic",
+        "key",
+        F.col("timestamp").alias("session_start"),
+        F.col("timestamp").alias("session_end"),
+        F.lit(1).cast("bigint").alias("records"),
+    )
+
+
+def joined_sessions(sessions: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Sessions of each topic and key, with those at most ``gap_minutes`` apart made one.
+
+    Sessions that begin in the same span of that length always belong together;
+    they are joined first, before any shuffle, so that what is left of a busy
+    key depends on the time it covers and not on its records.
+    """
+    span = gap_minutes * 60_000_000
+    joined = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("records").alias("records"),
+    ]
+    number = F.floor(F.unix_micros("session_start") / F.lit(span)).alias("span")
+    spans = sessions.groupBy("topic", "key", number).agg(*joined)
+    in_order = Window.partitionBy("topic", "key").orderBy("session_start", "span")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.unix_micros("session_start") > F.unix_micros(before) + F.lit(span))
+    numbered = spans.withColumn("opens", opens.cast("int")).withColumn("nth", F.sum("opens").over(in_order))
+    return numbered.groupBy("topic", "key", "nth").agg(*joined).drop("nth")

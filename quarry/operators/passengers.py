@@ -9,7 +9,7 @@ column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import (
@@ -212,6 +212,83 @@ def survival_rate(lines: DataFrame) -> DataFrame:
     )
 
 
+def once_per_id(lines: DataFrame) -> DataFrame:
+    """The first usable line (smallest line id) of each passenger: ``passengerId, line_id, path, fields, width``.
+
+    Lines without a 32-bit integer as id are left out.
+    """
+    usable = with_fields(data_lines(lines)).filter(usable_width())
+    named = usable.select(parse_int(raw("passengerId"), None).alias("passengerId"), "line_id", "path", "fields", "width")
+    return first_per_id(named.filter(F.col("passengerId").isNotNull()))
+
+
+def _finite(number: Column) -> Column:
+    """``number``, or null if it is NaN or infinite."""
+    return F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
+
+
+def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """The exact median of ``value`` for each ``group``: ``group, median``.
+
+    Equal values are counted first, so that only different ones are put in
+    order; the median is the middle value or the mean of the two middle ones.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    upward = Window.partitionBy(group).orderBy(value)
+    last = F.sum("n").over(upward)
+    total = F.sum("n").over(Window.partitionBy(group))
+    placed = counts.select(group, value, (last - F.col("n") + 1).alias("first"), last.alias("last"), total.alias("total"))
+    low, high = F.expr("(total + 1) div 2"), F.expr("(total + 2) div 2")
+    middle = placed.filter((F.col("last") >= low) & (F.col("first") <= high))  # one or two values
+    return middle.groupBy(group).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
+def fare_outliers(lines: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Passengers whose fare is more than ``factor`` times the median fare of their class.
+
+    Each passenger counts once; those without a readable class or fare are left out.
+    """
+    fares = once_per_id(lines).select(
+        "passengerId",
+        "line_id",
+        parse_int(raw("pclass"), None).alias("pclass"),
+        _finite(parse_double(raw("fare"), None)).alias("fare"),
+    ).filter(F.col("pclass").isNotNull() & F.col("fare").isNotNull())
+    medians = group_medians(fares, "pclass", "fare").withColumnRenamed("median", "class_median")
+    return fares.join(medians, "pclass").filter(F.col("fare") > F.lit(factor) * F.col("class_median")).select(
+        "passengerId", "line_id", "pclass", "fare", "class_median"
+    )
+
+
+def curated(lines: DataFrame) -> DataFrame:
+    """One curated row for each passenger, ready for training.
+
+    A missing or unreadable age becomes the mean of all readable ones (40 if
+    there are none), sex is 1 for male in any case, and the port of embarkation
+    is its place among all ports in code point order. ``label`` is null unless
+    the passenger's label is 0 or 1.
+    """
+    once = once_per_id(lines).select(
+        "passengerId",
+        in_folder(TRAIN_FOLDER).alias("is_train"),
+        F.when(raw("survived").isin("0", "1"), raw("survived").cast("int")).alias("label"),
+        parse_double(raw("pclass")).alias("pclass"),
+        F.when(F.lower(raw("sex")) == F.lit("male"), 1).otherwise(0).alias("sex"),
+        _finite(parse_double(raw("age"), None)).alias("known_age"),
+        parse_double(raw("sibSp")).alias("sibSp"),
+        parse_double(raw("parch")).alias("parch"),
+        parse_double(raw("fare")).alias("fare"),
+        raw("embarked").alias("port"),
+    )
+    mean_age = once.agg(F.avg("known_age")).first()[0]
+    # one row for each port
+    ports = once.select("port").distinct().select("port", (F.row_number().over(Window.orderBy("port")) - 1).alias("embarked"))
+    age = F.coalesce("known_age", F.lit(float(AGE_FILL) if mean_age is None else mean_age)).alias("age")
+    return once.join(ports, "port").select(
+        "passengerId", "is_train", "label", "pclass", "sex", age, "sibSp", "parch", "fare", "embarked"
+    )
+
+
 def record_text(df: DataFrame, keys: list[str]) -> Column:
     """``Map(k -> v, ...)`` text of typed record columns ``keys``, in that order.
 

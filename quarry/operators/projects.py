@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.json_lines import is_blank, object_fields, parse_object, single_object
+from quarry.sources.json_lines import CORRUPT, is_blank, object_fields, parse_object, single_object
 
 # Fields read from every project line, with the types they are read as.
 PROJECT_SCHEMA = ", ".join(
@@ -135,22 +135,6 @@ def current_projects(lines: DataFrame) -> DataFrame:
     return latest(records(lines))
 
 
-def snapshot_columns(cur: DataFrame) -> DataFrame:
-    """The columns of a current-project table row."""
-    r = F.col("rec")
-    return cur.select(
-        "id",
-        "dump_date",
-        "line_id",
-        r["countryname"].alias("countryname"),
-        r["regionname"].alias("regionname"),
-        r["status"].alias("status"),
-        r["lendprojectcost"].alias("lendprojectcost"),
-        r["totalamt"].alias("totalamt"),
-        r["closingdate"].try_cast("timestamp").alias("closingdate"),
-    )
-
-
 def costly(recs: DataFrame, threshold: int = COST_THRESHOLD) -> DataFrame:
     """Records whose ``lendprojectcost`` is at least ``threshold`` (nulls never)."""
     return recs.filter(F.col("rec.lendprojectcost") >= F.lit(threshold))
@@ -334,6 +318,72 @@ def status_transitions(recs: DataFrame) -> DataFrame:
     )
 
 
+def per_dump(recs: DataFrame) -> DataFrame:
+    """What each dump says of a project: ``id, dump_date, status, lendprojectcost`` of its last record there."""
+    last = F.max(F.struct("line_no", "line_id", F.col("rec.status").alias("status"), F.col("rec.lendprojectcost").alias("lendprojectcost")))
+    named = recs.withColumn("id", F.col("rec.id")).filter(F.col("id").isNotNull() & F.col("dump_date").isNotNull())
+    return named.groupBy("id", "dump_date").agg(last.alias("r")).select("id", "dump_date", "r.status", "r.lendprojectcost")
+
+
+def applied_history(before: DataFrame | None, dump: DataFrame) -> DataFrame:
+    """The versions of all projects that are open before or after a dump, and those that it ends.
+
+    ``dump`` has the rows of :func:`per_dump` for one date. A project whose
+    status or cost differs from its open version gets a new one and the old one
+    ends; otherwise the open version counts one more dump. ``open`` is 1 for open
+    versions and 0 for ended ones.
+    """
+    version = "valid_from date, valid_to date, status string, lendprojectcost bigint, dumps bigint"
+    now = dump.select("id", F.col("dump_date").alias("at"), F.col("status").alias("new_status"), F.col("lendprojectcost").alias("new_cost"))
+    if before is None:
+        both = now.select("*", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in version.split(", ")])
+    else:
+        both = before.filter("open = 1").drop("open").join(now, "id", "full_outer")
+    kept = F.struct("valid_from", "valid_to", "status", "lendprojectcost", "dumps")
+    more = F.struct("valid_from", "valid_to", "status", "lendprojectcost", (F.col("dumps") + 1).alias("dumps"))
+    ended = F.struct("valid_from", F.col("at").alias("valid_to"), "status", "lendprojectcost", "dumps")
+    none = F.lit(None).cast("date")
+    new = F.struct(F.col("at").alias("valid_from"), none.alias("valid_to"), F.col("new_status").alias("status"), F.col("new_cost").alias("lendprojectcost"), F.lit(1).cast("bigint").alias("dumps"))
+    same = F.col("status").eqNullSafe(F.col("new_status")) & F.col("lendprojectcost").eqNullSafe(F.col("new_cost"))
+    kind = f"array<struct<{version.replace(' ', ': ').replace(',:', ',')}>>"
+    versions = (
+        F.when(F.col("at").isNull(), F.array(kept).cast(kind))
+        .when(F.col("valid_from").isNull(), F.array(new).cast(kind))
+        .when(same, F.array(more).cast(kind))
+        .otherwise(F.array(ended.cast(kind[6:-1]), new.cast(kind[6:-1])))
+    )
+    return both.select("id", F.inline(versions)).withColumn("open", F.col("valid_to").isNull().cast("int"))
+
+
+def portfolio_over_time(recs: DataFrame) -> DataFrame:
+    """Projects and their cost per status after each dump: ``dump_date, status, projects, cost_sum``.
+
+    A project counts by its last record up to that dump. Each record moves it
+    from one status to another, so the totals are running sums of these moves.
+    """
+    in_order = Window.partitionBy("id").orderBy("dump_date")
+    here = F.struct("status", F.coalesce("lendprojectcost", F.lit(0)).alias("cost"))
+    moves = per_dump(recs).select("dump_date", here.alias("now"), F.lag(here).over(in_order).alias("was"))
+    enter = F.struct(F.col("now.status").alias("status"), F.lit(1).alias("projects"), F.col("now.cost").alias("cost"))
+    leave = F.struct(F.col("was.status").alias("status"), F.lit(-1).alias("projects"), (-F.col("was.cost")).alias("cost"))
+    both = F.when(F.col("was").isNull(), F.array(enter)).otherwise(F.array(enter, leave))
+    net = moves.select("dump_date", F.inline(both)).groupBy("dump_date", "status").agg(F.sum("projects").alias("p"), F.sum("cost").alias("c"))
+    # from here on there is one row for each dump and status at most
+    by_status = Window.partitionBy("status").orderBy("dump_date")
+    totals = net.select(
+        "status",
+        "dump_date",
+        F.lead("dump_date").over(by_status).alias("until"),
+        F.sum("p").over(by_status).alias("projects"),
+        F.sum("c").over(by_status).alias("cost_sum"),
+        F.collect_set("dump_date").over(Window.partitionBy()).alias("dates"),
+    )
+    held = F.filter("dates", lambda d: (d >= F.col("dump_date")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return totals.filter("projects > 0").select(
+        F.explode(held).alias("dump_date"), "status", F.col("projects").cast("bigint").alias("projects"), F.col("cost_sum").cast("bigint").alias("cost_sum")
+    )
+
+
 @F.pandas_udf(T.StringType())
 def _country_norm(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v).strip().lower())
@@ -408,6 +458,26 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_summary(table: DataFrame) -> DataFrame:
+    """Per file of explored JSON Lines: records, corrupt ones, distinct countries and costly records.
+
+    ``table`` has an inferred schema, so a field that no record has is missing;
+    it counts as null everywhere.
+    """
+    country = F.col("countryname") if "countryname" in table.columns else F.lit(None)
+    cost = F.col("lendprojectcost").try_cast("bigint") if "lendprojectcost" in table.columns else F.lit(None)
+    # distinct countries are counted over (file, country) groups, which stay small
+    groups = table.groupBy(F.col("_file").alias("file"), country.cast("string").alias("country")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(CORRUPT).alias("corrupt"),
+        F.count(F.when(cost >= F.lit(COST_THRESHOLD), 1)).alias("costly"),
+    )
+    sums = {name: F.sum(name).cast("bigint").alias(name) for name in ("records", "corrupt", "costly")}
+    return groups.groupBy("file").agg(
+        sums["records"], sums["corrupt"], F.count("country").alias("countries"), sums["costly"]
+    )
+
+
 def schema_rows(schema: T.StructType) -> list[tuple[str, str, bool]]:
     """Every field of ``schema`` at any depth as ``(path, type, nullable)``.
 
@@ -458,7 +528,6 @@ __all__ = [
     "region_status_counts",
     "schema_rows",
     "sector_cost_share",
-    "snapshot_columns",
     "theme_counts",
     "top_per_country",
     "typed",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_tokens
+from quarry.operators.messages import distinct_records
 
 # Text put in front of every published message.
 MESSAGE_PREFIX = "runtime :"
@@ -69,3 +70,22 @@ def published_word_count(requests: DataFrame) -> DataFrame:
         F.explode(split_tokens(F.concat(F.lit(MESSAGE_PREFIX), F.col("message")))).alias("word"),
     )
     return words.groupBy("topic", "word").agg(F.sum("n_events").cast("bigint").alias("n"))
+
+
+def reconciliation(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Messages that ``requests`` send against those found among broker ``records``, per topic and value.
+
+    Sent messages are weighted by their repeat count and never generated;
+    received ones are the distinct records whose value begins with the prefix
+    of published messages. Both sides are counted before they meet.
+    """
+    value = F.concat(F.lit(MESSAGE_PREFIX), F.col("message")).cast("binary").alias("value")
+    positions = topic_positions(requests.filter(F.col("n_events") > 0))
+    sent = positions.groupBy("topic", value).agg(F.sum("n_events").cast("bigint").alias("sent"))
+    published = records.filter(F.startswith("value", F.lit(MESSAGE_PREFIX).cast("binary")))
+    received = distinct_records(published).groupBy("topic", "value").agg(F.count(F.lit(1)).alias("received"))
+    both = sent.join(received, ["topic", "value"], "full_outer").fillna(0, ["sent", "received"])
+    more = F.col("sent") - F.col("received")
+    return both.select(
+        "topic", "value", "sent", "received", F.greatest(more, F.lit(0)).alias("missing"), F.greatest(-more, F.lit(0)).alias("unexpected")
+    )

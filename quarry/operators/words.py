@@ -39,6 +39,11 @@ def word_count(lines: DataFrame, text: str = "value", by: tuple[str, ...] = ())
     return words(lines, text, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """Counts of the same word added up: ``word, n``."""
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: ``rank, word, n``.
 

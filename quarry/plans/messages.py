@@ -20,6 +20,7 @@ from quarry.sources.broker import DEFAULT_TOPICS, BrokerSource, file_source
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import jobs as S
 from quarry.streaming.batch_log import current, read_log
+from quarry.streaming.merged_table import MergedTable
 
 STREAM_TABLE = "stream_records"
 
@@ -218,6 +219,38 @@ def stream_distinct_words_estimate(
     return est.select("window_start", F.col("estimate").alias("words_est"))
 
 
+def _merged(spark: SparkSession, table: MergedTable, query, empty: str) -> DataFrame:
+    """The stored table once ``query`` has merged all that has arrived into it."""
+    _run(query)
+    table.compact(spark)
+    rows = table.read(spark)
+    return spark.createDataFrame([], empty) if rows is None else rows
+
+
+def stream_current_values(spark: SparkSession, tables_dir: str, source: BrokerSource | None = None) -> DataFrame:
+    """The latest message of each topic and key; a message without a value deletes its key.
+
+    The stored table remembers deletions, so neither late nor repeated records
+    bring a key back, and a rerun goes on where the last one stopped.
+    """
+    src = source or log_source(spark, tables_dir)
+    store = _store(spark, "stream_current_values", src)
+    table = MergedTable(f"{store}/values", M.latest_per_key)
+    query = S.current_values(spark, src, table, f"{store}/checkpoint", S.AVAILABLE_NOW)
+    columns = "topic string, key binary, value binary, timestamp timestamp, partition int, offset bigint"
+    return _merged(spark, table, query, columns).filter(F.col("value").isNotNull())
+
+
+def stream_key_sessions(spark: SparkSession, tables_dir: str, source: BrokerSource | None = None) -> DataFrame:
+    """Bursts of messages of each topic and key, divided by more than ten quiet minutes."""
+    src = source or log_source(spark, tables_dir)
+    store = _store(spark, "stream_key_sessions", src)
+    table = MergedTable(f"{store}/sessions", M.joined_sessions)
+    query = S.key_sessions(spark, src, table, f"{store}/checkpoint", **_bounded(spark))
+    columns = "topic string, key binary, session_start timestamp, session_end timestamp, records bigint"
+    return _merged(spark, table, query, columns)
+
+
 # DuckDB statements stating the same results over the table ``stream_records``;
 # the test suite runs them as an independent check of the Spark jobs. DuckDB
 # decodes invalid UTF-8 with the same replacement rule through a helper table
@@ -274,3 +307,23 @@ SELECT topic, time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, count(*)
        count(*) FILTER (WHERE max_before > timestamp + INTERVAL 10 MINUTE) / count(*) AS share
 FROM prior GROUP BY 1, 2
 """
+
+STREAM_CURRENT_VALUES_SQL = """
+SELECT topic, key, value, timestamp, partition, "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+  FROM stream_records WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+STREAM_KEY_SESSIONS_SQL = DISTINCT_RECORDS_SQL + """,
+steps AS (
+  SELECT topic, key, timestamp,
+         coalesce(timestamp > lag(timestamp) OVER w + INTERVAL 10 MINUTE, true) AS opens
+  FROM recs WHERE key IS NOT NULL WINDOW w AS (PARTITION BY topic, key ORDER BY timestamp)),
+numbered AS (
+  SELECT topic, key, timestamp,
+         sum(opens::INT) OVER (PARTITION BY topic, key ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS nth
+  FROM steps)
+SELECT topic, key, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS records
+FROM numbered GROUP BY topic, key, nth
+"""

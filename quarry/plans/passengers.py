@@ -19,6 +19,7 @@ from quarry.functions.parse import strict_int
 from quarry.operators import passengers as P
 from quarry.session import files_state, job_dir, path_exists
 from quarry.sinks.text import write_lines
+from quarry.sources.files import text_scan
 from quarry.sources.tables import read_table, table_path
 
 PASSENGER_TABLE = "passenger_lines"
@@ -119,16 +120,24 @@ def merge_predictions(spark: SparkSession, tables_dir: str, predictions: DataFra
 # --- the survival forest -------------------------------------------------------
 
 
-def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _usable_lines(lines: DataFrame) -> DataFrame:
     """Lines of 11 or 12 fields with label, features and the raw passengerId text."""
-    d = P.with_fields(P.data_lines(passenger_lines(spark, tables_dir))).filter(P.usable_width())
+    d = P.with_fields(P.data_lines(lines)).filter(P.usable_width())
     return P.features(d).withColumn("passengerId", P.raw("passengerId"))
 
 
+def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _usable_lines(passenger_lines(spark, tables_dir))
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
+    """``label`` (0 if it can't be read) and features of lines with 12 fields."""
+    return rows.filter(F.col("width") == 12).select(F.coalesce("label", F.lit(0.0)).alias("label"), *P.FEATURES)
+
+
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled training lines with ``label`` (unreadable gives 0) and features."""
-    rows = _usable(spark, tables_dir).filter(P.in_folder(P.TRAIN_FOLDER) & (F.col("width") == 12))
-    return rows.select(F.coalesce("label", F.lit(0.0)).alias("label"), *P.FEATURES)
+    return _labelled(_usable(spark, tables_dir).filter(P.in_folder(P.TRAIN_FOLDER)))
 
 
 def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,22 +249,14 @@ def feature_importance(
     return _forest_table(spark, tables_dir, settings, "importances").select("feature", "importance")
 
 
-def forest_holdout_accuracy(
-    spark: SparkSession,
-    tables_dir: str,
-    settings: Forest.ForestSettings = Forest.ForestSettings(),
-    fold: int = 5,
-) -> DataFrame:
-    """Accuracy on labelled passengers whose id is divisible by ``fold``.
+def _held_out(
+    spark: SparkSession, tables_dir: str, settings: Forest.ForestSettings, fold: int
+) -> tuple[RandomForestClassificationModel, str, DataFrame]:
+    """A forest trained without the passengers whose id is divisible by ``fold``, its folder, and those passengers.
 
-    Labelled training lines are reduced to one per passengerId (smallest
-    line id); the rest train a forest that predicts the held-out ones. The
-    result is stored beside that forest and read back on later runs.
+    Labelled training lines are reduced to one per passengerId (smallest line
+    id). Of the passengers held out, those labelled exactly 0 or 1 are returned.
     """
-    name = f"holdout-{fold}"
-    stored = f"{forest_path(spark, tables_dir, settings, name)}/accuracy"
-    if path_exists(spark, f"{stored}/_SUCCESS"):
-        return spark.read.parquet(stored)
     rows = _usable(spark, tables_dir).filter(P.in_folder(P.TRAIN_FOLDER) & (F.col("width") == 12))
     rows = rows.select(
         "line_id",
@@ -266,23 +267,63 @@ def forest_holdout_accuracy(
     )
     once = P.first_per_id(rows)
     held = F.col("passengerId") % F.lit(fold) == 0
-    model, path = forest_model(spark, tables_dir, settings, training=once.filter(~held), name=name)
-    test = once.filter(held & F.col("survived_text").isin("0", "1"))
-    votes = Forest.hard_votes(spark, model, path, test)
-    outcome = test.select("passengerId", F.col("survived_text").cast("int").alias("truth")).join(
-        votes, "passengerId"
-    )
-    outcome.agg(
+    model, path = forest_model(spark, tables_dir, settings, training=once.filter(~held), name=f"holdout-{fold}")
+    return model, path, once.filter(held & F.col("survived_text").isin("0", "1"))
+
+
+def _accuracy(truth: Column, predicted: Column) -> list[Column]:
+    """``held_out, correct, accuracy`` of a group of predictions."""
+    correct = F.count(F.when(truth == predicted, 1))
+    return [
         F.count(F.lit(1)).alias("held_out"),
-        F.count(F.when(F.col("truth") == F.col("survived"), 1)).alias("correct"),
-    ).select(
-        "held_out",
-        "correct",
-        (F.col("correct") / F.col("held_out")).cast("double").alias("accuracy"),
-    ).write.mode("overwrite").parquet(stored)
+        correct.alias("correct"),
+        (correct / F.nullif(F.count(F.lit(1)), F.lit(0))).cast("double").alias("accuracy"),
+    ]
+
+
+def forest_holdout_accuracy(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Forest.ForestSettings = Forest.ForestSettings(),
+    fold: int = 5,
+) -> DataFrame:
+    """Accuracy on labelled passengers whose id is divisible by ``fold``.
+
+    The other passengers train a forest that predicts them. The result is
+    stored beside that forest and read back on later runs.
+    """
+    stored = f"{forest_path(spark, tables_dir, settings, f'holdout-{fold}')}/accuracy"
+    if not path_exists(spark, f"{stored}/_SUCCESS"):
+        model, path, test = _held_out(spark, tables_dir, settings, fold)
+        votes = Forest.hard_votes(spark, model, path, test)
+        outcome = test.select("passengerId", F.col("survived_text").cast("int").alias("truth")).join(votes, "passengerId")
+        outcome.agg(*_accuracy(F.col("truth"), F.col("survived"))).write.mode("overwrite").parquet(stored)
     return spark.read.parquet(stored)
 
 
+def forest_size_curve(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Forest.ForestSettings = Forest.ForestSettings(),
+    sizes: tuple[int, ...] = (1, 10, 100, 1000),
+    fold: int = 5,
+) -> DataFrame:
+    """Accuracy on held-out passengers by the number of trees: ``trees, held_out, correct, accuracy``.
+
+    Passengers are held out as in :func:`forest_holdout_accuracy`, whose forest
+    this uses: the smaller forests are its first trees.
+    """
+    if max(sizes) > settings.num_trees:
+        raise ValueError(f"the forest has {settings.num_trees} trees, not {max(sizes)}")
+    model, path, test = _held_out(spark, tables_dir, settings, fold)
+    votes = Forest.votes_by_size(spark, model, path, test, sizes)
+    truth = test.select("passengerId", F.col("survived_text").cast("int").alias("truth"))
+    outcome = votes.join(truth, "passengerId").groupBy("trees").agg(*_accuracy(F.col("truth"), F.col("survived")))
+    # sizes without any held-out passenger get a row as well
+    every = spark.createDataFrame([(size,) for size in sizes], "trees int").join(outcome, "trees", "left")
+    return every.fillna(0, ["held_out", "correct"])
+
+
 def _outputs(spark: SparkSession, tables_dir: str, output: str | None) -> str:
     return output or job_dir(spark, "classification_job", _input_digest(spark, tables_dir))
 
@@ -366,6 +407,72 @@ def training_records_export(
     return recs
 
 
+def labelled_training_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write each training record with its label as a ``Map(...)`` line.
+
+    Below ``output``: ``labelled_records/`` and ``unlabelled/``, the training
+    lines without an integer label. Both are replaced on a rerun.
+    """
+    out = _outputs(spark, tables_dir, output)
+    training = passenger_lines(spark, tables_dir).filter(P.in_folder(P.TRAIN_FOLDER))
+    recs = P.records(training)
+    exported = recs.filter(F.col("survived").isNotNull()).select(
+        "line_id", "passengerId", "survived", P.record_text(recs, P.LABELLED).alias("record")
+    )
+    write_lines(exported, f"{out}/labelled_records", "record")
+    aside = training.join(recs.filter(F.col("survived").isNull()).select("line_id"), "line_id", "left_semi")
+    aside.write.mode("overwrite").parquet(f"{out}/unlabelled")
+    return exported
+
+
+def passenger_fare_outliers(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
+    """Passengers whose fare is more than ``factor`` times the median fare of their class."""
+    return P.fare_outliers(passenger_lines(spark, tables_dir), factor)
+
+
+def curated_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers with missing ages filled in, and sex and port of embarkation as categories."""
+    return P.curated(passenger_lines(spark, tables_dir))
+
+
+def csv_file_classification(
+    spark: SparkSession,
+    training_path: str,
+    scoring_path: str,
+    output: str,
+    settings: Forest.ForestSettings = Forest.ForestSettings(),
+) -> DataFrame:
+    """Train the forest on the CSV files at one path, and predict survival for those at another.
+
+    Each path is a file or a folder. Below ``output``, replaced on a rerun:
+    ``model/``, ``predictions/`` (``passengerId,survived`` lines),
+    ``test_records/`` and ``train_records/`` as in :func:`classification_job`,
+    and ``set_aside/`` with data lines of neither 11 nor 12 fields. Returns
+    ``file, passengerId, survived``, one row for each passenger of a scored
+    file. A passenger on several lines of a file is scored by the first of
+    them in text order, so the order of lines doesn't matter.
+    """
+    training, scoring = text_scan(spark, training_path, with_path=True), text_scan(spark, scoring_path, with_path=True)
+    aside = P.with_fields(P.data_lines(training.unionByName(scoring))).filter(~P.usable_width())
+    aside.select("path", "value", "width").write.mode("overwrite").parquet(f"{output}/set_aside")
+    model = Forest.train(_labelled(_usable_lines(training)), settings)
+    model.write().overwrite().save(f"{output}/model")
+    lines = _usable_lines(scoring).withColumn("passengerId", _strict_id("passengerId"))
+    first = F.min(F.struct("value", *P.FEATURES)).alias("r")
+    passengers = lines.groupBy(F.struct(F.col("path").alias("file"), "passengerId").alias("passenger")).agg(first)
+    votes = Forest.hard_votes(spark, model, f"{output}/model", passengers.select("passenger", "r.*"), "passenger")
+    votes.select("passenger.*", "survived").write.mode("overwrite").parquet(f"{output}/scored")
+    scored = spark.read.parquet(f"{output}/scored")
+    write_lines(_prediction_lines(scored), f"{output}/predictions", "line")
+    numbered = F.lit(None).cast("long")  # lines of files have no number of their own
+    records = P.records(scoring.withColumn("line_id", numbered)).drop("survived").withColumnRenamed("path", "file")
+    records = records.join(scored, ["file", "passengerId"])
+    write_lines(records.select(P.record_text(records, TEST_RECORD_KEYS).alias("record")), f"{output}/test_records", "record")
+    known = P.records(training.withColumn("line_id", numbered))
+    write_lines(known.select(P.record_text(known, TRAIN_RECORD_KEYS).alias("record")), f"{output}/train_records", "record")
+    return scored
+
+
 # DuckDB statements stating the same results over the table ``passenger_lines``;
 # the test suite runs them as an independent check of the Spark jobs. Fields
 # are split by cutting the line at quotes and replacing commas only in the
@@ -486,3 +593,44 @@ SELECT line_id, CAST(f[1] AS INTEGER) AS passengerId,
        || ', cabin -> ' || f[11] || ', embarked -> ' || f[12] || ')' AS record
 FROM usable WHERE is_train
 """
+
+LABELLED_TRAINING_SQL = PASSENGER_FIELDS_SQL + f"""
+, labelled AS (
+  SELECT *, CASE WHEN width = 12 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS survived
+  FROM usable WHERE is_train)
+SELECT line_id, CAST(f[1] AS INTEGER) AS passengerId, survived,
+       'Map(passengerId -> ' || CAST(CAST(f[1] AS INTEGER) AS VARCHAR) || ', survived -> ' || CAST(survived AS VARCHAR)
+       || ', pclass -> ' || CAST({_int_sql('f[3]')} AS VARCHAR)
+       || ', name -> ' || replace(f[4], '"', '') || ', sex -> ' || f[5]
+       || ', age -> ' || CAST({_num_sql("CASE WHEN f[6] = '' THEN '40' ELSE f[6] END")} AS VARCHAR)
+       || ', sibSp -> ' || CAST({_int_sql('f[7]')} AS VARCHAR)
+       || ', parch -> ' || CAST({_int_sql('f[8]')} AS VARCHAR)
+       || ', ticket -> ' || f[9] || ', fare -> ' || CAST({_num_sql('f[10]')} AS VARCHAR)
+       || ', cabin -> ' || f[11] || ', embarked -> ' || f[12] || ')' AS record
+FROM labelled WHERE survived IS NOT NULL
+"""
+
+ONCE_PER_ID_SQL = PASSENGER_FIELDS_SQL + """
+, named AS (
+  SELECT *, CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS pid FROM usable),
+once AS (SELECT * FROM named WHERE pid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY pid ORDER BY line_id) = 1)
+"""
+
+PASSENGER_FARE_OUTLIERS_SQL = ONCE_PER_ID_SQL + f"""
+, fares AS (
+  SELECT pid, line_id, {_int_sql('f[3]', 'NULL')} AS pclass, {_num_sql('f[10]', 'NULL')} AS fare FROM once),
+known AS (SELECT *, median(fare) OVER (PARTITION BY pclass) AS class_median FROM fares
+          WHERE pclass IS NOT NULL AND isfinite(fare))
+SELECT pid AS passengerId, line_id, pclass, fare, class_median FROM known WHERE fare > 5 * class_median
+"""
+
+CURATED_PASSENGERS_SQL = ONCE_PER_ID_SQL + f"""
+, ages AS (SELECT *, {_num_sql('f[6]', 'NULL')} AS known FROM once)
+SELECT pid AS passengerId, is_train, CASE WHEN f[2] IN ('0', '1') THEN CAST(f[2] AS INTEGER) END AS label,
+       {_num_sql('f[3]')} AS pclass, CASE WHEN lower(f[5]) = 'male' THEN 1 ELSE 0 END AS sex,
+       CASE WHEN isfinite(known) THEN known
+            ELSE coalesce((SELECT avg(known) FROM ages WHERE isfinite(known)), 40) END AS age,
+       {_num_sql('f[7]')} AS sibSp, {_num_sql('f[8]')} AS parch, {_num_sql('f[10]')} AS fare,
+       CAST(dense_rank() OVER (ORDER BY f[12]) - 1 AS INTEGER) AS embarked
+FROM ages
+"""

@@ -8,13 +8,16 @@ them below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators import projects as P
-from quarry.session import job_dir, path_exists
+from quarry.plans.dump_states import stored_states
+from quarry.session import job_dir
+from quarry.sources.files import json_scan
 from quarry.sources.json_lines import infer_json, is_blank
 from quarry.sources.landing import read_line_files
 from quarry.streaming import jobs as S
@@ -39,6 +42,16 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.current_projects(project_lines(spark, tables_dir))
 
 
+def _show(table: DataFrame) -> None:
+    """The first records, the schema, the country column and the costly records."""
+    table.show()
+    table.printSchema()
+    if "countryname" in table.columns:
+        table.select("countryname").show()
+    if "lendprojectcost" in table.columns:
+        table.filter(F.col("lendprojectcost") >= F.lit(P.COST_THRESHOLD)).show()
+
+
 def json_explore_job(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
     """Explore the dumps as JSON Lines with an inferred schema.
 
@@ -49,10 +62,7 @@ def json_explore_job(spark: SparkSession, tables_dir: str, show: bool = True) ->
     """
     table = infer_json(spark, project_lines(spark, tables_dir).select("value"))
     if show:
-        table.show()
-        table.printSchema()
-        table.select("countryname").show()
-        table.filter(F.col("lendprojectcost") >= F.lit(P.COST_THRESHOLD)).show()
+        _show(table)
     # the grouped count is computed once and stored, then shown and returned
     out = job_dir(spark, "json_explore_job", _digest(tables_dir))
     table.groupBy("countryname").count().write.mode("overwrite").parquet(out)
@@ -62,6 +72,21 @@ def json_explore_job(spark: SparkSession, tables_dir: str, show: bool = True) ->
     return counts
 
 
+def json_file_explore(spark: SparkSession, path: str, show: bool = True) -> DataFrame:
+    """Explore the JSON Lines files at ``path``, a file or a folder with everything below it.
+
+    Shows what :func:`json_explore_job` shows, the number of records per
+    ``countryname`` included. Returns a summary of each file with a record:
+    ``file, records, corrupt, countries, costly``.
+    """
+    table = json_scan(spark, path, with_path=True)
+    if show:
+        _show(table.drop("_file"))
+        if "countryname" in table.columns:
+            table.groupBy("countryname").count().show()
+    return P.file_summary(table)
+
+
 def project_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field of the inferred schema, nested ones included."""
     table = infer_json(spark, project_lines(spark, tables_dir).select("value"))
@@ -147,22 +172,18 @@ def _merge_latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(best).select("id", "b.*")
 
 
-def project_latest_snapshot(
-    spark: SparkSession, tables_dir: str, store: str | None = None, per_dump: bool = False
-) -> DataFrame:
-    """Upsert the dumps in date order into a stored table of current records.
-
-    The store holds numbered versions of the table and a log of the dumps'
-    files with their line counts, so a dump is applied again when it has got
-    more lines. An upsert inserts new ids and replaces a record only by one from
-    a later dump (then a larger line number, then line id), so applying a
-    dump again leaves the table unchanged. Because that choice depends only on the records, the pending
-    dumps are merged in one pass by default (one shuffle); ``per_dump=True``
-    writes one version per dump instead.
+def project_latest_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the dumps one at a time, in date order, into a stored table of current records.
+
+    An upsert inserts new ids and replaces a record by one from a later dump (of
+    several there, the one with the largest line number, then line id). The
+    table after each dump is kept (see ``dump_states``), with a log of the dumps
+    applied: a dump that is applied already changes nothing, and one that was
+    replaced is applied anew with all later ones.
     """
     store = store or job_dir(spark, "project_snapshot", _digest(tables_dir))
-    log_path = f"{store}/applied"
-    recs = _records(spark, tables_dir).filter(F.col("rec.id").isNotNull() & F.col("dump_date").isNotNull())
+    lines = project_lines(spark, tables_dir)
+    recs = P.records(lines).filter(F.col("rec.id").isNotNull() & F.col("dump_date").isNotNull())
     rows = recs.select(
         F.col("rec.id").alias("id"),
         "dump_date",
@@ -171,28 +192,37 @@ def project_latest_snapshot(
         *[F.col(f"rec.{c}").alias(c) for c in ("countryname", "regionname", "status", "lendprojectcost", "totalamt")],
         F.col("rec.closingdate").try_cast("timestamp").alias("closingdate"),
     )
-    files = project_lines(spark, tables_dir).groupBy("path").count().withColumn("dump_date", P.dump_date("path"))
-    applied = {}
-    version = 0
-    if path_exists(spark, log_path):
-        for r in spark.read.parquet(log_path).orderBy("version").collect():
-            applied[r.path] = r["count"]
-            version = r.version
-    pending = [r for r in files.where("dump_date IS NOT NULL").collect() if applied.get(r.path) != r["count"]]
-    dumps = sorted({r.dump_date for r in pending})
-    steps = [[d] for d in dumps] if per_dump else ([dumps] if dumps else [])
-    for step in steps:
-        batch = rows.filter(F.col("dump_date").isin(step))
-        if version:
-            batch = spark.read.parquet(f"{store}/v={version:06d}").unionByName(batch)
-        version += 1
-        _merge_latest(batch).write.mode("overwrite").parquet(f"{store}/v={version:06d}")
-        entries = [(r.path, r["count"], r.dump_date, version) for r in pending if r.dump_date in step]
-        log = spark.createDataFrame(entries, "path string, count long, dump_date date, version int")
-        log.write.mode("append").parquet(log_path)
-    if not version:
+
+    def upsert(before: DataFrame | None, dump: DataFrame) -> DataFrame:
+        return _merge_latest(dump if before is None else before.unionByName(dump))
+
+    states = stored_states(spark, lines, rows, store, upsert)
+    if not states:
         return rows.limit(0).select(*SNAPSHOT_COLUMNS)
-    return spark.read.parquet(f"{store}/v={version:06d}").select(*SNAPSHOT_COLUMNS)
+    return spark.read.parquet(states[-1]).select(*SNAPSHOT_COLUMNS)
+
+
+def project_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Versions of each project's status and cost, with the dates between which they held.
+
+    The stored history takes in one dump at a time, as the table of current
+    records does: each step touches open versions only, and those that a dump
+    ends are written once.
+    """
+    store = store or job_dir(spark, "project_history", _digest(tables_dir))
+    lines = project_lines(spark, tables_dir)
+    states = stored_states(spark, lines, P.per_dump(P.records(lines)), store, P.applied_history, ("open",))
+    columns = "id string, valid_from date, valid_to date, status string, lendprojectcost bigint, dumps bigint"
+    if not states:
+        return spark.createDataFrame([], columns)
+    ended = [spark.read.parquet(path).filter("open = 0") for path in states]
+    versions = reduce(DataFrame.unionByName, ended, spark.read.parquet(states[-1]).filter("open = 1"))
+    return versions.select(*[c.split()[0] for c in columns.split(", ")])
+
+
+def portfolio_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and cost of projects per status after each dump."""
+    return P.portfolio_over_time(_records(spark, tables_dir))
 
 
 def project_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,6 +418,40 @@ SELECT id, dump_date, line_id, countryname, regionname, status, lendprojectcost,
 FROM cur
 """
 
+PER_DUMP_SQL = PROJECT_RECORDS_SQL + """,
+per_dump AS (
+  SELECT id, dump_date, status, lendprojectcost FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, dump_date ORDER BY line_no DESC, line_id DESC) AS rn
+    FROM recs WHERE id IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+PROJECT_HISTORY_SQL = PER_DUMP_SQL + """,
+steps AS (
+  SELECT *, coalesce(status IS DISTINCT FROM lag(status) OVER w
+                     OR lendprojectcost IS DISTINCT FROM lag(lendprojectcost) OVER w
+                     OR row_number() OVER w = 1, true) AS opens
+  FROM per_dump WINDOW w AS (PARTITION BY id ORDER BY dump_date)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY dump_date) AS nth FROM steps),
+versions AS (
+  SELECT id, nth, min(dump_date) AS valid_from, any_value(status) AS status,
+         any_value(lendprojectcost) AS lendprojectcost, count(*) AS dumps
+  FROM numbered GROUP BY id, nth)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY nth) AS valid_to,
+       status, lendprojectcost, dumps
+FROM versions
+"""
+
+PORTFOLIO_OVER_TIME_SQL = PER_DUMP_SQL + """,
+dates AS (SELECT DISTINCT dump_date AS d FROM per_dump),
+latest AS (
+  SELECT d, status, lendprojectcost,
+         row_number() OVER (PARTITION BY d, id ORDER BY dump_date DESC) AS rn
+  FROM dates JOIN per_dump ON dump_date <= d)
+SELECT d AS dump_date, status, count(*) AS projects, coalesce(sum(lendprojectcost), 0) AS cost_sum
+FROM latest WHERE rn = 1 GROUP BY d, status
+"""
+
 PROJECT_DOCS_FLAT_SQL = PROJECT_RECORDS_SQL + """,
 docs AS (
   SELECT id, CAST(json_extract(value, '$.projectdocs') AS JSON[]) AS d FROM cur)

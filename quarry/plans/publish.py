@@ -37,6 +37,11 @@ def published_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.published_word_count(requests(spark, tables_dir))
 
 
+def publish_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost and unexpected messages: what the requests send against what the message log holds."""
+    return P.reconciliation(requests(spark, tables_dir), read_table(spark, tables_dir, "stream_records"))
+
+
 # DuckDB statements stating the same results over ``publish_requests``; the
 # test suite runs them as an independent check of the Spark jobs.
 TOPIC_POSITIONS_SQL = """
@@ -58,3 +63,17 @@ PUBLISH_MESSAGES_SQL = TOPIC_POSITIONS_SQL + """
 SELECT request_id, topic_pos, event_no, topic, CAST(NULL AS VARCHAR) AS key, 'runtime :' || message AS value
 FROM pos, LATERAL (SELECT unnest(range(n_events)) AS event_no)
 """
+
+PUBLISH_RECONCILIATION_SQL = TOPIC_POSITIONS_SQL + """,
+sent AS (
+  SELECT topic, encode('runtime :' || message) AS value, CAST(sum(n_events) AS BIGINT) AS sent FROM pos GROUP BY 1, 2),
+received AS (
+  SELECT topic, value, count(*) AS received FROM (
+    SELECT topic, partition, "offset", any_value(value) AS value FROM stream_records
+    WHERE starts_with(hex(value), hex('runtime :')) GROUP BY 1, 2, 3)
+  GROUP BY 1, 2)
+SELECT topic, value, coalesce(sent, 0) AS sent, coalesce(received, 0) AS received,
+       greatest(coalesce(sent, 0) - coalesce(received, 0), 0) AS missing,
+       greatest(coalesce(received, 0) - coalesce(sent, 0), 0) AS unexpected
+FROM sent FULL JOIN received USING (topic, value)
+"""

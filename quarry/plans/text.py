@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 import hashlib
 
 from quarry.operators import words as W
+from quarry.operators.word_graph import ranks
 from quarry.session import job_dir
 from quarry.sources.files import text_scan
 from quarry.sources.landing import read_line_files
 from quarry.streaming import jobs as S
-from quarry.streaming.batch_log import current, read_log
+from quarry.streaming.merged_table import MergedTable
 from quarry.sinks.text import save_pairs
 from quarry.sources.tables import read_table
 
@@ -112,6 +113,11 @@ def file_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     return W.file_top_terms(text_lines(spark, tables_dir).select("path", "value"), k)
 
 
+def word_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words ranked by their importance in the graph of which word follows which."""
+    return ranks(spark, text_lines(spark, tables_dir).select("value"))
+
+
 def word_count_file_stream(
     spark: SparkSession,
     landing: str,
@@ -121,21 +127,17 @@ def word_count_file_stream(
 ) -> DataFrame:
     """Keep corpus word counts current as line files land in ``landing``.
 
-    Each new file is counted once (the stream's checkpoint remembers the
-    files read); running counts live in the stream's state and every batch's
-    changed counts are merged into the stored word table. Returns the current
-    table after the files that have arrived are processed.
+    Each new file is counted once (the stream's checkpoint remembers the files
+    read), and every batch's counts are merged into the stored word table.
+    Returns that table after the files that have arrived are processed.
     """
     store = store or job_dir(spark, "word_count_file_stream", hashlib.sha1(landing.encode()).hexdigest()[:16])
-    lines = read_line_files(spark, landing, max_files_per_trigger)
-    query = S.file_word_count(
-        lines, f"{store}/updates", f"{store}/checkpoint", trigger, state_partitions=S.cluster_partitions(spark)
-    )
+    table = MergedTable(f"{store}/counts", W.summed_counts)
+    query = S.file_word_count(read_line_files(spark, landing, max_files_per_trigger), table, f"{store}/checkpoint", trigger)
     query.awaitTermination()
-    log = read_log(spark, f"{store}/updates")
-    if log is None:
-        return spark.createDataFrame([], "word string, n bigint")
-    return current(log, ["word"], ["n"])
+    table.compact(spark)
+    counts = table.read(spark)
+    return spark.createDataFrame([], "word string, n bigint") if counts is None else counts
 
 
 # DuckDB statements stating the same results over the table ``text_lines``;

@@ -84,3 +84,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path)) and bool(fs.getFileStatus(jvm_path).isDirectory())
+
+
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers n of folders ``<prefix><n>`` in ``path`` that a Spark job has written to its end."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(jvm_path) if f.isDirectory()]
+    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and path_exists(spark, f"{path}/{n}/_SUCCESS")]

@@ -1,16 +1,18 @@
 """JSON Lines held as rows of text.
 
-Two ways in: :func:`infer_json` reads a column of lines the way
-``spark.read.json`` reads files (schema inferred from every line, malformed
-lines kept as corrupt records), and :func:`parse_object` / :func:`object_fields`
+Two ways in: :func:`infer_json` infers the schema from every line and keeps
+malformed lines as corrupt records, and :func:`parse_object` / :func:`object_fields`
 parse each line against a fixed schema with ``from_json`` (no inference pass).
-Strings must use double quotes; single-quoted lines count as malformed.
+A line is a record if it is exactly one JSON object; arrays, several objects and
+objects with other text around them are malformed in both. Strings must use
+double quotes; single-quoted lines count as malformed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
@@ -56,32 +58,45 @@ def object_fields(text: Column | str) -> Column:
     return F.from_json(_col(text), "map<string,variant>", STRICT)
 
 
-def infer_json(spark: SparkSession, lines: DataFrame, column: str = "value") -> DataFrame:
-    """Read a column of JSON lines with an inferred schema.
+def _inferred(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``spark.read.json`` over a column of texts named ``value``.
 
-    Blank lines are skipped; a line that is not a JSON object becomes a record
-    whose fields are all null, with the text in ``_corrupt_record`` (a line
-    that holds an array has a backslash before it there). Inference
-    and parsing both run in the JVM over the distributed column; a session
-    without JVM access lands the lines as text files first.
+    Inference and parsing both run in the JVM over the distributed column; a
+    session without JVM access lands the lines as text files first.
     """
-    value = F.col(column)
-    is_array = value.rlike(r"^\s*\[")  # the reader would make a record of each element
-    text = lines.select(F.when(is_array, F.concat(F.lit("\\"), value)).otherwise(value).alias("value"))
-    reader_options = {k: v for k, v in STRICT.items()}
     try:
-        jvm = spark._jvm
-        encoder = jvm.org.apache.spark.sql.Encoders.STRING()
-        dataset = getattr(text._jdf, "as")(encoder)
-        jreader = spark._jsparkSession.read()
-        for key, value in reader_options.items():
-            jreader = jreader.option(key, value)
-        return DataFrame(jreader.json(dataset), spark)
+        encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        dataset = getattr(texts._jdf, "as")(encoder)
+        reader = spark._jsparkSession.read()
+        for key, value in STRICT.items():
+            reader = reader.option(key, value)
+        return DataFrame(reader.json(dataset), spark)
     except (AttributeError, TypeError):
-        # sessions without JVM access (Spark Connect): land the lines as text
-        # in the shared folder and read them back as JSON Lines files
         from quarry.session import fresh_dir
 
         landing = fresh_dir(spark, "json_lines")
-        text.write.text(landing)
-        return spark.read.options(**reader_options).json(landing)
+        texts.write.text(landing)
+        return spark.read.options(**STRICT).json(landing)
+
+
+def infer_json(spark: SparkSession, lines: DataFrame, column: str = "value", schema: T.StructType | None = None) -> DataFrame:
+    """Read a column of JSON lines with an inferred schema; other columns of ``lines`` stay in front.
+
+    Blank lines are skipped; a line that is not a single JSON object becomes a
+    record whose fields are all null, with the text in ``_corrupt_record``. The
+    schema is inferred from the objects alone, unless it is given.
+    """
+    others = [c for c in lines.columns if c != column]
+    anything = f"`{CORRUPT}` string"  # no field is looked at yet
+    found = lines.select("*", F.explode(parse_object(column, anything)).alias("_parsed")).filter(~is_blank(column))
+    checked = found.withColumn("_is_object", single_object(F.col("_parsed")).isNotNull())
+    if schema is None:
+        schema = _inferred(spark, checked.filter("_is_object").select(F.col(column).alias("value"))).schema
+    fields = [f for f in schema.fields if f.name != CORRUPT]
+    text = F.when(F.col("_is_object"), F.col(column))
+    record = F.from_json(text, T.StructType(fields), STRICT) if fields else F.lit(None)
+    # an array of one record, so that each line is parsed once for all fields
+    records = checked.select(
+        *others, F.when(~F.col("_is_object"), F.col(column)).alias(CORRUPT), F.explode(F.array(record)).alias("_record")
+    )
+    return records.select(*others, CORRUPT, *[F.col("_record").getField(f.name).alias(f.name) for f in fields])

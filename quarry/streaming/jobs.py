@@ -21,6 +21,7 @@ from quarry.operators import projects as PR
 from quarry.operators import words as W
 from quarry.sources.broker import DEFAULT_TOPICS, BrokerSource, read_stream
 from quarry.streaming.batch_log import write_batch
+from quarry.streaming.merged_table import MergedTable
 
 PROCESSING_TIME = {"processingTime": "2 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
@@ -259,19 +260,41 @@ def distinct_estimate(
     return _start(writer, checkpoint, trigger, state_partitions)
 
 
-def file_word_count(
-    lines: DataFrame,
-    updates: str,
+def current_values(
+    spark: SparkSession, source: BrokerSource, table: MergedTable, checkpoint: str, trigger: dict = PROCESSING_TIME
+) -> StreamingQuery:
+    """Keep the current record of each topic and key in ``table`` (see ``latest_per_key``).
+
+    A record that arrives twice changes nothing, so no state is kept beside the table.
+    """
+    records = read_stream(spark, source)
+    return _start(records.writeStream.foreachBatch(table.add), checkpoint, trigger)
+
+
+def key_sessions(
+    spark: SparkSession,
+    source: BrokerSource,
+    table: MergedTable,
     checkpoint: str,
     trigger: dict = PROCESSING_TIME,
     state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
+) -> StreamingQuery:
+    """Keep the sessions of each topic and key in ``table``; a late record may join two of them."""
+    records = M.single_record_sessions(distinct_arrivals(read_stream(spark, source), dedupe_horizon))
+    return _start(records.writeStream.foreachBatch(table.add), checkpoint, trigger, state_partitions)
+
+
+def file_word_count(
+    lines: DataFrame, table: MergedTable, checkpoint: str, trigger: dict = PROCESSING_TIME
 ) -> StreamingQuery:
-    """Running corpus word counts over a stream of landed text files.
+    """Keep corpus word counts in ``table`` over a stream of landed text files.
 
     ``lines`` is a streaming DataFrame of lines with a ``value`` column, from
     a file source (each new file is read once).
     """
-    return running_word_count(W.words(lines), updates, checkpoint, trigger, state_partitions=state_partitions)
+    words = W.words(lines).select("word", F.lit(1).cast("bigint").alias("n"))
+    return _start(words.writeStream.foreachBatch(table.add), checkpoint, trigger)
 
 
 def project_dump_ingest(

@@ -110,3 +110,57 @@ def test_holdout_accuracy_counts_labelled_held_out_passengers(spark, small):
     held = {int(r.fields[0]) for r in rows.collect() if int(r.fields[0]) % 5 == 0 and r.fields[1] in ("0", "1")}
     assert row.held_out == len(held)
     assert 0 <= row.correct <= row.held_out and abs(row.accuracy - row.correct / row.held_out) < 1e-12
+
+
+def test_smaller_forests_are_the_first_trees(spark, small, trained):
+    model, path = trained
+    rows = J.scoring_rows(spark, small)
+    sizes = (1, 2, SMALL.num_trees)
+    got = {(r.passengerId, r.trees): r.survived for r in Forest.votes_by_size(spark, model, path, rows, sizes).collect()}
+    each = {r.passengerId: r.tree_votes for r in Forest.tree_votes(spark, model, path, rows, "passengerId").collect()}
+    assert got == {(i, n): int(sum(votes[:n]) > n / 2) for i, votes in each.items() for n in sizes}
+
+
+def test_size_curve_has_a_row_for_each_size(spark, small):
+    curve = {r.trees: r for r in J.forest_size_curve(spark, small, SMALL, (1, SMALL.num_trees)).collect()}
+    (whole,) = J.forest_holdout_accuracy(spark, small, SMALL).collect()
+    assert curve.keys() == {1, SMALL.num_trees} and tuple(curve[SMALL.num_trees])[1:] == tuple(whole)
+    assert curve[1].held_out == whole.held_out >= curve[1].correct
+
+
+def test_registered_forest_jobs(spark, small, tmp_path):
+    shapes = J.forest_train(spark, small, SMALL).collect()
+    assert len(shapes) == SMALL.num_trees and all(r.nodes == 2 * r.leaves - 1 for r in shapes)
+    assert abs(sum(r.importance for r in J.feature_importance(spark, small, SMALL).collect()) - 1) < 1e-9
+    hard = {r.passengerId: (r.votes, r.survived) for r in J.forest_vote_counts(spark, small, SMALL).collect()}
+    assert hard.keys() == {r.passengerId for r in J.scoring_rows(spark, small).collect()}
+    assert all(survived == int(votes > SMALL.num_trees / 2) for votes, survived in hard.values())
+    soft = J.forest_soft_vote_predictions(spark, small, SMALL).collect()
+    assert {r.passengerId for r in soft} == hard.keys() and all(r.survived == int(r.p_survive > 0.5) for r in soft)
+    lines = J.prediction_export(spark, small, str(tmp_path), SMALL).collect()
+    assert {r.line for r in lines} == {f"{i},{survived}" for i, (_, survived) in hard.items()}
+    records = J.scored_test_records(spark, small, str(tmp_path), SMALL).collect()
+    assert records and all(r.survived == hard[r.passengerId][1] and f"survived -> {r.survived}, " in r.record for r in records)
+
+
+def test_classification_of_files(spark, tmp_path):
+    # made-up passengers: men die, women live
+    def line(i: int, sex: str, label: str) -> str:
+        return f'{i},{label}3,"Doe, {i}",{sex},30,0,0,{i},7.5,,S'
+
+    train, test, out = tmp_path / "train", tmp_path / "test", str(tmp_path / "out")
+    (train / "deep").mkdir(parents=True)
+    test.mkdir()
+    people = [(i, "male" if i % 2 else "female") for i in range(80)]
+    (train / "deep" / "a.csv").write_text("\n".join(["PassengerId,Survived", *(line(i, s, f"{int(s != 'male')},") for i, s in people), "7,short"]))
+    scored = [line(i, s, "") for i, s in people[:9]]
+    (test / "b.csv").write_text("\n".join([*scored, scored[0], "PassengerId,Pclass", "", line(100, "male", "1,")]))
+    (test / "c.csv").write_text("\n".join(reversed(scored[:2])))
+    for _ in range(2):  # a rerun replaces the outputs
+        got = {(r.file.rpartition("/")[2], r.passengerId): r.survived for r in J.csv_file_classification(spark, str(train), str(test), out, SMALL).collect()}
+        assert got == {("b.csv", i): int(s != "male") for i, s in people[:9]} | {("b.csv", 100): 0, ("c.csv", 0): 1, ("c.csv", 1): 0}
+        texts = {name: sorted(r.value for r in spark.read.text(f"{out}/{name}").collect()) for name in ("predictions", "test_records", "train_records")}
+        assert texts["predictions"] == sorted(f"{i},{survived}" for (_, i), survived in got.items())
+        assert len(texts["test_records"]) == 13 - 1 + 1 and sum("passengerId -> 100, survived -> 0," in x for x in texts["test_records"]) == 1
+        assert len(texts["train_records"]) == 80 and "survived" not in texts["train_records"][0]
+        assert [r.value for r in spark.read.parquet(f"{out}/set_aside").collect()] == ["7,short"]

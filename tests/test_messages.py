@@ -220,3 +220,20 @@ def test_publishing_matches_sql(spark, medium):
 
     assert_same(PUB.published_word_count(spark, medium), duck(medium, PUB.PUBLISHED_WORD_COUNT_SQL))
     assert_same(PUB.publish_messages(spark, medium), duck(medium, PUB.PUBLISH_MESSAGES_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciliation_matches_sql(spark, data_root, scale):
+    tables = str(data_root / scale)
+    got = PUB.publish_reconciliation(spark, tables)
+    assert_same(got, duck(tables, PUB.PUBLISH_RECONCILIATION_SQL))
+    assert got.agg(F.sum("sent")).first()[0] == PUB.P.fan_out(PUB.requests(spark, tables)).count()
+
+
+def test_windowed_counts_match_a_plain_count(spark, medium):
+    want = Counter()
+    for topic, _, _, stamp, _, value in _log(medium):
+        if topic in DEFAULT_TOPICS and value is not None:
+            want.update((stamp.replace(second=0, microsecond=0, tzinfo=None), w) for w in _tokens(_decode(value)))
+    rows = J.stream_windowed_word_count(spark, medium).collect()
+    assert {(r.window_start.replace(tzinfo=None), r.word): r.n for r in rows} == want

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from quarry.functions.parse import csv_fields
 from quarry.operators.projects import field_profile, parse_lines
+from quarry.plans.projects import json_file_explore
+from quarry.sources.files import json_scan
+from quarry.sources.json_lines import infer_json
 
 
 def test_very_long_fields(spark):
@@ -12,7 +15,7 @@ def test_very_long_fields(spark):
     assert [len(x) for x in row.f] == [1, len(plain), 100_000, 3]  # doubled quotes stand for one
 
 
-def test_only_single_objects_are_valid(spark):
+def test_only_single_objects_are_valid(spark, tmp_path):
     lines = {
         '{"id":"a"}': True,
         '{"id":"b"}\t': True,
@@ -30,6 +33,28 @@ def test_only_single_objects_are_valid(spark):
     rows = [(i, "dumps/2026-01-05/projects-000.json", i, v) for i, v in enumerate(lines)]
     parsed = parse_lines(spark.createDataFrame(rows, "line_id long, path string, line_no long, value string"))
     assert {r.value: r.valid for r in parsed.collect()} == lines
+    # inference, from rows and from files, goes by the same rule
+    texts = spark.createDataFrame([(v,) for v in lines], "value string")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "lines.json").write_text("\n".join(v.strip("\r") for v in lines))
+    corrupt = sorted(v for v, valid in lines.items() if v and not valid)
+    for table in (infer_json(spark, texts), json_scan(spark, str(tmp_path / "in"))):
+        rows = table.collect()
+        assert sorted(r._corrupt_record for r in rows if r._corrupt_record is not None) == corrupt
+        assert sorted(r.id for r in rows if r._corrupt_record is None) == ["a", "b", "c", "d"]
+        assert all(r.id is None and r.lendprojectcost is None for r in rows if r._corrupt_record is not None)
+
+
+def test_summary_of_json_files(spark, tmp_path):
+    # made-up records of two files, one of them in a folder below
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "a.json").write_text('{"countryname":"B","lendprojectcost":5700000}\n\n{"countryname":""} x\n{"countryname":""}\n')
+    (tmp_path / "in" / "deep" / "b.json").write_text('{"countryname":"B"}\n{"countryname":"B","lendprojectcost":5699999}\n')
+    (tmp_path / "in" / "blank.json").write_text(" \n")
+    got = {r.file.rpartition("/")[2]: tuple(r)[1:] for r in json_file_explore(spark, str(tmp_path / "in")).collect()}
+    assert got == {"a.json": (3, 1, 2, 1), "b.json": (2, 0, 1, 0)}
+    (one,) = json_file_explore(spark, str(tmp_path / "in" / "a.json"), show=False).collect()
+    assert tuple(one)[1:] == (3, 1, 2, 1)
 
 
 def test_field_profile_compares_numbers_by_value(spark):

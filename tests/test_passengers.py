@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import median
+
 import pytest
 
 from quarry.operators import passengers as P
@@ -21,10 +23,13 @@ from tests.compare import assert_same, duck
         (J.passenger_duplicate_ids, J.PASSENGER_DUPLICATE_IDS_SQL),
         (J.survival_rate_by_class_sex, J.SURVIVAL_RATE_BY_CLASS_SEX_SQL),
         (J.training_records_export, J.TRAINING_RECORDS_SQL),
+        (J.labelled_training_export, J.LABELLED_TRAINING_SQL),
+        (J.passenger_fare_outliers, J.PASSENGER_FARE_OUTLIERS_SQL),
+        (J.curated_passengers, J.CURATED_PASSENGERS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_passenger_jobs_match_sql(spark, data_root, scale, job, sql):
     tables = str(data_root / scale)
     assert_same(job(spark, tables), duck(tables, sql))
@@ -95,3 +100,27 @@ def test_record_text_format(spark):
         "Map(passengerId -> 2, pclass -> 1, name -> Roe, Ms. B, sex -> female, age -> 40.0, "
         "sibSp -> 0, parch -> 0, ticket -> 123, fare -> 0.0, cabin -> C85, embarked -> )"
     )
+
+
+def test_group_medians_are_exact(spark):
+    groups = {"odd": [3, 1, 2], "even": [4, 1, 3, 2], "one": [7], "ties": [1, 1, 1, 9], "halves": [0.5, 0.5, 2.5, 2.5]}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    assert {r.g: r.median for r in P.group_medians(df, "g", "v").collect()} == {g: median(v) for g, v in groups.items()}
+
+
+def test_unlabelled_training_lines_are_set_aside(spark, tmp_path):
+    # made-up lines: a label, none, and one that is no integer
+    lines = ["1,0,3,A,male,1,0,0,1,1,,S", "2,,3,B,male,1,0,0,1,1,,S", "3,x,3,C,male,1,0,0,1,1,,S", "4,3,D,male,1,0,0,1,1,,S"]
+    rows = [(i, "passengers/train/a.csv", i, v) for i, v in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, path string, line_no long, value string").write.parquet(str(tmp_path / "passenger_lines.parquet"))
+    out = str(tmp_path / "out")
+    exported = J.labelled_training_export(spark, str(tmp_path), out).collect()
+    assert [(r.line_id, r.survived) for r in exported] == [(0, 0)]
+    assert spark.read.text(f"{out}/labelled_records").count() == 1
+    assert sorted(r.line_id for r in spark.read.parquet(f"{out}/unlabelled").collect()) == [1, 2, 3]
+
+
+def test_curated_ages_without_any_known_age(spark):
+    lines = spark.createDataFrame([(1, "passengers/test/a.csv", 1, "1,3,A,MALE,n/a,0,0,1,1,,")], "line_id long, path string, line_no long, value string")
+    (row,) = P.curated(lines).collect()
+    assert (row.age, row.sex, row.embarked, row.label, row.is_train) == (40.0, 1, 0, None, False)

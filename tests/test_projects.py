@@ -48,15 +48,11 @@ def test_project_jobs_match_sql(spark, medium, job, sql):
 
 
 def test_snapshot_upserts_dump_by_dump_and_logs_each_dump(spark, small, tmp_path):
-    one_pass = J.project_latest_snapshot(spark, small, str(tmp_path / "a"))
-    per_dump = J.project_latest_snapshot(spark, small, str(tmp_path / "b"), per_dump=True)
-    assert sorted(one_pass.collect()) == sorted(per_dump.collect())
+    store = str(tmp_path / "store")
+    first = J.project_latest_snapshot(spark, small, store).collect()
     dumps = {r.d for r in J.project_lines(spark, small).selectExpr("regexp_extract(path, 'dumps/([0-9-]+)/', 1) AS d").collect()}
-    for store in ("a", "b"):
-        logged = {r.dump_date.isoformat() for r in spark.read.parquet(str(tmp_path / store / "applied")).collect()}
-        assert logged == dumps
-    versions = spark.read.parquet(str(tmp_path / "b" / "applied")).select("version").distinct().count()
-    assert versions == len(dumps)
-    again = J.project_latest_snapshot(spark, small, str(tmp_path / "b"), per_dump=True)
-    assert sorted(again.collect()) == sorted(per_dump.collect())
-    assert spark.read.parquet(str(tmp_path / "b" / "applied")).count() == len(dumps)
+    log = spark.read.parquet(f"{store}/applied").collect()
+    assert {r.dump_date.isoformat() for r in log} == dumps
+    assert len({r.state for r in log}) == len(log) == len(dumps)  # a version for each dump
+    assert sorted(J.project_latest_snapshot(spark, small, store).collect()) == sorted(first)
+    assert spark.read.parquet(f"{store}/applied").count() == len(dumps)
