@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read
 from quarry.llm.encoding import encoder, portions, tokenizer_file
+from quarry.llm.words import cut_bytes
 
 WINDOW = 1024
 END_ID = 0
@@ -107,13 +108,13 @@ def _pack(tokenizer: str):
             stops = np.r_[starts[1:], bounds[-1]]
             owner = np.searchsorted(bounds, starts, "right") - 1
             window = np.searchsorted(cuts, starts, "right")
-            opened, view = np.r_[0, cuts], memoryview(ids.tobytes())
+            opened = np.r_[0, cuts]
             yield pa.RecordBatch.from_arrays(
                 [
                     portion.column(0).take(pa.array(owner)),
                     pa.array(starts - bounds[owner]),
                     pa.array(stops - starts),
-                    pa.array([view[4 * a : 4 * b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.binary()),
+                    cut_bytes(ids, np.r_[starts, bounds[-1]]),
                     pa.array(doc_tokens[owner]),
                     pa.array(window + sequence),
                     pa.array(starts - opened[window]),
@@ -134,7 +135,7 @@ def packed(documents: DataFrame, tokenizer: str) -> DataFrame:
     ``doc_tokens``, ``sequence_id`` and ``offset`` (the piece's place in its
     sequence). Documents keep the order of their ids, also from one sequence
     to the next; rows that repeat an id are packed one after the other. About
-    half a megabyte of text is planned together. Sequences are meant to be
+    a megabyte of text is planned together. Sequences are meant to be
     padded to 1024, but for those of 512, which are stored as they are.
     ``doc_id`` must be an integer; other columns are ignored. ``tokenizer`` is
     the path of a ``tokenizers`` file that every worker can read.

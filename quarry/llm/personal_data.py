@@ -2,12 +2,13 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. Other terms can disclose them too: a name that the corpus only
-shows beside one phone number is as good as that number. How much a term t
-discloses of a protected value e is the share of e's information content that
-t takes away, (IC(e) - IC(e|t)) / IC(e), with probabilities from how often the
-corpus shows them together. A term seen in few places may stand there by chance,
-so the lower end of the share's confidence interval counts. Terms above one
-threshold are generalised, above a higher one removed.
+shows beside one phone number is as good as that number. What a term t leaves
+unknown of a protected value e is its information content IC(e|t) = -log2 P(e|t),
+with the probability from how often the corpus shows e beside t. A term seen in
+few texts may stand there by chance, so the lower end of the probability's
+confidence interval counts. One text is never enough, two are, whatever the size
+of the corpus. Terms that leave few bits unknown are generalised, those that leave
+next to nothing removed.
 
 All of it is built from DataFrame functions.
 """
@@ -35,7 +36,10 @@ _WORD = r"[^\p{L}\p{N}]+"
 BESIDE = 80
 #: Squared normal quantile of the one-sided confidence of 95 % in how often a term stands beside a value.
 CONFIDENCE = 1.645**2
-GENERALISED, REMOVED = 0.8, 0.9
+#: Bits of a value that a term leaves unknown at most: after one text they are 1.9, after two 1.2, after seven 0.5.
+GENERALISED, REMOVED = 1.5, 0.5
+#: Bits that it must tell, so that a value found everywhere makes no term disclosing.
+LEAST_TOLD = 1.0
 #: Up to so many rows a table of terms is sent to all executors; beyond, it is joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -115,7 +119,9 @@ def surely(part: Column, whole: Column) -> Column:
 
 
 def disclosing_terms(documents: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The terms that disclose a protected value (term, disclosure), and where they occur (also with key).
+    """The terms that disclose a protected value (term, unknown), and where they occur (also with key).
+
+    ``unknown`` is the fewest bits that a term leaves unknown of any value.
 
     ``documents`` has key and text; ``values`` has key, text and spans. All
     counts are of different texts, so that copies of a text neither hide a name
@@ -140,11 +146,11 @@ def disclosing_terms(documents: DataFrame, values: DataFrame) -> tuple[DataFrame
     weighed = documents.select(text_hash, "text").join(_near(rows.where("copies > 1")), "text_hash", "left")
     weighed = weighed.select(part, F.explode(terms(F.col("text"))).alias("term")).join(_near(candidates), "term")
     term_seen = weighed.groupBy("term").agg(F.round(F.sum("part")).alias("term_seen"))
-    told = F.log2(surely(F.least("together", "term_seen"), F.col("term_seen")))  # -IC(e|t)
-    content = F.log2(F.greatest(total / F.col("value_seen"), F.lit(1.0)))  # IC(e)
-    disclosure = F.when(content > 0, 1 + told / content).otherwise(0.0)
-    shares = together.join(term_seen, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-    chosen = stored(shares.where(F.col("disclosure") >= GENERALISED), "personal-terms")
+    unknown = -F.log2(surely(F.least("together", "term_seen"), F.col("term_seen")))  # IC(e|t)
+    content = F.log2(total / F.col("value_seen"))  # IC(e)
+    telling = together.join(term_seen, "term").select("term", unknown.alias("unknown"), content.alias("content"))
+    telling = telling.where((F.col("unknown") <= GENERALISED) & (F.col("content") - F.col("unknown") >= LEAST_TOLD))
+    chosen = stored(telling.groupBy("term").agg(F.min("unknown").alias("unknown")), "personal-terms")
     everywhere = documents.select("key", F.explode(terms(F.col("text"))).alias("term"))
     return chosen, everywhere.join(_near(chosen), "term")
 
@@ -185,8 +191,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     with_values = found.where(F.size("spans") > 0).select("key", "text", "spans")
     _, places = disclosing_terms(texts.withColumn("key", key), with_values)
     per_text = places.groupBy("key").agg(
-        F.array_join(F.collect_set(F.when(F.col("disclosure") < REMOVED, F.col("term"))), "|").alias("generalised"),
-        F.array_join(F.collect_set(F.when(F.col("disclosure") >= REMOVED, F.col("term"))), "|").alias("removed"),
+        F.array_join(F.collect_set(F.when(F.col("unknown") > REMOVED, F.col("term"))), "|").alias("generalised"),
+        F.array_join(F.collect_set(F.when(F.col("unknown") <= REMOVED, F.col("term"))), "|").alias("removed"),
     )
     per_text = stored(per_text, "personal-disclosing")
     disclosing = texts.withColumn("key", key).join(_near(per_text), "key")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read
 from quarry.llm.encoding import encoder, portions, tokenizer_file
+from quarry.llm.words import cut_bytes
 from quarry.session import fresh_dir
 
 END_ID = 1
@@ -187,13 +188,12 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = read_shard(row).decode()
             ends = np.cumsum(row["doc_lengths"])
             starts = ends - row["doc_lengths"]
-            view = memoryview(ids.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row["doc_ids"], pa.int64()),
                     pa.array(starts + row["before"]),
                     pa.array(ends - starts),
-                    pa.array([view[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary()),
+                    cut_bytes(ids, np.r_[0, ends]),
                 ],
                 ["doc_id", "start", "n_tokens", "ids"],
             )

@@ -65,6 +65,12 @@ class RunningHashes:
         return (self.sums[starts + length] - self.sums[starts]) * self.inverses[starts]
 
 
+def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` from each of the ``bounds`` to the next, without a copy."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def packed_values(values: np.ndarray) -> bytes:
     """The values of an array, compressed."""
     return ZstdCompressor(1).compress(np.ascontiguousarray(values))

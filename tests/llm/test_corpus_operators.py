@@ -265,6 +265,41 @@ def test_a_name_seen_in_two_texts_is_replaced(spark):
     assert clean[100] == texts[2][1]
 
 
+@pytest.mark.parametrize("size", [50, 5000])
+def test_a_word_seen_once_is_left_alone(spark, size):
+    # made-up people; nothing but one text tells that the names go with the number
+    texts = [(1, "Zorbian and Quenda +49 30 5550199 again"), (2, "no name here +49 30 5550199 again")]
+    texts += [(100 + i, sentence(200 + i, 20)) for i in range(size)]
+    spans = {r.doc_id: {s.value for s in r.spans} for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert spans[1] == spans[2] == {"+49 30 5550199", "again"} and not any(spans[i] for i, _ in texts[2:])
+
+
+def test_patterns_match_those_of_python(spark):
+    r = random.Random(11)
+    parts = ["a.b@c.d", "x@y", "1.2.3.4", "255.255.255.255", "256.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-4567", "+1", "é"]
+    texts = ["".join(r.choice([*parts, *"ab@.+-0123456789 ()%_"]) for _ in range(r.randrange(12))) for _ in range(400)]
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v, d: 13 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v, d: 9 <= len(d) <= 15),
+    }
+    found = personal_data.protected_values(table(spark, list(enumerate(texts)))).select("doc_id", "text", personal_data._of_kinds(*rules).alias("s"))
+    for row in found.collect():
+        want = [
+            (kind, m.start(), m.end())
+            for kind, (pattern, counts) in rules.items()
+            for m in re.finditer(pattern, row.text)
+            if counts(m[0], re.sub("[^0-9]", "", m[0]))
+        ]
+        assert [(s.kind, s.start, s.end) for s in row.s] == want, row.text
+
+
 def test_copies_do_not_hide_a_name(spark):
     # made-up people; one of three texts with the name has many copies
     texts = [(i, f"{sentence(i, 20)} Zorbian +49 30 5550199 {sentence(50 + i, 20)}") for i in range(3)]
