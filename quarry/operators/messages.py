@@ -230,3 +230,25 @@ def joined_sessions(sessions: DataFrame, gap_minutes: int = 10) -> DataFrame:
     opens = before.isNull() | (F.unix_micros("session_start") > F.unix_micros(before) + F.lit(span))
     numbered = spans.withColumn("opens", opens.cast("int")).withColumn("nth", F.sum("opens").over(in_order))
     return numbered.groupBy("topic", "key", "nth").agg(*joined).drop("nth")
+
+
+def summed_hourly(counts: DataFrame) -> DataFrame:
+    """Counts of the same hour and word added up: ``window_start, word, n``."""
+    return counts.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+
+
+def trending(counts: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """The ``k`` words of each hour that gained most: ``window_start, rank, word, n, n_before, score``.
+
+    ``counts`` has one row for each hour and word. ``n_before`` is the word's
+    count in the ``hours`` before; ``score`` divides ``n`` by one more than its
+    mean there. Ties go to the word that sorts first.
+    """
+    hour = F.floor(F.unix_micros("window_start") / F.lit(3_600_000_000))
+    earlier = Window.partitionBy("word").orderBy("hour").rangeBetween(-hours, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before")
+    gained = counts.withColumn("hour", hour).select("window_start", "word", "n", before)
+    scored = gained.withColumn("score", hours * F.col("n") / (hours + F.col("n_before")))
+    order = Window.partitionBy("window_start").orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("window_start", "rank", "word", "n", "n_before", "score")

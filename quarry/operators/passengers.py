@@ -260,6 +260,55 @@ def fare_outliers(lines: DataFrame, factor: float = 5.0) -> DataFrame:
     )
 
 
+def largest_gaps(df: DataFrame, group: str, value: str, first: str) -> DataFrame:
+    """How far two samples of each ``group`` lie apart: ``group, n_first, n_second, distance``.
+
+    ``first`` tells which sample a row belongs to. ``distance`` is the largest
+    difference, over all numbers, between the shares of either sample's values up
+    to that number (Kolmogorov and Smirnov); null if a sample is empty. Equal
+    values are counted first. Running totals are taken within spans of values of
+    about equal size, on top of the totals of the spans before, so that no task
+    holds all values of a group.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.when(F.col(first), 1)).alias("a"), F.count(F.when(~F.col(first), 1)).alias("b"))
+    cuts = df.groupBy(group).agg(F.percentile_approx(value, [i / 64 for i in range(1, 64)], 1000).alias("cuts"))
+    spans = counts.join(cuts, group).withColumn("span", F.size(F.filter("cuts", lambda cut: cut < F.col(value)))).drop("cuts")
+    inside = Window.partitionBy(group, "span").orderBy(value)
+    upto = spans.select(group, "span", F.sum("a").over(inside).alias("a"), F.sum("b").over(inside).alias("b"))
+    sums = spans.groupBy(group, "span").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    earlier = Window.partitionBy(group).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy(group)
+    before = sums.select(
+        group,
+        "span",
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in "ab"],
+        *[F.sum(c).over(every).alias(f"{c}_all") for c in "ab"],
+    )
+    share = {c: (F.col(c) + F.col(f"{c}_before")) / F.nullif(F.col(f"{c}_all"), F.lit(0)) for c in "ab"}
+    return upto.join(before, [group, "span"]).groupBy(group).agg(
+        F.max("a_all").alias("n_first"), F.max("b_all").alias("n_second"), F.max(F.abs(share["a"] - share["b"])).alias("distance")
+    )
+
+
+def feature_drift(lines: DataFrame) -> DataFrame:
+    """Per feature, how far passengers to be scored lie from those of the training files: ``feature, n_train, n_test, distance``.
+
+    Within each folder a passenger counts once, by its line with the smallest id.
+    Values that are no finite number are left out.
+    """
+    usable = features(with_fields(data_lines(lines)).filter(usable_width()))
+    named = usable.select(in_folder(TRAIN_FOLDER).alias("is_train"), parse_int(raw("passengerId"), None).alias("id"), "line_id", *FEATURES)
+    named = named.filter(F.col("id").isNotNull()).withColumn("passenger", F.struct("is_train", "id"))
+    once = first_per_id(named, "passenger")
+    cells = once.select("is_train", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("number")) for f in FEATURES])))
+    cells = cells.withColumn("number", _finite(F.col("number"))).filter(F.col("number").isNotNull())
+    gaps = largest_gaps(cells, "feature", "number", "is_train")
+    every = lines.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return every.join(gaps, "feature", "left").select(
+        "feature", F.coalesce("n_first", F.lit(0)).alias("n_train"), F.coalesce("n_second", F.lit(0)).alias("n_test"), "distance"
+    )
+
+
 def curated(lines: DataFrame) -> DataFrame:
     """One curated row for each passenger, ready for training.
 

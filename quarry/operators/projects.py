@@ -13,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,17 +66,23 @@ def dump_date(path: Column | str) -> Column:
     return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``blank``, ``valid`` (a JSON object) and the parsed ``rec``."""
-    parsed = lines.select("*", is_blank("value").alias("blank"), F.explode(parse_object("value", PROJECT_SCHEMA)).alias("parsed"))
+def schema_of(fields: tuple[str, ...]) -> str:
+    """The part of :data:`PROJECT_SCHEMA` that has ``fields``; all of it if none are named."""
+    kinds = T.StructType.fromDDL(PROJECT_SCHEMA)
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kinds if not fields or f.name in fields)
+
+
+def parse_lines(lines: DataFrame, *fields: str) -> DataFrame:
+    """Every line with ``blank``, ``valid`` (a JSON object) and the parsed ``rec`` (of ``fields`` only, if any are named)."""
+    parsed = lines.select("*", is_blank("value").alias("blank"), F.explode(parse_object("value", schema_of(fields))).alias("parsed"))
     rec = F.when(~F.col("blank"), single_object(F.col("parsed")))
     return parsed.withColumn("rec", rec).withColumn("valid", F.col("rec").isNotNull()).drop("parsed")
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """Non-blank lines that are JSON objects, with ``dump_date`` and ``rec``."""
+def records(lines: DataFrame, *fields: str) -> DataFrame:
+    """Non-blank lines that are JSON objects, with ``dump_date`` and ``rec`` (of ``fields`` only, if any are named)."""
     return (
-        parse_lines(lines)
+        parse_lines(lines, *fields)
         .filter(F.col("valid"))
         .withColumn("dump_date", dump_date("path"))
         .drop("blank", "valid")
@@ -130,9 +137,12 @@ def latest(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def current_projects(lines: DataFrame) -> DataFrame:
-    """The current record (``id, dump_date, line_no, line_id, rec``) of each project."""
-    return latest(records(lines))
+def current_projects(lines: DataFrame, *fields: str) -> DataFrame:
+    """The current record (``id, dump_date, line_no, line_id, rec``) of each project.
+
+    What ``fields`` doesn't name is neither parsed nor shuffled.
+    """
+    return latest(records(lines, "id", *fields))
 
 
 def costly(recs: DataFrame, threshold: int = COST_THRESHOLD) -> DataFrame:
@@ -384,6 +394,36 @@ def portfolio_over_time(recs: DataFrame) -> DataFrame:
     )
 
 
+def project_items(cur: DataFrame) -> DataFrame:
+    """``items`` of each current project: its sectors and themes, each once."""
+    sectors = F.transform(F.filter("rec.majorsector_percent", lambda s: s["Name"].isNotNull()), lambda s: F.concat(F.lit("sector: "), s["Name"]))
+    themes = F.transform(F.filter("rec.mjtheme", lambda t: t.isNotNull()), lambda t: F.concat(F.lit("theme: "), t))
+    none = F.array().cast("array<string>")
+    return cur.select(F.array_distinct(F.concat(F.coalesce(sectors, none), F.coalesce(themes, none))).alias("items"))
+
+
+def frequent_patterns(items: DataFrame, share: float = 0.01) -> DataFrame:
+    """Sets of two or more items that at least ``share`` of all rows hold together: ``items, projects, lift``.
+
+    ``lift`` compares a set's share with what it would be if its items had nothing
+    to do with each other. FP-growth finds the sets; it deals its trees out by item.
+    """
+    total = items.count()
+    empty = "items array<string>, projects bigint, lift double"
+    if not total:
+        return items.sparkSession.createDataFrame([], empty)
+    least = -(-total * round(share * 10**9) // 10**9)
+    found = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0.5) / total).fit(items).freqItemsets
+    found = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("projects"))
+    single = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("projects").alias("own"))
+    sets = found.filter(F.size("items") > 1)
+    owns = sets.select("items", "projects", F.explode("items").alias("item")).join(single, "item")
+    # shares are multiplied in the order of the items
+    by_set = owns.groupBy("items", "projects").agg(F.array_sort(F.collect_list(F.struct("item", "own"))).alias("parts"))
+    chance = F.aggregate("parts", F.lit(1.0), lambda x, part: x * part["own"] / F.lit(float(total)))
+    return by_set.select("items", "projects", (F.col("projects") / F.lit(float(total)) / chance).alias("lift"))
+
+
 @F.pandas_udf(T.StringType())
 def _country_norm(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v).strip().lower())

@@ -92,8 +92,8 @@ def _nfc_lower(s: pd.Series) -> pd.Series:
     return s.map(lambda w: unicodedata.normalize("NFC", w).lower())
 
 
-def normalized_word_count(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Words with case, Unicode form and edge punctuation ignored: ``word, n``.
+def normalized_word_count(lines: DataFrame, text: str = "value", by: tuple[str, ...] = ()) -> DataFrame:
+    """Words with case, Unicode form and edge punctuation ignored: ``*by, word, n``.
 
     Lines split at runs of Unicode white space. The raw pieces are counted
     first; ASCII pieces are lower-cased in the JVM (NFC changes nothing in
@@ -101,16 +101,16 @@ def normalized_word_count(lines: DataFrame, text: str = "value") -> DataFrame:
     normaliser (NFC and full lower-casing, which Spark lacks).
     """
     raw = (
-        lines.select(F.explode(split_unicode_space(text)).alias("piece"))
-        .groupBy("piece")
+        lines.select(*by, F.explode(split_unicode_space(text)).alias("piece"))
+        .groupBy(*by, "piece")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     ascii_only = F.col("piece").rlike(r"^[\x00-\x7F]*$")
-    simple = raw.filter(ascii_only).select(F.lower("piece").alias("folded"), "n")
-    other = raw.filter(~ascii_only).select(_nfc_lower("piece").alias("folded"), "n")
+    simple = raw.filter(ascii_only).select(*by, F.lower("piece").alias("folded"), "n")
+    other = raw.filter(~ascii_only).select(*by, _nfc_lower("piece").alias("folded"), "n")
     folded = simple.unionByName(other)
-    normal = folded.select(strip_edge_punctuation("folded").alias("word"), "n")
-    return normal.filter(F.col("word") != "").groupBy("word").agg(F.sum("n").alias("n"))
+    normal = folded.select(*by, strip_edge_punctuation("folded").alias("word"), "n")
+    return normal.filter(F.col("word") != "").groupBy(*by, "word").agg(F.sum("n").alias("n"))
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

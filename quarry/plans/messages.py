@@ -251,6 +251,19 @@ def stream_key_sessions(spark: SparkSession, tables_dir: str, source: BrokerSour
     return _merged(spark, table, query, columns)
 
 
+def stream_trending_words(spark: SparkSession, tables_dir: str, source: BrokerSource | None = None) -> DataFrame:
+    """The ten words of each hour that suddenly became frequent in the subscribed topics.
+
+    The stream keeps hourly counts in a stored table; rankings are taken from
+    it, so a late record changes those of its own hour and the next 24.
+    """
+    src = source or log_source(spark, tables_dir)
+    store = _store(spark, "stream_trending_words", src)
+    table = MergedTable(f"{store}/hours", M.summed_hourly)
+    query = S.hourly_word_count(spark, src, table, f"{store}/checkpoint", DEFAULT_TOPICS, **_bounded(spark))
+    return M.trending(_merged(spark, table, query, "window_start timestamp, word string, n bigint"))
+
+
 # DuckDB statements stating the same results over the table ``stream_records``;
 # the test suite runs them as an independent check of the Spark jobs. DuckDB
 # decodes invalid UTF-8 with the same replacement rule through a helper table

@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import forest as Forest
-from quarry.functions.parse import strict_int
+from quarry.functions.parse import is_integer_text, strict_int
 from quarry.operators import passengers as P
 from quarry.session import files_state, job_dir, path_exists
 from quarry.sinks.text import write_lines
 from quarry.sources.files import text_scan
+from quarry.sources.landing import read_line_files
 from quarry.sources.tables import read_table, table_path
+from quarry.streaming import jobs as S
+from quarry.streaming.batch_log import write_batch
+from quarry.streaming.merged_table import MergedTable
 
 PASSENGER_TABLE = "passenger_lines"
 
@@ -435,6 +439,54 @@ def curated_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.curated(passenger_lines(spark, tables_dir))
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature by feature, whether the passengers to be scored resemble those of the training files."""
+    return P.feature_drift(passenger_lines(spark, tables_dir))
+
+
+def _first_scores(scores: DataFrame) -> DataFrame:
+    """Of each passenger's scored lines, the one with the smallest line id."""
+    return scores.groupBy("passengerId").agg(F.min(F.struct("line_id", "survived")).alias("r")).select("passengerId", "r.*")
+
+
+def passenger_score_stream(
+    spark: SparkSession,
+    model_path: str,
+    landing: str,
+    store: str | None = None,
+    trigger: dict = S.AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Score passenger files as they land with the forest saved at ``model_path``, resuming after a stop.
+
+    Predictions are kept in a stored table with one row for each passenger:
+    ``passengerId, line_id, survived``, by its line with the smallest id, whichever
+    came first. Data lines with neither 11 nor 12 fields, or without an integer
+    id, go to ``set_aside/`` below ``store``. The forest is loaded once and never
+    trained again.
+    """
+    store = store or job_dir(spark, "passenger_score_stream", hashlib.sha1(f"{model_path}|{landing}".encode()).hexdigest()[:16])
+    model = RandomForestClassificationModel.load(model_path)
+    table = MergedTable(f"{store}/scores", _first_scores)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        lines = P.with_fields(P.data_lines(batch))
+        good = P.usable_width() & is_integer_text(F.col("fields")[0])
+        write_batch(lines.filter(~good).select("line_id", "path", "line_no", "value"), f"{store}/set_aside", batch_id)
+        rows = P.features(lines.filter(good)).select("line_id", F.col("fields")[0].cast("int").alias("passengerId"), *P.FEATURES)
+        votes = Forest.hard_votes(spark, model, model_path, P.first_per_id(rows).withColumn("line", F.struct("line_id", "passengerId")), "line")
+        table.add(votes.select("line.*", "survived"), batch_id)
+
+    lines = read_line_files(spark, landing, max_files_per_trigger)
+    query = lines.writeStream.option("checkpointLocation", f"{store}/checkpoint").trigger(**trigger).foreachBatch(score).start()
+    query.awaitTermination()
+    table.compact(spark)
+    scores = table.read(spark)
+    if scores is None:
+        return spark.createDataFrame([], "passengerId int, line_id bigint, survived int")
+    return scores.select("passengerId", "line_id", "survived")
+
+
 def csv_file_classification(
     spark: SparkSession,
     training_path: str,
@@ -634,3 +686,24 @@ SELECT pid AS passengerId, is_train, CASE WHEN f[2] IN ('0', '1') THEN CAST(f[2]
        CAST(dense_rank() OVER (ORDER BY f[12]) - 1 AS INTEGER) AS embarked
 FROM ages
 """
+
+FEATURE_DRIFT_SQL = PASSENGER_FIELDS_SQL + f"""
+, named AS (
+  SELECT *, CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS pid FROM usable),
+once AS (SELECT * FROM named WHERE pid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY is_train, pid ORDER BY line_id) = 1),
+cells AS (
+  SELECT is_train, unnest(['pclass', 'sex', 'age', 'sibSp', 'parch', 'ticket', 'fare']) AS feature,
+         unnest([{_num_sql('f[3]')}, CASE WHEN f[5] = 'male' THEN 1.0 ELSE 0.0 END,
+                 {_num_sql("CASE WHEN f[6] = '' THEN '40' ELSE f[6] END")}, {_num_sql('f[7]')}, {_num_sql('f[8]')},
+                 {_num_sql('f[9]')}, {_num_sql('f[10]')}]) AS x
+  FROM once),
+known AS (SELECT * FROM cells WHERE isfinite(x)),
+upto AS (
+  SELECT feature, x, count(*) FILTER (WHERE is_train) OVER w AS a, count(*) FILTER (WHERE NOT is_train) OVER w AS b
+  FROM known WINDOW w AS (PARTITION BY feature ORDER BY x)),
+total AS (
+  SELECT feature, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTER (WHERE NOT is_train) AS n_test
+  FROM known GROUP BY feature)
+SELECT feature, n_train, n_test, max(abs(a / n_train - b / n_test)) AS distance
+FROM upto JOIN total USING (feature) GROUP BY ALL
+"""

@@ -34,12 +34,12 @@ def _digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.records(project_lines(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    return P.records(project_lines(spark, tables_dir), *fields)
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.current_projects(project_lines(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    return P.current_projects(project_lines(spark, tables_dir), *fields)
 
 
 def _show(table: DataFrame) -> None:
@@ -129,7 +129,7 @@ def project_cost_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def costly_projects_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, records reaching 5,700,000 and the sum of their costs."""
-    return P.costly_by_country(_records(spark, tables_dir))
+    return P.costly_by_country(_records(spark, tables_dir, "countryname", "lendprojectcost"))
 
 
 def project_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -211,7 +211,7 @@ def project_history(spark: SparkSession, tables_dir: str, store: str | None = No
     """
     store = store or job_dir(spark, "project_history", _digest(tables_dir))
     lines = project_lines(spark, tables_dir)
-    states = stored_states(spark, lines, P.per_dump(P.records(lines)), store, P.applied_history, ("open",))
+    states = stored_states(spark, lines, P.per_dump(P.records(lines, "id", "status", "lendprojectcost")), store, P.applied_history, ("open",))
     columns = "id string, valid_from date, valid_to date, status string, lendprojectcost bigint, dumps bigint"
     if not states:
         return spark.createDataFrame([], columns)
@@ -222,7 +222,7 @@ def project_history(spark: SparkSession, tables_dir: str, store: str | None = No
 
 def portfolio_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and cost of projects per status after each dump."""
-    return P.portfolio_over_time(_records(spark, tables_dir))
+    return P.portfolio_over_time(_records(spark, tables_dir, "id", "status", "lendprojectcost"))
 
 
 def project_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,12 +232,17 @@ def project_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes of projects between consecutive dumps, per (old, new) pair."""
-    return P.status_transitions(_records(spark, tables_dir))
+    return P.status_transitions(_records(spark, tables_dir, "id", "status"))
+
+
+def sector_theme_patterns(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Sectors and themes that at least 1% of the current projects have together, and how much more often than by chance."""
+    return P.frequent_patterns(P.project_items(_current(spark, tables_dir, "majorsector_percent", "mjtheme")), share)
 
 
 def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw spellings of ``countryname`` grouped by a normalised form."""
-    return P.country_name_variants(_records(spark, tables_dir))
+    return P.country_name_variants(_records(spark, tables_dir, "countryname"))
 
 
 def project_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,42 +253,42 @@ def project_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_cost_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country over current projects: count and cost statistics."""
-    return P.country_cost_stats(_current(spark, tables_dir))
+    return P.country_cost_stats(_current(spark, tables_dir, "countryname", "lendprojectcost"))
 
 
 def region_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current projects and committed cost per region and status."""
-    return P.region_status_counts(_current(spark, tables_dir))
+    return P.region_status_counts(_current(spark, tables_dir, "regionname", "status", "lendprojectcost"))
 
 
 def top_projects_per_country(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` costliest current projects of each country."""
-    return P.top_per_country(_current(spark, tables_dir), k)
+    return P.top_per_country(_current(spark, tables_dir, "countryname", "lendprojectcost"), k)
 
 
 def sector_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current projects' costs split across their major sectors."""
-    return P.sector_cost_share(_current(spark, tables_dir))
+    return P.sector_cost_share(_current(spark, tables_dir, "lendprojectcost", "majorsector_percent"))
 
 
 def theme_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current projects per major theme."""
-    return P.theme_counts(_current(spark, tables_dir))
+    return P.theme_counts(_current(spark, tables_dir, "mjtheme"))
 
 
 def approval_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current projects, committed cost and closed projects per approval year."""
-    return P.approval_year_stats(_current(spark, tables_dir))
+    return P.approval_year_stats(_current(spark, tables_dir, "approvalfy", "lendprojectcost", "status"))
 
 
 def approx_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of the cost of current projects."""
-    return P.cost_quantiles(_current(spark, tables_dir))
+    return P.cost_quantiles(_current(spark, tables_dir, "lendprojectcost"))
 
 
 def project_docs_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per document of each current project."""
-    return P.docs_flat(_current(spark, tables_dir))
+    return P.docs_flat(_current(spark, tables_dir, "projectdocs"))
 
 
 def project_dump_stream(

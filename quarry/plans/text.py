@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import hashlib
 
 from quarry.operators import words as W
+from quarry.operators.search import search, write_index
 from quarry.operators.word_graph import ranks
 from quarry.session import job_dir
 from quarry.sources.files import text_scan
@@ -118,6 +119,16 @@ def word_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks(spark, text_lines(spark, tables_dir).select("value"))
 
 
+SEARCHES = ("copyright 2026", "generated file", "naïve e-mail")
+
+
+def text_search(spark: SparkSession, tables_dir: str, searches: tuple[str, ...] = SEARCHES, index: str | None = None) -> DataFrame:
+    """Build the search index of all files, and score the files by relevance to ``searches``."""
+    index = index or job_dir(spark, "text_search", hashlib.sha1(tables_dir.encode()).hexdigest()[:16])
+    write_index(text_lines(spark, tables_dir).select("path", "value"), index)
+    return search(spark, index, list(searches))
+
+
 def word_count_file_stream(
     spark: SparkSession,
     landing: str,

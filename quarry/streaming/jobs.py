@@ -285,6 +285,23 @@ def key_sessions(
     return _start(records.writeStream.foreachBatch(table.add), checkpoint, trigger, state_partitions)
 
 
+def hourly_word_count(
+    spark: SparkSession,
+    source: BrokerSource,
+    table: MergedTable,
+    checkpoint: str,
+    topics=DEFAULT_TOPICS,
+    trigger: dict = PROCESSING_TIME,
+    state_partitions: int | None = None,
+    dedupe_horizon: str | None = None,
+) -> StreamingQuery:
+    """Keep the counts of each hour's non-empty tokens in ``table``, late records included."""
+    records = distinct_arrivals(read_stream(spark, source, topics), dedupe_horizon)
+    words = M.message_words(records.withColumn("window_start", M.window_start("timestamp", "1 hour")), ("window_start",))
+    ones = words.filter("word != ''").withColumn("n", F.lit(1).cast("bigint"))
+    return _start(ones.writeStream.foreachBatch(table.add), checkpoint, trigger, state_partitions)
+
+
 def file_word_count(
     lines: DataFrame, table: MergedTable, checkpoint: str, trigger: dict = PROCESSING_TIME
 ) -> StreamingQuery:
