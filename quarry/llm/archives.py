@@ -328,6 +328,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, first: Colum
         warc_text(records)
         .write.option("lineSep", RECORD_END)
         .option("compression", "gzip")
+        .option("zlib.compress.level", "BEST_SPEED")  # a third of the time for an eighth more bytes
         .option("maxRecordsPerFile", min(per_file, (1 << 31) - 1))
         .text(target)
     )
