@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read, stored
-from quarry.llm.words import RunningHashes, shingle_hashes, word_hashes
+from quarry.llm.words import RunningHashes, portions, shingle_hashes, word_hashes
 
 #: The shortest tile, and the share of a benchmark text's words that tiles must cover.
 TILE_WORDS = 5
@@ -45,7 +45,7 @@ def _seeded_parts(sieve: np.ndarray):
     """Keeps of each document the words that lie in runs which a benchmark text may hold too."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in portions(batch)):
             words, bounds = word_hashes(batch.column(1))
             runs = shingle_hashes(words, TILE_WORDS)
             hit = np.flatnonzero(sieve[runs >> np.uint64(64 - SIEVE_BITS)])

@@ -9,7 +9,6 @@ encoded many at a time, as one row of words; all others on their own.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -30,8 +29,6 @@ PIECE_SPACE = "\u2581"
 SLOT_BITS, LONGEST, MOST_IDS = 21, 40, 8
 #: Words encoded as one row, and texts handed to the tokenizer at once.
 _ROW_WORDS, _AT_ONCE = 1000, 20_000
-#: Bytes of text that are encoded together, unless one text is longer.
-PORTION_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -45,17 +42,6 @@ def tokenizer_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices whose texts (the second column) have at most ``PORTION_BYTES``; longer texts stand alone."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    begin = 0
-    while begin < len(sizes):
-        before = sizes[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(sizes, before + PORTION_BYTES, "right")))
-        yield batch.slice(begin, end - begin)
-        begin = end
-
-
 def _marks_after_letters(data: np.ndarray) -> np.ndarray:
     """Where a comma or full stop follows a letter of the Latin-1 range; it is a piece apart from that letter."""
     at = np.flatnonzero((data == ord(",")) | (data == ord(".")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -51,10 +51,14 @@ _SUMMARY = "entries long, tokens long, distinct double, of1 long, of2 long, of3
 
 @dataclass(frozen=True)
 class HashTable:
-    """Sorted hashes with a row of numbers for each, in one pair of files for each block."""
+    """Sorted hashes with a row of numbers for each, in three files for each block.
+
+    ``written`` are the blocks that have hashes; there are 65,536 at most.
+    """
 
     folder: str
     bits: int
+    written: frozenset[int] = frozenset()
 
     def write(self, block: int, values: np.ndarray, numbers: np.ndarray) -> None:
         """Writes a block; files appear only when complete, so a repeated task does no harm."""
@@ -67,16 +71,18 @@ class HashTable:
             os.replace(unfinished, f"{self.folder}/{block}-{name}.npy")
 
     def find(self, hashes: np.ndarray, width: int) -> np.ndarray:
-        """The numbers of sorted 64-bit ``hashes``; zeros for those that are not stored."""
+        """The numbers of sorted 64-bit ``hashes``; zeros for those that are not stored.
+
+        A block that was written and is gone is an error.
+        """
         values = shortened(hashes, self.bits)
         out = np.zeros((len(values), width))
         of = values >> np.uint64(QUOTIENT_BITS + REMAINDER_BITS)
         edges = np.flatnonzero(np.r_[True, of[1:] != of[:-1], True]) if len(of) else np.zeros(1, int)
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            files = _mapped(self.folder, int(of[a]))
-            if files is None:
+            if int(of[a]) not in self.written:
                 continue
-            starts, remainders, numbers = files
+            starts, remainders, numbers = _mapped(self.folder, int(of[a]))
             quotients = (values[a:b] >> np.uint64(REMAINDER_BITS)).astype(np.int64) & ((1 << QUOTIENT_BITS) - 1)
             wanted = values[a:b].astype(np.uint32)
             low, end = starts[quotients].astype(np.int64), starts[quotients + 1].astype(np.int64)
@@ -93,9 +99,7 @@ class HashTable:
 
 
 @lru_cache(maxsize=4096)
-def _mapped(folder: str, block: int) -> list[np.ndarray] | None:
-    if not os.path.exists(f"{folder}/{block}-numbers.npy"):
-        return None
+def _mapped(folder: str, block: int) -> list[np.ndarray]:
     return [np.load(f"{folder}/{block}-{name}.npy", mmap_mode="r") for name in ("starts", "remainders", "numbers")]
 
 
@@ -200,7 +204,8 @@ def _write(table: HashTable, dtype: np.dtype, width: int, of: int):
         table.write(rows["block"][0].as_py(), values, kept)
         times = np.rint(sums[:, of])
         summary = [len(values), int(sums[:, 0].sum()), float(times.sum()), *(int((times == k).sum()) for k in range(1, 5))]
-        return pa.table({name.split()[0]: [x] for name, x in zip(_SUMMARY.split(", "), summary, strict=True)})
+        row = {name.split()[0]: [x] for name, x in zip(_SUMMARY.split(", "), summary, strict=True)}
+        return pa.table(row | {"block": [rows["block"][0].as_py()]})
 
     return write
 
@@ -245,6 +250,14 @@ class LanguageModel:
         }
 
 
+def _written(counted: DataFrame, table: HashTable, dtype: np.dtype, width: int, of: int) -> tuple[list, HashTable]:
+    """Writes all blocks of a table; returns the sums of their summaries, and the table with its blocks."""
+    summaries = counted.groupBy("block").applyInArrow(_write(table, dtype, width, of), f"{_SUMMARY}, block long")
+    totals = [F.sum(name.split()[0]) for name in _SUMMARY.split(", ")]
+    *sums, written = summaries.agg(*totals, F.collect_set("block")).first()
+    return [x or 0 for x in sums], replace(table, written=frozenset(written))
+
+
 def train_language_model(texts: DataFrame, folder: str) -> LanguageModel:
     """Counts all words and pairs of words of the first column of ``texts``, and stores them in ``folder``.
 
@@ -256,13 +269,10 @@ def train_language_model(texts: DataFrame, folder: str) -> LanguageModel:
     pairs, words = HashTable(f"{folder}/pairs", bits), HashTable(f"{folder}/words", max(0, bits - 3))
     for table in (pairs, words):
         os.makedirs(table.folder)
-    totals = [F.sum(name.split()[0]) for name in _SUMMARY.split(", ")]
     counted = texts.mapInArrow(_count_pairs(pairs.bits), BLOCK_SCHEMA)
-    written = counted.groupBy("block").applyInArrow(_write(pairs, np.dtype(np.uint32), 1, 0), _SUMMARY)
-    of_pairs = [x or 0 for x in written.agg(*totals).first()]
+    of_pairs, pairs = _written(counted, pairs, np.dtype(np.uint32), 1, 0)
     counted = texts.mapInArrow(_count_words(pairs, words.bits), BLOCK_SCHEMA)
-    written = counted.groupBy("block").applyInArrow(_write(words, np.dtype(np.float32), 5, BEFORE), _SUMMARY)
-    entries, _, distinct, *of_words = (x or 0 for x in written.agg(*totals).first())
+    (entries, _, distinct, *of_words), words = _written(counted, words, np.dtype(np.float32), 5, BEFORE)
     discounts = Discounts.of(*of_words)
     n1, n2 = of_words[:2]
     vocabulary = max(0, entries - 1)  # without what stands before the first word

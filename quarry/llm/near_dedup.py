@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.corpus import read, stored
-from quarry.llm.words import mix, shingle_hashes, word_hashes
+from quarry.llm.words import mix, portions, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -119,7 +119,7 @@ def aligned(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for batch in batches for part in portions(batch)):
         words, bounds = word_hashes(batch.column(1))
         contents, sketches = [], []
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

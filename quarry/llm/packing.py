@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read
-from quarry.llm.encoding import encoder, portions, tokenizer_file
-from quarry.llm.words import cut_bytes
+from quarry.llm.encoding import encoder, tokenizer_file
+from quarry.llm.words import cut_bytes, portions
 
 WINDOW = 1024
 END_ID = 0

@@ -20,21 +20,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.llm.corpus import stored
-from quarry.llm.words import SPACES, RunningHashes, packed_values, text_bytes, unpacked_values
+from quarry.llm.words import SPACES, RunningHashes, packed_values, portions, text_bytes, unpacked_values
 
 #: A run has at least so many words, and goes so often through its period.
 LEAST_WORDS, LEAST_TURNS = 6, 4
 #: Words of a tile without its margins: so many, or so many times the octave's first period.
 TILE_WORDS, TILE_PERIODS = 4096, 64
-#: Bytes of text that are looked through at once.
-SLICE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
@@ -153,15 +150,9 @@ def _tiles(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, in
 def _look_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each tile."""
     row = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        begin = 0
-        while begin < len(sizes):
-            before = sizes[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
-            yield pa.RecordBatch.from_pylist(_rows(batch.slice(begin, end - begin), row + begin), schema=_FOUND)
-            begin = end
-        row += len(sizes)
+    for part in (part for batch in batches for part in portions(batch)):
+        yield pa.RecordBatch.from_pylist(_rows(part, row), schema=_FOUND)
+        row += part.num_rows
 
 
 def _rows(part: pa.RecordBatch, row: int) -> list[dict]:

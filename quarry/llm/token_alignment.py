@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read, stored
 from quarry.llm.encoding import PIECE_SPACE, SentencePieceEncoder, WordEncoder, tokenizer_file
-from quarry.llm.words import mix, packed_values, text_bytes, unpacked_values
+from quarry.llm.words import mix, packed_values, portions, text_bytes, unpacked_values
 
-#: Bytes of text that are aligned at once, and that make up a portion.
-SLICE_BYTES, PORTION_BYTES = 1 << 20, 1 << 23
+#: Bytes of text whose pairs are counted together.
+SHARE_BYTES = 1 << 23
 #: Bytes of text for each block of pairs.
 BLOCK_BYTES = 1 << 25
 
@@ -237,25 +237,14 @@ class _Portion:
         yield {"portion": portion, "docs": docs, "steps": packed_values(steps), "times": packed_values(times)}
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
-    """Parts of a batch of at most ``SLICE_BYTES`` of text, and their size; longer texts stand alone."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    begin = 0
-    while begin < len(sizes):
-        before = sizes[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
-        yield batch.slice(begin, end - begin), int(sizes[end - 1] - before)
-        begin = end
-
-
 def _aligned(byte_level: str, pieces: str, blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides, number = vocabularies(byte_level, pieces), TaskContext.get().partitionId() << 32
         portion = _Portion(*sides, blocks)
-        for part, size in (x for batch in batches for x in _slices(batch)):
+        for part in (part for batch in batches for part in portions(batch)):
             portion.add(part.column(0), part.column(1))
-            portion.bytes += size
-            if portion.bytes >= PORTION_BYTES:
+            portion.bytes += pc.sum(pc.binary_length(part.column(1))).as_py() or 0
+            if portion.bytes >= SHARE_BYTES:
                 yield pa.RecordBatch.from_pylist(list(portion.rows(number)), schema=_SENT)
                 portion, number = _Portion(*sides, blocks), number + 1
         if portion.count:

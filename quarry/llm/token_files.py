@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read
-from quarry.llm.encoding import encoder, portions, tokenizer_file
-from quarry.llm.words import cut_bytes
+from quarry.llm.encoding import encoder, tokenizer_file
+from quarry.llm.words import cut_bytes, portions
 from quarry.session import fresh_dir
 
 END_ID = 1
@@ -71,6 +71,10 @@ class Grammar:
         return out[start - before : stop - before]
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, first: int) -> Grammar:
     """A grammar for ``ids``, all below ``first``; no rule reaches over the places in ``ends``.
 
@@ -86,24 +90,32 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int) -> Grammar:
         if len(row) < 2 or not room:
             break
         pairs = row[:-1].astype(np.uint64) << np.uint64(32) | row[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        slots = _slots(pairs)
         slots[last[:-1]] = 0  # slot 0 is given up for pairs that span two documents
         often = np.bincount(slots, minlength=_SLOTS) >= LEAST
         often[0] = False
         at = np.flatnonzero(often[slots])
-        found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        if not len(at):
+            break
+        ordered = np.sort(pairs[at])
+        begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+        counts = np.diff(np.r_[begins, len(ordered)])
         best = np.argsort(-counts, kind="stable")[:room]
-        best = best[counts[best] >= LEAST]
+        best = ordered[begins[best[counts[best] >= LEAST]]]
+        own = _slots(best)
+        only = np.sort(np.unique(own, return_index=True)[1])  # of pairs that share a slot, one waits for the next round
+        best, own = best[only], own[only]
         if not len(best):
             break
-        symbol = np.zeros(len(found), np.uint32)
-        symbol[best] = first + len(rules) + np.arange(len(best))
-        at, new = at[symbol[which] > 0], symbol[which][symbol[which] > 0]
+        chosen_pair, symbol = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.uint32)
+        chosen_pair[own], symbol[own] = best, first + len(rules) + np.arange(len(best))
+        at = at[chosen_pair[slots[at]] == pairs[at]]
+        new = symbol[slots[at]]
         opens = np.r_[True, at[1:] != at[:-1] + 1]  # of overlapping pairs, every other one is replaced
         place = np.arange(len(at))
         chosen = (place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0
         at, new = at[chosen], new[chosen]
-        added = np.stack([found[best] >> np.uint64(32), found[best] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        added = np.stack([best >> np.uint64(32), best & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = np.r_[np.ones(first, np.int64), lengths]
         rules, lengths = np.concatenate([rules, added]), np.r_[lengths, known[added].sum(axis=1)]
         row[at] = new

@@ -7,16 +7,21 @@ hashes of all its words without a loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 SPACES = bytes([9, 10, 11, 12, 13, 32])
 #: Every ASCII byte that is not a letter; bytes of non-ASCII characters count as letters.
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
+#: Bytes of text that are worked on together, unless one text is longer.
+PORTION_BYTES = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK_BYTES = 1 << 18
 
@@ -71,6 +76,17 @@ def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices whose texts (the second column) have at most ``PORTION_BYTES``; longer texts stand alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(sizes):
+        before = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, before + PORTION_BYTES, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def packed_values(values: np.ndarray) -> bytes:
     """The values of an array, compressed."""
     return ZstdCompressor(1).compress(np.ascontiguousarray(values))

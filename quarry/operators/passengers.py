@@ -170,18 +170,14 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
     d = with_fields(data_lines(lines)).select(
         parse_int(F.col("fields")[0], None).alias("passengerId"), "path", "value"
     ).filter(F.col("passengerId").isNotNull())
-    per_text = d.groupBy("passengerId", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_id = per_text.groupBy("passengerId").agg(
-        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("texts")
-    ).filter(F.col("lines") >= 2)
-    paths = (
-        d.select("passengerId", "path")
-        .distinct()
-        .join(per_id.select("passengerId"), "passengerId", "left_semi")
-        .groupBy("passengerId")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    # a passenger's texts and files are few, as its lines are
+    per_text = d.groupBy("passengerId", "value").agg(F.count(F.lit(1)).alias("n"), F.collect_set("path").alias("files"))
+    paths = F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("paths")
+    return (
+        per_text.groupBy("passengerId")
+        .agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("texts"), paths)
+        .filter(F.col("lines") >= 2)
     )
-    return per_id.join(paths, "passengerId").select("passengerId", "lines", "texts", "paths")
 
 
 def first_per_id(df: DataFrame, id_col: str = "passengerId") -> DataFrame:

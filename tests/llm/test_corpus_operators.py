@@ -229,6 +229,15 @@ def test_language_model_counts_and_sums_to_one(spark, odd, tmp_path):
     assert {r.doc_id: r.n_tokens for r in scored} == {1: 1, 2: 1, 3: 1, 4: 30_001, 5: 2, 6: 2, 7: 3, 8: 2}
 
 
+def test_a_lost_file_of_the_model_is_an_error(spark, tmp_path):
+    texts = spark.createDataFrame([("a b c",)], "text string")
+    model = language_model.train_language_model(texts, str(tmp_path / "m"))
+    for file in (tmp_path / "m" / "pairs").iterdir():
+        file.rename(tmp_path / file.name)
+    with pytest.raises(FileNotFoundError):
+        model.score(pa.array(["a b"]))
+
+
 def _chance(model, word, before, monkey=language_model) -> float:
     original = monkey.tokens
     monkey.tokens = lambda _: (np.array([word]), np.array([before]), np.zeros(1, np.int64))
