@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import forest as Forest
 from quarry.operators import passengers as P
@@ -59,6 +60,42 @@ def test_forest_does_not_depend_on_how_its_input_is_split(spark, small):
     assert len(sizes) == 1
 
 
+def test_nodes_too_large_for_a_task_are_split_over_blocks(spark, small):
+    rows = J.training_rows(spark, small)
+    settings = Forest.ForestSettings(num_trees=8, max_depth=12, seed=3, partitions=3, task_cells=20)
+    model = Forest.train(rows, settings)
+    parts = model.parts.collect()
+    assert model.level > 1 and len(parts) > 3 * settings.num_trees
+    assert len({r.node for r in parts if r.tree == 0}) == sum(r.tree == 0 for r in parts)
+    shapes = Forest.tree_shapes(spark, model).collect()
+    assert [r.tree_id for r in sorted(shapes)] == list(range(8)) and all(r.nodes == 2 * r.leaves - 1 and r.depth <= 12 for r in shapes)
+    assert abs(sum(r.importance for r in Forest.importances(spark, model).collect()) - 1) < 1e-9
+    people = rows.withColumn("id", F.monotonically_increasing_id()).localCheckpoint()
+    votes = {r.id: r.votes for r in Forest.hard_votes(spark, model, model.path, people, "id").collect()}
+    feats = Forest.assemble(people)
+    single = {i: 0 for i in votes}
+    for tree in model.trees:
+        for r in tree.transform(feats).select("id", "prediction").collect():
+            single[r.id] += int(r.prediction)
+    assert votes == single and len(votes) == people.count()
+    # most of the passengers that it was trained on are told right, as by a forest grown in one piece
+    right = sum((votes[r.id] > 4) == (r.label == 1) for r in people.collect()) / len(votes)
+    assert right > 0.8
+
+
+def test_forest_learns_where_to_cut(spark):
+    # made-up passengers: those between 20 and 40 live, and one in fifty has no readable age
+    ages = [float("nan") if i % 50 == 0 else i / 10 for i in range(600)]
+    people = spark.createDataFrame([(i, float(20 < a <= 40), 1.0, 0.0, a, 0.0, 0.0, float(i % 7), 8.0) for i, a in enumerate(ages)], ["id", "label", *P.FEATURES])
+    for impurity in ("gini", "entropy"):
+        settings = Forest.ForestSettings(num_trees=30, max_depth=8, seed=5, impurity=impurity, feature_subset="all")
+        model = Forest.train(people, settings)
+        cuts = model.cuts[P.FEATURES.index("age")]
+        assert len(cuts) == 31 and model.cuts[0] == [] and model.cuts[P.FEATURES.index("ticket")] == [0, 1, 2, 3, 4, 5]
+        got = {r.id: r.survived for r in Forest.hard_votes(spark, model, model.path, people, "id").collect()}
+        assert all(got[i] == int(20 < a <= 40) for i, a in enumerate(ages) if not any(abs(a - edge) < 2.5 for edge in (20, 40)))
+
+
 def test_training_records_can_keep_their_label(spark, small, tmp_path):
     with_label = J.training_records_export(spark, small, str(tmp_path), keep_label=True).collect()
     assert with_label and all(", survived -> " in r.record for r in with_label)
