@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from quarry.operators import word_graph
 from quarry.plans import text as T
 
 
@@ -42,3 +43,8 @@ def test_small_graphs(spark):
     _check({r.word: r["rank"] for r in T.ranks(spark, df).collect()}, solved(lines))
     assert T.ranks(spark, df.limit(0)).count() == 0
     assert [tuple(r) for r in T.ranks(spark, df.filter("value = 'alone'")).collect()] == [("alone", 1.0)]
+
+
+def test_few_steps_reach_the_solution(spark, small, monkeypatch):
+    monkeypatch.setattr(word_graph, "MOST_STEPS", 30)
+    assert T.word_graph_rank(spark, small).count() > 0
