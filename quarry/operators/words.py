@@ -34,6 +34,15 @@ def words(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ()) ->
     return lines.select(*keep, F.explode(split_tokens(text)).alias("word"))
 
 
+def _dealt(lines: DataFrame, text: str) -> DataFrame:
+    """The lines in tasks of moderate size, whatever the size of the files they are read from.
+
+    Words counted for each file hardly combine before the shuffle, so a task holds
+    nearly as many counts as its lines have words.
+    """
+    return lines.hint("rebalance", text)
+
+
 def word_count(lines: DataFrame, text: str = "value", by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of each exact token, optionally per group ``by``: ``*by, word, n``."""
     return words(lines, text, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
@@ -64,7 +73,7 @@ def word_document_frequency(lines: DataFrame, text: str = "value") -> DataFrame:
     (word, file) and then per word are combining ``groupBy`` steps, so no
     single token gathers all of its rows in one task.
     """
-    per_line = lines.select("path", F.explode(F.array_distinct(split_tokens(text))).alias("word"))
+    per_line = _dealt(lines, text).select("path", F.explode(F.array_distinct(split_tokens(text))).alias("word"))
     per_file = per_line.groupBy("word", "path").agg(F.count(F.lit(1)).alias("line_hits"))
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("line_hits").alias("lines")

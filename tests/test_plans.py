@@ -44,3 +44,11 @@ def test_forest_scoring_keeps_one_row_for_each_passenger(spark, small):
     model, path = PJ.forest_model(spark, small, settings, name="plan-check")
     plan = _plan(Forest.scores(spark, model, path, PJ.scoring_rows(spark, small)))
     assert "Generate" not in plan and "SortMergeJoin" not in plan and "BroadcastExchange" in plan
+
+
+def _counts_in_moderate_tasks(lines_of_counts) -> bool:
+    return "REBALANCE_PARTITIONS_BY_COL" in _plan(lines_of_counts)
+
+
+def test_document_frequency_counts_in_tasks_of_moderate_size(spark, small):
+    assert _counts_in_moderate_tasks(T.word_document_frequency(spark, small))
