@@ -45,7 +45,7 @@ def _dealt(lines: DataFrame, text: str) -> DataFrame:
 
 def word_count(lines: DataFrame, text: str = "value", by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of each exact token, optionally per group ``by``: ``*by, word, n``."""
-    return words(lines, text, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+    return words(_dealt(lines, text) if by else lines, text, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def summed_counts(counts: DataFrame) -> DataFrame:

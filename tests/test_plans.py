@@ -52,3 +52,7 @@ def _counts_in_moderate_tasks(lines_of_counts) -> bool:
 
 def test_document_frequency_counts_in_tasks_of_moderate_size(spark, small):
     assert _counts_in_moderate_tasks(T.word_document_frequency(spark, small))
+
+
+def test_counts_by_file_are_made_in_tasks_of_moderate_size(spark, small):
+    assert _counts_in_moderate_tasks(T.word_count_by_file(spark, small))
