@@ -110,7 +110,7 @@ def normalized_word_count(lines: DataFrame, text: str = "value", by: tuple[str,
     normaliser (NFC and full lower-casing, which Spark lacks).
     """
     raw = (
-        lines.select(*by, F.explode(split_unicode_space(text)).alias("piece"))
+        (_dealt(lines, text) if by else lines).select(*by, F.explode(split_unicode_space(text)).alias("piece"))
         .groupBy(*by, "piece")
         .agg(F.count(F.lit(1)).alias("n"))
     )

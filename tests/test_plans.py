@@ -56,3 +56,9 @@ def test_document_frequency_counts_in_tasks_of_moderate_size(spark, small):
 
 def test_counts_by_file_are_made_in_tasks_of_moderate_size(spark, small):
     assert _counts_in_moderate_tasks(T.word_count_by_file(spark, small))
+
+
+def test_search_index_is_counted_in_tasks_of_moderate_size(spark, small):
+    from quarry.operators import words as W
+
+    assert _counts_in_moderate_tasks(W.normalized_word_count(T.text_lines(spark, small).select("path", "value"), by=("path",)))
