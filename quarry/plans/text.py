@@ -16,7 +16,7 @@ from quarry.operators.search import search, write_index
 from quarry.operators.word_graph import ranks
 from quarry.session import job_dir
 from quarry.sources.files import text_scan
-from quarry.sources.landing import read_line_files
+from quarry.sources.landing import few_listing_tasks, read_line_files
 from quarry.streaming import jobs as S
 from quarry.streaming.merged_table import MergedTable
 from quarry.sinks.text import save_pairs
@@ -144,8 +144,9 @@ def word_count_file_stream(
     """
     store = store or job_dir(spark, "word_count_file_stream", hashlib.sha1(landing.encode()).hexdigest()[:16])
     table = MergedTable(f"{store}/counts", W.summed_counts)
-    query = S.file_word_count(read_line_files(spark, landing, max_files_per_trigger), table, f"{store}/checkpoint", trigger)
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = S.file_word_count(read_line_files(spark, landing, max_files_per_trigger), table, f"{store}/checkpoint", trigger)
+        query.awaitTermination()
     table.compact(spark)
     counts = table.read(spark)
     return spark.createDataFrame([], "word string, n bigint") if counts is None else counts
